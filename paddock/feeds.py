@@ -27,7 +27,11 @@ class Feed:
     raw_keys: tuple     # raw columns that must be non-null for a usable row
     keys: tuple = ()    # processed merge key
     partition: str | None = None   # processed partition column
-    bucket_width: int = 0          # race_id div width gives the storage bucket
+    # race_id div width gives the storage bucket. Widths aim at partitions of
+    # tens to hundreds of MB at production density (about 1,500 laps and 14
+    # results per race), so a delivery rewrites a few whole buckets and the
+    # table never degenerates into one small directory per race.
+    bucket_width: int = 0
     drop: tuple = field(default=())
 
 
@@ -85,7 +89,7 @@ RESULTS = Feed(
      "milliseconds": "milliseconds", "fastestLap": "fastest_lap", "rank": "rank",
      "fastestLapTime": "fastest_lap_time", "fastestLapSpeed": "fastest_lap_speed"},
     "incremental", ("resultId", "raceId", "driverId"), ("result_id", "race_id"),
-    partition="race_bucket", bucket_width=100, drop=("statusId",))
+    partition="race_bucket", bucket_width=50000, drop=("statusId",))
 
 PIT_STOPS = Feed(
     "pit_stops", "json_array", "pit_stops.json",
@@ -94,7 +98,7 @@ PIT_STOPS = Feed(
     {"raceId": "race_id", "driverId": "driver_id", "stop": "stop", "lap": "lap", "time": "time",
      "duration": "duration", "milliseconds": "milliseconds"},
     "incremental", ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"),
-    partition="race_bucket", bucket_width=100)
+    partition="race_bucket", bucket_width=50000)
 
 LAP_TIMES = Feed(
     "lap_times", "csv_folder", "lap_times",
@@ -103,7 +107,7 @@ LAP_TIMES = Feed(
     {"raceId": "race_id", "driverId": "driver_id", "lap": "lap", "position": "position",
      "time": "time", "milliseconds": "milliseconds"},
     "incremental", ("raceId", "driverId", "lap"), ("race_id", "driver_id", "lap"),
-    partition="race_bucket", bucket_width=20)
+    partition="race_bucket", bucket_width=1000)
 
 QUALIFYING = Feed(
     "qualifying", "json_folder", "qualifying",
@@ -113,7 +117,7 @@ QUALIFYING = Feed(
      "constructorId": "constructor_id", "number": "number", "position": "position",
      "q1": "q1", "q2": "q2", "q3": "q3"},
     "incremental", ("qualifyId", "raceId"), ("qualify_id", "race_id"),
-    partition="race_bucket", bucket_width=100)
+    partition="race_bucket", bucket_width=50000)
 
 # Load order of a delivery: dimensions first, then facts.
 FEEDS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)

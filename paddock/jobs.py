@@ -460,3 +460,14 @@ def layer_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
         t = wh.read_stored("presentation", name)
         rows.append(("presentation", name, 0 if t is None else t.count()))
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- model
+
+def top_ten_finish_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on past seasons and score recent results with the chance of a top-ten finish."""
+    from paddock.plans.model import top_ten_finish_model as fit_and_score
+    raws = load_feeds(spark, folder, ["results", "qualifying", "races"])
+    L = latest_date(raws["results"])
+    return fit_and_score(state(raws, "results", L), state(raws, "qualifying", L),
+                         _races_current(raws, L))

@@ -43,9 +43,18 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def clustered(df: DataFrame, partition: str) -> DataFrame:
+    """Rows grouped so each output partition is written by one task, as one file.
+
+    Without it every task writes a file into every partition it holds rows for,
+    multiplying small files by the task count.
+    """
+    return df.repartition(F.col(partition))
+
+
 def replace_partitioned(df: DataFrame, path: str, partition: str) -> None:
     """Replace the whole table, partitioned: no partition of the old content survives."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(partition).parquet(path))
 
 
@@ -61,7 +70,7 @@ def append_table(df: DataFrame, path: str, partition: str | None = None) -> None
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace only the partitions present in `df`; create the table if absent."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition).parquet(path))
 
 
@@ -147,7 +156,7 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
 
 def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
                    stamp_col: str = "updated_date", created_col: str = "created_date",
-                   now=None, delete: DataFrame | None = None) -> None:
+                   now=None, delete: DataFrame | None = None, check: bool = True) -> None:
     """Merge that sets only `update_cols` and the update stamp on a match.
 
     Inserted rows get a creation stamp and a NULL update stamp; matched rows keep
@@ -158,7 +167,8 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     from paddock.functions import audit_timestamp
     keys = list(keys)
     spark = df.sparkSession
-    check_keys(df, keys)
+    if check:
+        check_keys(df, keys)
     stamp = audit_timestamp(now)
     target = read_table(spark, path)
     if target is None:

@@ -61,6 +61,37 @@ def asof_snapshot_map(fact_dates: DataFrame, snapshot_dates: DataFrame,
                .withColumnRenamed("d", "file_date"))
 
 
+def snapshot_dates(feeds: dict, upto: str | None = None) -> dict:
+    """Distinct delivery dates of several snapshot feeds, in one job.
+
+    Snapshots are resent whole a few times a year, so these lists are bounded
+    by the calendar and small enough to hold on the driver.
+    """
+    parts = None
+    for name, df in feeds.items():
+        d = df.select(F.lit(name).alias("feed"), "file_date")
+        if upto is not None:
+            d = d.where(F.col("file_date") <= F.lit(upto))
+        d = d.distinct()
+        parts = d if parts is None else parts.unionByName(d)
+    out = {name: [] for name in feeds}
+    for r in parts.collect():
+        out[r["feed"]].append(r["file_date"])
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def asof_date(col: str, dates: list[str]):
+    """The greatest of `dates` on or before the value of `col` (NULL if none), as an expression.
+
+    A CASE chain over a short, calendar-bounded list replaces a join with a
+    date map: no shuffle and no broadcast.
+    """
+    expr = F.lit(None).cast("string")
+    for d in sorted(dates):
+        expr = F.when(F.col(col) >= F.lit(d), F.lit(d)).otherwise(expr)
+    return expr
+
+
 def snapshot_date_at(df: DataFrame, upto: str) -> str | None:
     """The greatest delivery date of a snapshot feed on or before `upto`."""
     row = df.where(F.col("file_date") <= F.lit(upto)).agg(F.max("file_date")).first()

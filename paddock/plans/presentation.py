@@ -10,9 +10,10 @@ in date order, and a per-delivery refresh that maintains the stored table:
 * scored finishes: top-ten results with a position score; a match updates only
   the score columns and results corrected out of the top ten are removed.
 
-Dimension snapshots are matched to deliveries by an as-of map over distinct
-dates (bounded by the calendar), so the fact-to-dimension joins stay equi-joins
-on (id, snapshot date) with no range condition.
+Dimension snapshots are matched to deliveries by an as-of expression over the
+few snapshot dates (resent whole a few times a year, so bounded by the
+calendar), so the fact-to-dimension joins stay equi-joins on (id, snapshot
+date) with no range condition.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from paddock import feeds as FD
 from paddock.functions import audit_timestamp, flag_when, position_points, truncate_points
 from paddock.operators import tables as K
 from paddock.operators.ranking import rank_within
-from paddock.operators.versions import asof_snapshot_map
+from paddock.operators.versions import asof_date, snapshot_dates
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
 from paddock.plans.processed import clean, deliveries_deduped, read_processed
 
@@ -40,7 +41,7 @@ CRR_COLUMNS = ["race_year", "team", "driver_id", "driver_name", "race_id", "posi
 CRR_SCHEMA = ("race_year int, team string, driver_id bigint, driver_name string, race_id bigint, "
               "position int, points int, calculated_points int, created_date timestamp, "
               "updated_date timestamp")
-RACE_BUCKET_WIDTH = 100
+RACE_BUCKET_WIDTH = 50000
 
 
 # ---------------------------------------------------------------- dimensions
@@ -67,18 +68,6 @@ def _dims(raws: dict, upto: str, zone: str) -> dict:
     }
 
 
-def _snapshot_map(raws: dict, facts: DataFrame, upto: str, names) -> DataFrame:
-    """For each delivery date of `facts`, the snapshot date current then, per dimension."""
-    dates = facts.select("file_date").distinct()
-    out = None
-    for n in names:
-        snaps = raws[n].where(F.col("file_date") <= F.lit(upto)).select("file_date").distinct()
-        m = asof_snapshot_map(dates, snaps, f"{n}_date")
-        out = m if out is None else out.join(m, "file_date")
-    # Bounded by the number of delivery dates (one per week), so broadcast it.
-    return F.broadcast(out)
-
-
 def staged_results(raws: dict, upto: str, zone: str = "UTC", circuits: bool = True) -> DataFrame:
     """Every delivery's cleaned results joined to the snapshots current at that delivery.
 
@@ -88,7 +77,8 @@ def staged_results(raws: dict, upto: str, zone: str = "UTC", circuits: bool = Tr
                              zone)
     names = ["races", "drivers", "constructors"] + (["circuits"] if circuits else [])
     dims = _dims(raws, upto, zone)
-    j = res.join(_snapshot_map(raws, res, upto, names), "file_date")
+    snaps = snapshot_dates({n: raws[n] for n in names}, upto)
+    j = res.select("*", *[asof_date("file_date", snaps[n]).alias(f"{n}_date") for n in names])
     j = j.join(dims["races"], ["race_id", "races_date"])
     if circuits:
         j = j.join(dims["circuits"], ["circuit_id", "circuits_date"])
@@ -223,7 +213,9 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now
     rows = with_bucket(_race_results_rows(j, now).select(*RACE_RESULTS_COLUMNS), RACE_BUCKET_WIDTH)
     if rows.isEmpty():
         return
-    K.upsert(rows, wh.path("presentation", "race_results"), ["race_id", "driver_id"], BUCKET)
+    # One row per (race, driver) by construction: a delivery holds one result per pair.
+    K.upsert(rows, wh.path("presentation", "race_results"), ["race_id", "driver_id"], BUCKET,
+             check=False)
 
 
 def read_race_results(wh: Warehouse) -> DataFrame | None:
@@ -271,7 +263,8 @@ def refresh_calculated_race_results(spark: SparkSession, wh: Warehouse, file_dat
     removed = (res.where(F.col("position").isNull() | (F.col("position") > 10))
                   .select("driver_id", "race_id"))
     K.upsert_columns(staged, path, ["driver_id", "race_id"], BUCKET,
-                     ["position", "points", "calculated_points"], now=now, delete=removed)
+                     ["position", "points", "calculated_points"], now=now, delete=removed,
+                     check=False)
 
 
 def read_calculated_race_results(wh: Warehouse) -> DataFrame | None:

@@ -46,11 +46,18 @@ def _before(dates: list[str], d: str) -> str | None:
 
 # ---------------------------------------------------------------- current state, one pass
 
-def state(raws: dict, name: str, upto: str | None = None) -> DataFrame:
-    """A processed table as it stands after every delivery up to `upto` (default: all)."""
+def state(raws: dict, name: str, upto: str | None = None, columns=None) -> DataFrame:
+    """A processed table as it stands after every delivery up to `upto` (default: all).
+
+    `columns` names the processed columns a question needs, so only they are read.
+    """
     feed = FD.BY_NAME[name]
     upto = upto or latest_date(raws[name])
-    return P.feed_state(feed, raws[name], upto, DATA_SOURCE)
+    return P.feed_state(feed, raws[name], upto, DATA_SOURCE, columns=columns)
+
+
+LAP_COLS = ["race_id", "driver_id", "lap", "milliseconds"]
+STOP_COLS = ["race_id", "driver_id", "stop", "lap", "duration", "milliseconds"]
 
 
 def _results_date(raws: dict) -> str:
@@ -173,45 +180,53 @@ def ranked_teams(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lap, stop and grid analyses
 
 def fastest_laps(spark: SparkSession, folder: str) -> DataFrame:
-    return A.fastest_laps(state(load_feeds(spark, folder, ["lap_times"]), "lap_times"))
+    return A.fastest_laps(state(load_feeds(spark, folder, ["lap_times"]), "lap_times",
+                                columns=LAP_COLS + ["time"]))
 
 
 def laps_led(spark: SparkSession, folder: str) -> DataFrame:
-    return A.laps_led(state(load_feeds(spark, folder, ["lap_times"]), "lap_times"))
+    return A.laps_led(state(load_feeds(spark, folder, ["lap_times"]), "lap_times",
+                            columns=["race_id", "driver_id", "lap", "position"]))
 
 
 def gap_to_leader(spark: SparkSession, folder: str) -> DataFrame:
-    return A.gap_to_leader(state(load_feeds(spark, folder, ["lap_times"]), "lap_times"))
+    return A.gap_to_leader(state(load_feeds(spark, folder, ["lap_times"]), "lap_times",
+                                 columns=LAP_COLS))
 
 
 def lap_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return A.lap_time_quantiles_approx(state(load_feeds(spark, folder, ["lap_times"]), "lap_times"))
+    return A.lap_time_quantiles_approx(state(load_feeds(spark, folder, ["lap_times"]), "lap_times",
+                                             columns=LAP_COLS))
 
 
 def circuit_lap_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     raws = load_feeds(spark, folder, ["lap_times", "races"])
     L = latest_date(raws["lap_times"])
-    return A.circuit_lap_time_trend(state(raws, "lap_times", L), _races_current(raws, L))
+    return A.circuit_lap_time_trend(state(raws, "lap_times", L, LAP_COLS), _races_current(raws, L))
 
 
 def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return A.pit_stop_summary(state(load_feeds(spark, folder, ["pit_stops"]), "pit_stops"))
+    return A.pit_stop_summary(state(load_feeds(spark, folder, ["pit_stops"]), "pit_stops",
+                                    columns=STOP_COLS))
 
 
 def pit_duration_check(spark: SparkSession, folder: str) -> DataFrame:
-    return A.pit_duration_check(state(load_feeds(spark, folder, ["pit_stops"]), "pit_stops"))
+    return A.pit_duration_check(state(load_feeds(spark, folder, ["pit_stops"]), "pit_stops",
+                                      columns=STOP_COLS))
 
 
 def pit_duration_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     raws = load_feeds(spark, folder, ["pit_stops", "races"])
     L = latest_date(raws["pit_stops"])
-    return A.pit_duration_quantiles_approx(state(raws, "pit_stops", L), _races_current(raws, L))
+    return A.pit_duration_quantiles_approx(state(raws, "pit_stops", L, STOP_COLS),
+                                           _races_current(raws, L))
 
 
 def tyre_stints(spark: SparkSession, folder: str) -> DataFrame:
     raws = load_feeds(spark, folder, ["lap_times", "pit_stops"])
     L = max(latest_date(raws["lap_times"]), latest_date(raws["pit_stops"]))
-    return A.tyre_stints(state(raws, "lap_times", L), state(raws, "pit_stops", L))
+    return A.tyre_stints(state(raws, "lap_times", L, ["race_id", "driver_id", "lap"]),
+                         state(raws, "pit_stops", L, STOP_COLS))
 
 
 def qualifying_best_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,27 +95,40 @@ def order(feed: Feed, df: DataFrame) -> DataFrame:
     return df.select(*COLUMNS[feed.name])
 
 
-def deliveries_deduped(feed: Feed, raw: DataFrame, zone: str = "UTC") -> DataFrame:
+def deliveries_deduped(feed: Feed, raw: DataFrame, zone: str = "UTC", columns=None) -> DataFrame:
     """Cleaned usable rows of every delivery, one row per key within a delivery.
 
     Results keep one row per (race, driver) in a delivery: the lowest result id.
     Other feeds' rows equal in key and delivery are copies and collapse.
+    `columns` limits the carried columns (keys and `file_date` always stay), so
+    the scan reads only what the caller needs.
     """
     c = clean(feed, usable(feed, raw), zone)
+    if columns is not None:
+        need = ["file_date", *feed.keys] + (["driver_id"] if feed is FD.RESULTS else [])
+        keep = list(dict.fromkeys(need + [x for x in columns if x not in need]))
+        c = c.select(*keep)
     if feed is FD.RESULTS:
         return dedupe_lowest(c, ["file_date", "race_id", "driver_id"], "result_id")
     return latest_per_key(c, ["file_date", *feed.keys])
 
 
 def feed_state(feed: Feed, raw: DataFrame, upto: str, data_source: str, now=None,
-               zone: str = "UTC") -> DataFrame:
-    """The processed table after loading every delivery up to `upto` in date order."""
+               zone: str = "UTC", columns=None) -> DataFrame:
+    """The processed table after loading every delivery up to `upto` in date order.
+
+    With `columns`, only those processed columns are returned (and read).
+    """
     if feed.kind == "snapshot":
         rows = current_snapshot(raw, upto)
-        return order(feed, stamp(clean(feed, rows, zone), data_source, now))
+        out = order(feed, stamp(clean(feed, rows, zone), data_source, now))
+        return out if columns is None else out.select(*columns)
     upto_rows = raw.where(F.col("file_date") <= F.lit(upto))
-    per_delivery = deliveries_deduped(feed, upto_rows, zone)
-    return order(feed, stamp(latest_per_key(per_delivery, feed.keys), data_source, now))
+    per_delivery = deliveries_deduped(feed, upto_rows, zone, columns)
+    latest = latest_per_key(per_delivery, feed.keys)
+    if columns is not None:
+        return latest.select(*columns)
+    return order(feed, stamp(latest, data_source, now))
 
 
 def storage_form(feed: Feed, df: DataFrame) -> DataFrame:

@@ -169,8 +169,10 @@ def circuit_lap_time_trend(laps: DataFrame, races: DataFrame) -> DataFrame:
     stats = j.groupBy(*g).agg(F.countDistinct("race_id").alias("races"),
                               F.count(F.lit(1)).alias("laps"),
                               F.min("milliseconds").alias("fastest_ms"))
-    return stats.join(median, g).select(*g, "races", "laps", "fastest_ms",
-                                        F.col("median_ms").cast("int").alias("median_ms"))
+    # A race without a circuit or season still forms its own group, so join null-safely.
+    cond = [stats[c].eqNullSafe(median[c]) for c in g]
+    return stats.join(median, cond).select(*[stats[c] for c in g], "races", "laps", "fastest_ms",
+                                           F.col("median_ms").cast("int").alias("median_ms"))
 
 
 def lap_time_quantiles_approx(laps: DataFrame, accuracy: int = 10000) -> DataFrame:

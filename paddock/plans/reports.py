@@ -40,7 +40,7 @@ def dominance(crr: DataFrame, by: str, out_name: str, min_finishes: int,
         crr = crr.where(F.col("race_year").between(years[0], years[1]))
     g = _stats(crr, [by]).where(F.col("total_races") >= min_finishes)
     return (g.select(F.col(by).alias(out_name), "total_races", "total_points", "avg_points")
-             .orderBy(F.col("avg_points").desc(), F.col(out_name).asc_nulls_first()))
+             .orderBy(F.col("avg_points").desc_nulls_last(), F.col(out_name).asc_nulls_last()))
 
 
 def dominant_drivers(crr: DataFrame, years: tuple | None = None,
@@ -79,12 +79,16 @@ def dominant_drivers_by_id(crr: DataFrame, min_finishes: int = DRIVER_MIN_FINISH
 
 
 def leaders_by_year(crr: DataFrame, leaders: DataFrame, by: str, out_name: str) -> DataFrame:
-    """Season-by-season figures of the given leaders, with no yearly minimum."""
+    """Season-by-season figures of the given leaders, with no yearly minimum.
+
+    Sorted by season, best mean first, then name; a missing season sorts last.
+    """
     keep = crr.join(F.broadcast(leaders.select(F.col(out_name).alias(by))), by, "left_semi")
     g = _stats(keep, ["race_year", by])
     return (g.select("race_year", F.col(by).alias(out_name), "total_races", "total_points",
                      "avg_points")
-             .orderBy(F.col("race_year").asc(), F.col("avg_points").desc(), F.col(out_name).asc()))
+             .orderBy(F.col("race_year").asc_nulls_last(), F.col("avg_points").desc_nulls_last(),
+                      F.col(out_name).asc_nulls_last()))
 
 
 def top_drivers_by_year(crr: DataFrame, k: int = 10) -> DataFrame:

@@ -5,4 +5,4 @@ g AS (
   FROM scored  GROUP BY driver_name HAVING count(*) >= 50)
 SELECT driver_name, total_races, total_points,
        ((200 * total_points + total_races) // (2 * total_races)) / 100::DOUBLE AS avg_points
-FROM g ORDER BY avg_points DESC, driver_name NULLS FIRST
+FROM g ORDER BY avg_points DESC, driver_name NULLS LAST

@@ -486,3 +486,17 @@ def top_ten_finish_model(spark: SparkSession, folder: str) -> DataFrame:
     L = latest_date(raws["results"])
     return fit_and_score(state(raws, "results", L), state(raws, "qualifying", L),
                          _races_current(raws, L))
+
+
+# ---------------------------------------------------------------- further analyses
+
+def constructor_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    return A.constructor_reliability(_race_results(load_feeds(spark, folder)))
+
+
+def grid_to_finish_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    raws = load_feeds(spark, folder, ["results", "races"])
+    L = latest_date(raws["results"])
+    return A.grid_to_finish_conversion(
+        state(raws, "results", L, ["result_id", "race_id", "driver_id", "grid", "position"]),
+        _races_current(raws, L))

@@ -16,20 +16,23 @@ def rank_within(df: DataFrame, part, order, name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.rank().over(w).cast("int"))
 
 
-def rank_overall(df: DataFrame, value: str, name: str) -> DataFrame:
+def rank_overall(df: DataFrame, value: str, name: str, bounded_values: bool = True) -> DataFrame:
     """Rank all rows by `value` descending, without gathering the rows in one task.
 
     The rank of a row is 1 plus the number of rows with a strictly greater value.
     Rows are first counted per distinct value (a partial aggregation); only those
     counts are ordered in a single window. For rounded mean scores the distinct
     values are bounded (two decimals between 1 and 10: at most 901), so the
-    counts table is tiny and broadcast back to the rows.
+    counts table is tiny and broadcast back to the rows. Pass
+    `bounded_values=False` for values without such a bound; the join strategy
+    is then left to adaptive execution.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1)
                           .cast("int").alias(name))
-    return df.join(F.broadcast(ranks), value, "left").select(*df.columns, name)
+    side = F.broadcast(ranks) if bounded_values else ranks
+    return df.join(side, value, "left").select(*df.columns, name)
 
 
 def top_k_with_ties(df: DataFrame, rank_col: str, k: int) -> DataFrame:

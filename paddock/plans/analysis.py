@@ -258,3 +258,32 @@ def distinct_drivers_per_season_approx(results: DataFrame, races: DataFrame,
 def champions(standings: DataFrame, cols) -> DataFrame:
     """Rows ranked first in each season (several on a full tie)."""
     return standings.where(F.col("rank") == 1).select(*cols)
+
+
+# ---------------------------------------------------------------- reliability and conversion
+
+def constructor_reliability(race_results: DataFrame) -> DataFrame:
+    """Per season and team: starts, classified finishes, unclassified starts and their share."""
+    return (race_results.groupBy("race_year", "team")
+            .agg(F.count(F.lit(1)).alias("starts"),
+                 F.count("position").alias("classified"))
+            .withColumn("unclassified", F.col("starts") - F.col("classified"))
+            .withColumn("unclassified_share",
+                        (F.col("unclassified") / F.col("starts")).cast("double")))
+
+
+def grid_to_finish_conversion(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and driver: mean grid slot, mean finish, and top-ten starts kept to the flag.
+
+    Grid slot 0 (a pit-lane start) is left out of the mean grid; unclassified
+    results are left out of the mean finish.
+    """
+    r = results.select("race_id", "driver_id", "grid", "position").join(
+        races.select("race_id", "race_year"), "race_id")
+    front = F.col("grid").between(1, 10)
+    return (r.groupBy("race_year", "driver_id")
+            .agg(F.count(F.lit(1)).alias("starts"),
+                 F.avg(F.when(F.col("grid") > 0, F.col("grid"))).alias("mean_grid"),
+                 F.avg("position").alias("mean_finish"),
+                 F.count(flag_when(front)).alias("top_ten_starts"),
+                 F.count(flag_when(front & F.col("position").between(1, 10))).alias("top_ten_kept")))

@@ -83,7 +83,9 @@ def leaders_by_year(crr: DataFrame, leaders: DataFrame, by: str, out_name: str)
 
     Sorted by season, best mean first, then name; a missing season sorts last.
     """
-    keep = crr.join(F.broadcast(leaders.select(F.col(out_name).alias(by))), by, "left_semi")
+    # Ties at rank k can admit any number of leaders, so the join strategy is left
+    # to adaptive execution, which broadcasts only when the measured side is small.
+    keep = crr.join(leaders.select(F.col(out_name).alias(by)), by, "left_semi")
     g = _stats(keep, ["race_year", by])
     return (g.select("race_year", F.col(by).alias(out_name), "total_races", "total_points",
                      "avg_points")

@@ -107,6 +107,7 @@ PRESENTATION_BASE = ",\n".join([LAST_RESULTS, RESULTS_DEDUP, SNAPSHOT_MAP, STAGE
 SCORED_BASE = ",\n".join([LAST_RESULTS, RESULTS_DEDUP, SNAPSHOT_MAP, STAGED, SCORED])
 
 FRAGMENTS = {
+    "SCORED_FRAGMENT": SCORED.strip(),
     "RESULTS_BASE": RESULTS_BASE,
     "PRESENTATION_BASE": PRESENTATION_BASE,
     "SCORED_BASE": SCORED_BASE,

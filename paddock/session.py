@@ -19,6 +19,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of TB: many initial shuffle
+# partitions that adaptive execution coalesces toward the advisory size, large
+# scan splits, and broadcasts only for sides measured small at run time.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "paddock",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:

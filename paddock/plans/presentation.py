@@ -42,6 +42,9 @@ CRR_SCHEMA = ("race_year int, team string, driver_id bigint, driver_name string,
               "position int, points int, calculated_points int, created_date timestamp, "
               "updated_date timestamp")
 RACE_BUCKET_WIDTH = 50000
+# Results columns the presentation tables use; the rest are never read.
+RESULT_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
+                  "time", "points", "position"]
 
 
 # ---------------------------------------------------------------- dimensions
@@ -74,7 +77,7 @@ def staged_results(raws: dict, upto: str, zone: str = "UTC", circuits: bool = Tr
     Rows lacking a race, driver or constructor (or circuit, when asked) drop out.
     """
     res = deliveries_deduped(FD.RESULTS, raws["results"].where(F.col("file_date") <= F.lit(upto)),
-                             zone)
+                             zone, RESULT_COLUMNS)
     names = ["races", "drivers", "constructors"] + (["circuits"] if circuits else [])
     dims = _dims(raws, upto, zone)
     snaps = snapshot_dates({n: raws[n] for n in names}, upto)
@@ -156,7 +159,7 @@ def calculated_race_results_state(raws: dict, upto: str, zone: str = "UTC", now=
     were several.
     """
     res = deliveries_deduped(FD.RESULTS, raws["results"].where(F.col("file_date") <= F.lit(upto)),
-                             zone)
+                             zone, RESULT_COLUMNS)
     staged = _scored(staged_results(raws, upto, zone, circuits=False)
                      .where(F.col("position").between(1, 10)))
     removed = (res.where(F.col("position").isNull() | (F.col("position") > 10))

@@ -43,18 +43,23 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def clustered(df: DataFrame, partition: str) -> DataFrame:
+def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
     """Rows grouped so each output partition is written by one task, as one file.
 
     Without it every task writes a file into every partition it holds rows for,
-    multiplying small files by the task count.
+    multiplying small files by the task count. `sort_by` orders rows inside each
+    file, so Parquet row-group statistics let later filters on those columns
+    skip most of a partition.
     """
-    return df.repartition(F.col(partition))
+    out = df.repartition(F.col(partition))
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    return out
 
 
-def replace_partitioned(df: DataFrame, path: str, partition: str) -> None:
+def replace_partitioned(df: DataFrame, path: str, partition: str, sort_by=()) -> None:
     """Replace the whole table, partitioned: no partition of the old content survives."""
-    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (clustered(df, partition, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(partition).parquet(path))
 
 
@@ -68,9 +73,9 @@ def append_table(df: DataFrame, path: str, partition: str | None = None) -> None
     _writer(df, partition).mode("append").save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition: str, sort_by=()) -> None:
     """Replace only the partitions present in `df`; create the table if absent."""
-    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition).parquet(path))
 
 
@@ -121,7 +126,7 @@ def align(df: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
-           newer_only: str | None = None) -> None:
+           newer_only: str | None = None, sort_by=()) -> None:
     """Keyed merge: matched rows take all new values, new rows are inserted, the rest stay.
 
     With `newer_only` (a delivery-date column), a stored row is replaced only by a
@@ -134,7 +139,7 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
         check_keys(df, keys)
     target = read_table(spark, path)
     if target is None:
-        overwrite_partitions(df, path, partition)
+        overwrite_partitions(df, path, partition, sort_by)
         return
     df = align(df, target)
     touched = touched_values(df, partition)
@@ -151,12 +156,13 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
                       .select(*target.columns))
     else:
         merged = existing.join(df.select(*keys), keys, "left_anti").unionByName(df)
-    overwrite_partitions(merged, path, partition)
+    overwrite_partitions(merged, path, partition, sort_by)
 
 
 def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
                    stamp_col: str = "updated_date", created_col: str = "created_date",
-                   now=None, delete: DataFrame | None = None, check: bool = True) -> None:
+                   now=None, delete: DataFrame | None = None, check: bool = True,
+                   sort_by=()) -> None:
     """Merge that sets only `update_cols` and the update stamp on a match.
 
     Inserted rows get a creation stamp and a NULL update stamp; matched rows keep
@@ -176,7 +182,7 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
                    .withColumn(stamp_col, F.lit(None).cast("timestamp")))
         if delete is not None:
             first = first.join(delete.select(*keys), keys, "left_anti")
-        overwrite_partitions(first, path, partition)
+        overwrite_partitions(first, path, partition, sort_by)
         return
     src = (df.withColumn(created_col, stamp)
              .withColumn(stamp_col, F.lit(None).cast("timestamp")))
@@ -212,7 +218,7 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
         merged = merged.select(*target.columns)
     present = set(touched_values(merged, partition))
     gone = [v for v in touched if v not in present]
-    overwrite_partitions(merged, path, partition)
+    overwrite_partitions(merged, path, partition, sort_by)
     if gone:
         empty_partitions(spark, path, partition, gone, target.schema)
 

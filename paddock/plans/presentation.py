@@ -42,6 +42,9 @@ CRR_SCHEMA = ("race_year int, team string, driver_id bigint, driver_name string,
               "position int, points int, calculated_points int, created_date timestamp, "
               "updated_date timestamp")
 RACE_BUCKET_WIDTH = 50000
+# Presentation tables are sorted by season inside each bucket file, so recomputing
+# the seasons a delivery touched skips the row groups of all other seasons.
+PRESENTATION_SORT = ("race_year", "race_id")
 # Results columns the presentation tables use; the rest are never read.
 RESULT_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                   "time", "points", "position"]
@@ -207,38 +210,34 @@ def _delivered(wh: Warehouse, file_date: str) -> DataFrame:
     return read_processed(wh, "results").where(F.col("file_date") == F.lit(file_date))
 
 
-def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now=None) -> None:
-    """Upsert a delivery's results, joined to the current snapshots, into race_results."""
+def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now=None) -> list:
+    """Upsert a delivery's results, joined to the current snapshots, into race_results.
+
+    Returns the seasons of the upserted rows (the seasons the delivery touched).
+    """
     d = _processed_dims(wh)
     j = (_delivered(wh, file_date)
          .join(d["races"], "race_id").join(d["circuits"], "circuit_id")
          .join(d["drivers"], "driver_id").join(d["constructors"], "constructor_id"))
     rows = with_bucket(_race_results_rows(j, now).select(*RACE_RESULTS_COLUMNS), RACE_BUCKET_WIDTH)
-    if rows.isEmpty():
-        return
+    seasons = K.touched_values(rows, "race_year")
+    if not seasons:
+        return []
     # One row per (race, driver) by construction: a delivery holds one result per pair.
     K.upsert(rows, wh.path("presentation", "race_results"), ["race_id", "driver_id"], BUCKET,
-             check=False)
+             check=False, sort_by=PRESENTATION_SORT)
+    return seasons
 
 
 def read_race_results(wh: Warehouse) -> DataFrame | None:
     return wh.read("presentation", "race_results", RACE_RESULTS_COLUMNS)
 
 
-def touched_seasons(wh: Warehouse, file_date: str) -> list:
-    """Seasons of the race_results rows a delivery wrote (at most one per season)."""
-    rr = read_race_results(wh)
-    if rr is None:
-        return []
-    return K.touched_values(rr.where(F.col("file_date") == F.lit(file_date)), "race_year")
-
-
-def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> list:
-    """Recompute only the seasons a delivery touched, from all their race results."""
-    seasons = touched_seasons(wh, file_date)
+def refresh_standings(spark: SparkSession, wh: Warehouse, seasons: list) -> list:
+    """Recompute only the given seasons from all their race results and rewrite them."""
     if not seasons:
         return []
-    rr = read_race_results(wh).where(F.col("race_year").isin(seasons))
+    rr = read_race_results(wh).where(F.col("race_year").isin(list(seasons)))
     K.overwrite_partitions(driver_standings(rr), wh.path("presentation", "driver_standings"),
                            "race_year")
     K.overwrite_partitions(constructor_standings(rr),
@@ -267,7 +266,7 @@ def refresh_calculated_race_results(spark: SparkSession, wh: Warehouse, file_dat
                   .select("driver_id", "race_id"))
     K.upsert_columns(staged, path, ["driver_id", "race_id"], BUCKET,
                      ["position", "points", "calculated_points"], now=now, delete=removed,
-                     check=False)
+                     check=False, sort_by=PRESENTATION_SORT)
 
 
 def read_calculated_race_results(wh: Warehouse) -> DataFrame | None:
@@ -276,8 +275,8 @@ def read_calculated_race_results(wh: Warehouse) -> DataFrame | None:
 
 def refresh_presentation(spark: SparkSession, wh: Warehouse, file_date: str, now=None) -> DataFrame:
     """Refresh the four presentation tables for one delivery, in dependency order."""
-    refresh_race_results(spark, wh, file_date, now)
-    refresh_standings(spark, wh, file_date)
+    seasons = refresh_race_results(spark, wh, file_date, now)
+    refresh_standings(spark, wh, seasons)
     refresh_calculated_race_results(spark, wh, file_date, now)
     return presentation_counts(spark, wh)
 
@@ -296,7 +295,7 @@ def write_presentation_state(spark: SparkSession, wh: Warehouse, raws: dict, upt
     """Write all presentation tables as they stand after every delivery up to `upto`."""
     rr = race_results_state(raws, upto, zone, now)
     rr_path = wh.path("presentation", "race_results")
-    K.replace_partitioned(with_bucket(rr, RACE_BUCKET_WIDTH), rr_path, BUCKET)
+    K.replace_partitioned(with_bucket(rr, RACE_BUCKET_WIDTH), rr_path, BUCKET, PRESENTATION_SORT)
     stored = read_race_results(wh)
     K.replace_partitioned(driver_standings(stored), wh.path("presentation", "driver_standings"),
                           "race_year")
@@ -304,4 +303,5 @@ def write_presentation_state(spark: SparkSession, wh: Warehouse, raws: dict, upt
                           wh.path("presentation", "constructor_standings"), "race_year")
     crr = calculated_race_results_state(raws, upto, zone, now)
     K.replace_partitioned(with_bucket(crr, RACE_BUCKET_WIDTH),
-                          wh.path("presentation", "calculated_race_results"), BUCKET)
+                          wh.path("presentation", "calculated_race_results"), BUCKET,
+                          PRESENTATION_SORT)

@@ -138,11 +138,17 @@ def storage_form(feed: Feed, df: DataFrame) -> DataFrame:
     return df
 
 
+# Keyed tables are sorted by delivery inside each bucket file, so reading one
+# delivery's rows (a presentation refresh) skips the row groups of other deliveries.
+KEYED_SORT = ("file_date", "race_id")
+
+
 def write_state(wh: Warehouse, feed: Feed, df: DataFrame) -> None:
     """Replace a whole processed table with a computed state."""
     path = wh.path("processed", feed.name)
     if feed.partition:
-        K.replace_partitioned(storage_form(feed, df), path, feed.partition)
+        sort = KEYED_SORT if feed.bucket_width else ()
+        K.replace_partitioned(storage_form(feed, df), path, feed.partition, sort)
     else:
         K.replace_table(df, path)
 
@@ -178,7 +184,8 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
     staged = storage_form(feed, order(feed, staged))
     # The staged rows come from an aggregation on the merge key, so the key is
     # unique and non-NULL by construction; no separate check job is needed.
-    K.upsert(staged, path, feed.keys, BUCKET, check=False, newer_only="file_date")
+    K.upsert(staged, path, feed.keys, BUCKET, check=False, newer_only="file_date",
+             sort_by=KEYED_SORT)
     return True
 
 

@@ -60,7 +60,7 @@ def merge_deliveries(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFr
     per_delivery = P.deliveries_deduped(feed, raw)
     staged = P.order(feed, P.stamp(latest_per_key(per_delivery, feed.keys), data_source, now))
     K.upsert(P.storage_form(feed, staged), wh.path("processed", feed.name), feed.keys, BUCKET,
-             check=False, newer_only="file_date")
+             check=False, newer_only="file_date", sort_by=P.KEYED_SORT)
 
 
 def start_feed_stream(spark: SparkSession, feed: Feed, landing: str, wh: Warehouse,
@@ -123,10 +123,10 @@ class LiveStandings:
                       .select(*G.RACE_RESULTS_COLUMNS))
         path = self.wh.path("presentation", "race_results")
         K.upsert(with_bucket(latest, G.RACE_BUCKET_WIDTH), path, ["race_id", "driver_id"], BUCKET,
-                 check=False, newer_only="file_date")
-        rr = G.read_race_results(self.wh)
-        seasons = K.touched_values(rr.where(F.col("file_date").isin(list(dates))), "race_year")
+                 check=False, newer_only="file_date", sort_by=G.PRESENTATION_SORT)
+        seasons = K.touched_values(latest, "race_year")
         if seasons:
+            rr = G.read_race_results(self.wh)
             K.overwrite_partitions(G.driver_standings(rr.where(F.col("race_year").isin(seasons))),
                                    self.wh.path("presentation", "driver_standings"), "race_year")
 

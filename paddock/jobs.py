@@ -368,10 +368,26 @@ def replay_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the latest delivery's load part-way, run it again twice, read back results."""
+    """Stop the latest delivery's load during its results write, then run it again twice.
+
+    The stopped run loads the snapshot feeds, then its results write fails in
+    its tasks (as when executors are lost for good): Spark aborts the job and
+    the table keeps its old files. Running the whole delivery again, twice,
+    leaves every table as one clean load would; the stored results are returned.
+    """
     raws, wh, D = _prepared(spark, folder, "resume")
-    for feed in FD.FEEDS[:5]:
+    for feed in FD.SNAPSHOT_FEEDS:
         P.ingest_feed(spark, wh, feed, raws[feed.name], D, DATA_SOURCE)
+    rows = raws["results"].where(F.col("file_date") == F.lit(D))
+    staged = P.staged_delivery(FD.RESULTS, rows, DATA_SOURCE)
+    failing = staged.withColumn("time", F.when(F.col("race_id").isNotNull(),
+                                               F.raise_error(F.lit("load stopped"))).otherwise(F.col("time")))
+    try:
+        K.upsert(failing, wh.path("processed", "results"), FD.RESULTS.keys, BUCKET, check=False,
+                 newer_only="file_date", sort_by=P.KEYED_SORT)
+    except Exception as e:
+        if "load stopped" not in str(e):
+            raise
     P.ingest_delivery(spark, wh, raws, D, DATA_SOURCE)
     P.ingest_delivery(spark, wh, raws, D, DATA_SOURCE)
     return P.read_processed(wh, "results")

@@ -180,8 +180,7 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
         return True
     if feed is FD.RESULTS:
         write_rejects(wh, rejected(feed, rows))
-    staged = stamp(deliveries_deduped(feed, rows, zone), data_source, now)
-    staged = storage_form(feed, order(feed, staged))
+    staged = staged_delivery(feed, rows, data_source, now, zone)
     # The staged rows come from an aggregation on the merge key, so the key is
     # unique and non-NULL by construction; no separate check job is needed.
     K.upsert(staged, path, feed.keys, BUCKET, check=False, newer_only="file_date",
@@ -194,6 +193,13 @@ def delivered_rows(raw: DataFrame, file_date: str) -> int:
     return raw.where(F.col("file_date") == F.lit(file_date)).count()
 
 
+def staged_delivery(feed: Feed, rows: DataFrame, data_source: str, now=None,
+                    zone: str = "UTC") -> DataFrame:
+    """One delivery of a keyed feed as its upsert change set, in storage form."""
+    staged = stamp(deliveries_deduped(feed, rows, zone), data_source, now)
+    return storage_form(feed, order(feed, staged))
+
+
 REJECT_COLUMNS = [f.name for f in FD.RESULTS.schema.fields] + ["file_date", "reason"]
 
 

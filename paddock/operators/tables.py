@@ -44,14 +44,16 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
-    """Rows grouped so each output partition is written by one task, as one file.
+    """Rows grouped by output partition before a partitioned write.
 
     Without it every task writes a file into every partition it holds rows for,
-    multiplying small files by the task count. `sort_by` orders rows inside each
-    file, so Parquet row-group statistics let later filters on those columns
-    skip most of a partition.
+    multiplying small files by the task count. The rebalance hint lets adaptive
+    execution split an oversized partition (a hot race bucket) across several
+    tasks and merge small ones, so no single task writes a skewed share.
+    `sort_by` orders rows inside each file, so Parquet row-group statistics let
+    later filters on those columns skip most of a partition.
     """
-    out = df.repartition(F.col(partition))
+    out = df.hint("rebalance", partition)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     return out

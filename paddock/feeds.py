@@ -119,6 +119,16 @@ QUALIFYING = Feed(
     "incremental", ("qualifyId", "raceId"), ("qualify_id", "race_id"),
     partition="race_bucket", bucket_width=50000)
 
+def with_columns(schema: T.StructType, *cols) -> T.StructType:
+    """A copy of `schema` with text columns appended (the spec's own schema is never changed)."""
+    return T.StructType(list(schema.fields) + [T.StructField(c, T.StringType(), True) for c in cols])
+
+
+def raw_schema(feed: Feed) -> T.StructType:
+    """A feed's schema as stored in the raw tables: its columns plus `file_date`."""
+    return with_columns(feed.schema, "file_date")
+
+
 # Load order of a delivery: dimensions first, then facts.
 FEEDS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
 BY_NAME = {f.name: f for f in FEEDS}

@@ -306,7 +306,7 @@ def read_rejects(wh: Warehouse) -> DataFrame | None:
     """The quarantined results rows, with the feed's own columns and the reason."""
     df = wh.read_stored("quarantine", "results_rejects")
     if df is None:
-        schema = FD.RESULTS.schema.add("file_date", "string").add("reason", "string")
+        schema = FD.with_columns(FD.RESULTS.schema, "file_date", "reason")
         return wh.spark.createDataFrame([], schema)
     return df.withColumn("file_date", F.col("file_date").cast("string")).select(*REJECT_COLUMNS)
 

@@ -29,7 +29,7 @@ from paddock.plans.layers import BUCKET, Warehouse, with_bucket
 
 
 def _raw_schema(feed: Feed):
-    return feed.schema.add("file_date", "string")
+    return FD.raw_schema(feed)
 
 
 def delivery_stream(spark: SparkSession, feed: Feed, landing: str,

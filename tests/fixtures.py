@@ -15,7 +15,7 @@ D1, D2, D3, D4 = "2024-01-07", "2024-03-03", "2024-03-10", "2024-03-17"
 
 
 def _rows(spark, feed, rows):
-    return spark.createDataFrame(rows, FD.BY_NAME[feed].schema.add("file_date", "string"))
+    return spark.createDataFrame(rows, FD.raw_schema(FD.BY_NAME[feed]))
 
 
 def circuits(spark):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from paddock.functions import rounded_mean
 from paddock.operators.ranking import rank_overall, top_k_with_ties
 
-# Era presets as the original analyses used them; the earlier team era ends in
-# 2011 and so overlaps the later one by a season.
+# Era presets. The earlier team era ends in 2011 and so overlaps the later one by
+# a season; the driver eras do not overlap.
 DRIVER_ERAS = {"2011_2020": (2011, 2020), "2001_2010": (2001, 2010)}
 TEAM_ERAS = {"2011_2020": (2011, 2020), "2001_2011": (2001, 2011)}
 DRIVER_MIN_FINISHES = 50

@@ -15,8 +15,6 @@ Two ways to reach the same stored tables:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,14 +151,6 @@ def write_state(wh: Warehouse, feed: Feed, df: DataFrame) -> None:
         K.replace_table(df, path)
 
 
-@dataclass
-class LoadReport:
-    feed: str
-    file_date: str
-    rows_delivered: int
-    rows_stored: int
-
-
 def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame, file_date: str,
                 data_source: str, now=None, zone: str = "UTC") -> bool:
     """Load one delivery of one feed into its processed table.

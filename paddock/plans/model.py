@@ -82,5 +82,13 @@ def score(model, features: DataFrame) -> DataFrame:
 
 
 def top_ten_finish_model(results: DataFrame, qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """Fit on the training seasons and score the later ones.
+
+    The feature table feeds both steps, so it is written once to the session's
+    checkpoint folder (a reliable checkpoint): scoring does not recompute the
+    joins, and a lost executor is recovered from the written table.
+    """
     feats = feature_table(results, qualifying, races)
+    if feats.sparkSession.sparkContext.getCheckpointDir():
+        feats = feats.checkpoint(eager=True)
     return score(fit(feats), feats)

@@ -152,14 +152,16 @@ def write_state(wh: Warehouse, feed: Feed, df: DataFrame) -> None:
 
 
 def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame, file_date: str,
-                data_source: str, now=None, zone: str = "UTC") -> bool:
+                data_source: str, now=None, zone: str = "UTC") -> int:
     """Load one delivery of one feed into its processed table.
 
-    Returns False (and leaves the table as it was) when the delivery lacks the feed.
+    Returns the rows the delivery held for the feed, repeats included; 0 means
+    the delivery lacks the feed and the table is left as it was.
     """
     rows = raw.where(F.col("file_date") == F.lit(file_date))
-    if delivered_rows(raw, file_date) == 0:
-        return False
+    delivered = delivered_rows(raw, file_date)
+    if delivered == 0:
+        return 0
     path = wh.path("processed", feed.name)
     if feed.kind == "snapshot":
         df = order(feed, stamp(clean(feed, rows, zone), data_source, now))
@@ -167,7 +169,7 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
             K.replace_partitioned(df, path, feed.partition)
         else:
             K.replace_table(df, path)
-        return True
+        return delivered
     if feed is FD.RESULTS:
         write_rejects(wh, rejected(feed, rows))
     staged = staged_delivery(feed, rows, data_source, now, zone)
@@ -175,7 +177,7 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
     # unique and non-NULL by construction; no separate check job is needed.
     K.upsert(staged, path, feed.keys, BUCKET, check=False, newer_only="file_date",
              sort_by=KEYED_SORT)
-    return True
+    return delivered
 
 
 def delivered_rows(raw: DataFrame, file_date: str) -> int:
@@ -245,10 +247,9 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, raws: dict, file_date: s
         if raw is None:
             reports.append((feed.name, file_date, 0, 0))
             continue
-        loaded = ingest_feed(spark, wh, feed, raw, file_date, data_source, now, zone)
-        delivered = delivered_rows(raw, file_date) if loaded else 0
+        delivered = ingest_feed(spark, wh, feed, raw, file_date, data_source, now, zone)
         stored = 0
-        if loaded:
+        if delivered:
             t = wh.read_stored("processed", feed.name)
             stored = t.where(F.col("file_date") == F.lit(file_date)).count()
         reports.append((feed.name, file_date, delivered, stored))

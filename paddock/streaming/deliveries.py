@@ -65,11 +65,13 @@ def merge_deliveries(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFr
 
 def start_feed_stream(spark: SparkSession, feed: Feed, landing: str, wh: Warehouse,
                       checkpoint: str, data_source: str, max_files_per_trigger: int | None = None,
-                      on_batch=None, name: str | None = None):
+                      on_batch=None, name: str | None = None, every: str | None = None):
     """Start the continuous load of a keyed feed; returns the running query.
 
     `on_batch(dates)` runs after each merged batch (for example to refresh
-    presentation tables for the deliveries it held).
+    presentation tables for the deliveries it held). By default the query
+    processes what has landed and stops; with `every` (such as "5 minutes") it
+    keeps running and picks up new deliveries at that interval.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
         dates = _batch_dates(batch)
@@ -80,8 +82,8 @@ def start_feed_stream(spark: SparkSession, feed: Feed, landing: str, wh: Warehou
             on_batch(dates)
 
     w = (delivery_stream(spark, feed, landing, max_files_per_trigger).writeStream
-         .foreachBatch(apply).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True))
+         .foreachBatch(apply).option("checkpointLocation", checkpoint))
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     return w.start()

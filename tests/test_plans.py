@@ -29,3 +29,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     schema = scan[scan.index("ReadSchema"):]
     assert "position" not in schema and "url" not in schema
+
+
+def test_refresh_reads_one_delivery_through_a_pushed_filter(spark):
+    from paddock.plans import presentation as G
+    from paddock.plans import processed as P
+    from paddock.plans.layers import Warehouse
+    from paddock.session import new_work_dir
+
+    from fixtures import D3, raw_feeds
+
+    raws = raw_feeds(spark)
+    wh = Warehouse(spark, new_work_dir(spark, "t-plan"))
+    P.catch_up(spark, wh, raws, D3, "test")
+    plan = _plan(G._delivered(wh, D3))
+    assert f"EqualTo(file_date,{D3})" in plan

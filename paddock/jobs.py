@@ -335,9 +335,14 @@ def ingest_qualifying(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_one(spark, folder, "qualifying")
 
 
-def _prepared(spark: SparkSession, folder: str, label: str, presentation: bool = False):
+# The feeds the presentation tables are built from.
+PRESENTATION_INPUTS = ["circuits", "races", "constructors", "drivers", "results"]
+
+
+def _prepared(spark: SparkSession, folder: str, label: str, presentation: bool = False,
+              names=None):
     """Raw feeds, a fresh warehouse at the delivery before the latest, and the latest date."""
-    raws = load_feeds(spark, folder)
+    raws = load_feeds(spark, folder, names)
     wh = Warehouse(spark, new_work_dir(spark, label))
     dates = P.all_dates(raws)
     D = dates[-1]
@@ -434,8 +439,10 @@ def results_append_load(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- stored presentation tables
 
 def _refreshed(spark: SparkSession, folder: str, label: str):
-    raws, wh, D = _prepared(spark, folder, label, presentation=True)
-    P.ingest_delivery(spark, wh, raws, D, DATA_SOURCE)
+    """Catch up the presentation inputs, load the latest delivery, refresh presentation."""
+    raws, wh, D = _prepared(spark, folder, label, presentation=True, names=PRESENTATION_INPUTS)
+    for name in PRESENTATION_INPUTS:
+        P.ingest_feed(spark, wh, FD.BY_NAME[name], raws[name], D, DATA_SOURCE)
     counts = G.refresh_presentation(spark, wh, D)
     return wh, counts
 

@@ -218,12 +218,14 @@ def all_dates(raws: dict) -> list[str]:
 
 
 def catch_up(spark: SparkSession, wh: Warehouse, raws: dict, upto: str, data_source: str,
-             now=None, zone: str = "UTC") -> None:
-    """Bring every processed table to its state after all deliveries up to `upto`.
+             now=None, zone: str = "UTC", names=None) -> None:
+    """Bring the processed tables (all, or those named) to their state after `upto`.
 
     One pass per feed replaces the delivery-by-delivery loop of a rebuild.
     """
     for feed in FD.FEEDS:
+        if names is not None and feed.name not in names:
+            continue
         raw = raws.get(feed.name)
         if raw is None:
             continue

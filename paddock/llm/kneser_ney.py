@@ -12,19 +12,13 @@ any worker's memory, and nothing of it passes through the driver but totals.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-from urllib.parse import urlsplit
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.shared import chunks, mix, text_column, words
+from paddock.llm.sorted_arrays import RUNS, SortedArrays, by_shard, store, summed
 from paddock.session import new_work_dir
 
 END = np.uint64(0x5EED0FE4D)
@@ -50,104 +44,6 @@ def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + token)
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of the hash, so sorted keys meet them in order."""
-    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-
-
-def summed(keys: np.ndarray, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by key and add up the statistics of equal keys."""
-    order = np.argsort(keys)
-    keys, stats = keys[order], stats[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
-    if stats.dtype.names:
-        out = np.zeros(len(first), stats.dtype)
-        for name in stats.dtype.names if len(first) else ():
-            out[name] = np.add.reduceat(stats[name], first)
-        return keys[first], out
-    return keys[first], np.add.reduceat(stats, first, dtype=stats.dtype) if len(first) else stats
-
-
-def by_shard(keys: np.ndarray, stats: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard that the sorted keys touch."""
-    cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
-    full = [i for i in range(shards) if cuts[i] < cuts[i + 1]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-         pa.array([stats[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())], ["shard", "keys", "stats"])
-
-
-class SortedArrays:
-    """Sorted hash arrays in a shared folder, mapped into memory on first use.
-
-    A folder that is not mounted on the worker is copied to its temporary folder, shard by shard.
-    """
-
-    def __init__(self, folder: str, kind: str, shards: int, dtype):
-        self.folder, self.kind, self.shards, self.dtype, self.open = folder, kind, shards, np.dtype(dtype), {}
-
-    def local(self, name: str) -> str | None:
-        url = f"{self.folder}/{name}"
-        if urlsplit(url).scheme in ("", "file"):
-            path = urlsplit(url).path
-            return path if os.path.exists(path) else None
-        store, path = fs.FileSystem.from_uri(url)
-        if store.get_file_info(path).type == fs.FileType.NotFound:
-            return None
-        self.copies = getattr(self, "copies", None) or tempfile.TemporaryDirectory()
-        fs.copy_files(path, f"{self.copies.name}/{name}", source_filesystem=store)
-        return f"{self.copies.name}/{name}"
-
-    def shard(self, i: int):
-        if i not in self.open:
-            keys, stats = (self.local(f"{self.kind}-{i:06d}.{part}") for part in ("keys", "stats"))
-            self.open[i] = keys and (np.memmap(keys, np.uint64, "r"), np.memmap(stats, self.dtype, "r"))
-        return self.open[i]
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The statistics stored for each key, zeros where it is unknown."""
-        asked, back = np.unique(keys, return_inverse=True)
-        found = np.zeros(len(asked), self.dtype)
-        cuts = np.searchsorted(shard_of(asked, self.shards), np.arange(self.shards + 1))
-        for i in np.flatnonzero(np.diff(cuts)):
-            if arrays := self.shard(int(i)):
-                part = asked[cuts[i]:cuts[i + 1]]
-                at = np.minimum(np.searchsorted(arrays[0], part), len(arrays[0]) - 1)
-                found[cuts[i]:cuts[i + 1]] = np.where(arrays[0][at] == part, arrays[1][at], np.zeros(1, self.dtype))
-        return found[back]
-
-
-def _write(folder: str, name: str, data: bytes) -> None:
-    """Put a file in place whole, whichever attempt of a task comes first or last."""
-    if urlsplit(folder).scheme in ("", "file"):
-        store, path = fs.LocalFileSystem(), urlsplit(folder).path
-    else:
-        store, path = fs.FileSystem.from_uri(folder)
-    store.create_dir(path, recursive=True)
-    draft = f"{path}/{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(draft) as out:
-        out.write(data)
-    store.move(draft, f"{path}/{name}")
-
-
-def _merge(folder: str, kind: str, dtype, measure: str):
-    """Merge a shard's sorted runs, store them, and return its totals.
-
-    The totals are entries, occurrences, and how many entries have a measure of 1, 2, 3 and 4.
-    """
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, stats = summed(np.frombuffer(b"".join(rows["keys"]), np.uint64),
-                             np.frombuffer(b"".join(rows["stats"]), dtype))
-        name = f"{kind}-{int(key[0]):06d}"
-        _write(folder, f"{name}.keys", keys.tobytes())
-        _write(folder, f"{name}.stats", stats.tobytes())
-        counts, sizes = (stats["count"], stats[measure]) if stats.dtype.names else (stats, stats)
-        near = np.rint(sizes)
-        return pd.DataFrame([[len(keys), int(round(float(counts.sum()))), *[int((near == j).sum()) for j in (1, 2, 3, 4)]]],
-                            columns=["entries", "total", "n1", "n2", "n3", "n4"])
-    return merge
-
-
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What modified Kneser-Ney takes from counts of 0, 1, 2 and more; a half where too few are known."""
     if not all((n1, n2, n3, n4)):
@@ -174,9 +70,6 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
     folder = new_work_dir(spark, "ngrams")
-    totals = ["entries", "total", "n1", "n2", "n3", "n4"]
-    total_schema = ", ".join(f"{c} long" for c in totals)
-    run_schema = "shard int, keys binary, stats binary"
 
     def count_pairs(batches):
         held, n = [], 0
@@ -194,11 +87,7 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
         return by_shard(keys, counts.astype(np.uint32), shards)
 
-    def collect(runs, kind, dtype, measure):
-        got = runs.groupBy("shard").applyInPandas(_merge(folder, kind, dtype, measure), total_schema)
-        return [int(x or 0) for x in got.agg(*[F.sum(c) for c in totals]).first()]
-
-    pairs = collect(training.select("text").mapInArrow(count_pairs, run_schema), "pairs", np.uint32, "")
+    pairs = store(training.select("text").mapInArrow(count_pairs, RUNS), folder, "pairs", np.uint32)
 
     def count_words(batches):
         known, held, n = SortedArrays(folder, "pairs", shards, np.uint32), [], 0
@@ -217,7 +106,7 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
         if held:
             yield by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
 
-    vocabulary = collect(training.select("text").mapInArrow(count_words, run_schema), "words", WORD_STATS, "before")
+    vocabulary = store(training.select("text").mapInArrow(count_words, RUNS), folder, "words", WORD_STATS, "before")
     off, off_words = discounts(*pairs[2:]), discounts(*vocabulary[2:])
     entries, total = vocabulary[:2]
     kinds = pairs[0]

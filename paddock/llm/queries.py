@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,15 @@ from paddock.llm.html_text import extract_text
 from paddock.llm.inner_product import inner_product_search
 from paddock.llm.jaccard_join import ngram_jaccard_join
 from paddock.llm.kneser_ney import kneser_ney_scores
+from paddock.llm.line_quality import score_quality
 from paddock.llm.multi_index import nearest_neighbours
 from paddock.llm.perspectives import rotate_perspectives
+from paddock.llm.raking import calibrated_sample
+from paddock.llm.repeated_passages import remove_repeats
+from paddock.llm.window_packing import pack_documents
+
+# A document passes as good from this score on.
+GOOD = 0.3
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -46,3 +55,37 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share four fifths of their five-word passages, as classes."""
     return ngram_jaccard_join(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's topic, weight and chance to be kept in a mixture with flatter sources, languages and topics."""
+    return calibrated_sample(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "source", "lang", "mixture.*")
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality labels of four fifths of the documents; the others are held out to measure the classifier."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 5) != 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels that aren't held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return score_quality(docs, training_labels(spark, folder)).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("good").alias("score"),
+        (F.col("good") >= GOOD).cast("int").alias("predicted"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of 100 bytes that occurred before are removed."""
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")).select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def vocabulary_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of up to 2048 tokens."""
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_file())

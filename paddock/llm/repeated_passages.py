@@ -3,7 +3,9 @@
 Two equal passages of `length` bytes also agree in their anchor, the substring
 with the smallest hash among those they hold, and in its place. So every window of
 `length` bytes is sent, with the text around its anchor, to the shard that sorts
-all occurrences of that anchor, if it occurs more than once.
+all occurrences of that anchor, if it occurs more than once. Tasks first set aside
+equal stretches of text they hold themselves, so that a very common passage
+reaches its shard once from each task.
 
 A shard first sorts the suffixes that start at anchors, with the common prefix of
 neighbours. The order of the suffixes that start one byte earlier is induced from
@@ -21,6 +23,7 @@ import tempfile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,13 +41,13 @@ SUFFIXES = "anchor long, doc long, start long, before int, windows int, bytes bi
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Runs of windows that share an anchor: first window, number of windows, anchor's place and hash.
+    """Runs of windows that share an anchor: first window, number of windows, anchor's place and hash, a hash of all bytes.
 
     A window's anchor is the substring with the smallest hash, the first of equal ones.
     """
     n = len(data)
     if n < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     up, down = powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
@@ -69,7 +72,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     first = np.flatnonzero(change)
     count = np.diff(np.append(first, windows))
     whole = inside[first]
-    return first[whole], count[whole], place[first[whole]], hashes[place[first[whole]]]
+    first, count = first[whole], count[whole]
+    content = mix((sums[first + count - 1 + length] - sums[first]) * down[first])
+    return first, count, place[first], hashes[place[first]], content
 
 
 def common_prefix(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -163,18 +168,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         known = SortedArrays(folder, "anchors", shards, np.uint32)
         for batch in originals(batches):
             data, offsets = text_column(batch)
-            first, count, place, key = anchors(data, offsets, length)
+            first, count, place, key, content = anchors(data, offsets, length)
             again = known.find(key) > 1
-            first, count, place, key = first[again], count[again], place[again], key[again]
+            first, count, place, key, content = (x[again] for x in (first, count, place, key, content))
             row = np.searchsorted(offsets, first, "right") - 1
-            ends = first + count - 1 + length
-            sizes = ends - first
+            doc, start = batch.column("doc").to_numpy()[row], first - offsets[row]
+            # Of equal runs only the earliest is sorted; the others are known repeats and travel without their bytes.
+            order = np.lexsort((start, doc, content))
+            known_repeat = np.zeros(len(first), bool)
+            known_repeat[order[1:]] = content[order[1:]] == content[order[:-1]]
+            key = np.where(known_repeat, mix(content + first.astype(np.uint64)), key)
+            sizes = np.where(known_repeat, 0, count - 1 + length)
             starts = np.zeros(len(first) + 1, np.int32)
             np.cumsum(sizes, out=starts[1:])
             picked = data[np.repeat(first - starts[:-1], sizes) + np.arange(starts[-1])] if len(first) else data[:0]
             bytes_ = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(starts), pa.py_buffer(picked)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("doc").take(pa.array(row)), pa.array(first - offsets[row]),
+                [pa.array(key.view(np.int64)), pa.array(doc), pa.array(start),
                  pa.array((place - first).astype(np.int32)), pa.array(count.astype(np.int32)), bytes_],
                 ["anchor", "doc", "start", "before", "windows", "bytes"])
 
@@ -184,6 +194,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             found = []
             with open(f"{scratch}/left", "wb") as lefts, open(f"{scratch}/right", "wb") as rights:
                 for batch in batches:
+                    sent = pc.binary_length(batch.column("bytes")).to_numpy() > 0
+                    done = batch.filter(pa.array(~sent))
+                    if done.num_rows:
+                        at = done.column("start").to_numpy()
+                        yield pa.RecordBatch.from_arrays(
+                            [done.column("doc"), done.column("start"), pa.array(at + done.column("windows").to_numpy() - 1 + length)],
+                            ["doc", "start", "end"])
+                    batch = batch.filter(pa.array(sent))
+                    if not batch.num_rows:
+                        continue
                     starts = np.frombuffer(batch.column("bytes").buffers()[1], np.int32)[batch.column("bytes").offset:][:batch.num_rows + 1]
                     data = np.frombuffer(batch.column("bytes").buffers()[2], np.uint8)
                     before = batch.column("before").to_numpy()

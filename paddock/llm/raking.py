@@ -65,7 +65,9 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], share: float = 1.0,
     for column, target in targets.items():
         code, values = pd.factorize(cells[column], use_na_sentinel=False)
         held = np.bincount(code, tokens, len(values))
-        marginals.append((code, attainable(held, target.reindex(values).fillna(0).to_numpy(float), share * tokens.sum())))
+        wanted = {None if pd.isna(value) else value: part for value, part in target.items()}
+        parts = np.array([wanted.get(None if pd.isna(value) else value, 0.0) for value in values])
+        marginals.append((code, attainable(held, parts, share * tokens.sum())))
     for _ in range(rounds):
         moved = 0.0
         for code, wanted in marginals:
@@ -127,7 +129,6 @@ def calibrated_sample(docs: DataFrame, id_column: str = "doc_id", text: str = "t
         raise ValueError(f"more than {MOST_CELLS} groups of {by} and topic: rake over coarser columns")
     wanted = {}
     for column, name in [*zip(by, names), ("topic", "topic")]:
-        cells[name] = cells[name].where(cells[name].notna(), None)
         wanted[name] = (targets or {}).get(column, flattened(cells.groupby(name, dropna=False)["tokens"].sum(), power))
     chance = rake(cells, wanted, share)
     table = cells[[*names, "topic"]].assign(weight=chance / share, probability=chance)

@@ -13,11 +13,10 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="paddock-tests-")
     s = build_session("local[4]", app="paddock-tests", shuffle_partitions=8,
                       checkpoint_dir=None, extra={"spark.driver.memory": "12g"})
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", ckpt)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -67,7 +67,11 @@ words_before words words_after linked_before linked linked_after place main
 60 35 3 0.1 0 1 0 1
 0 28 5 1 0 1 0 1
 70 60 10 0 0.2 0.9 0 1
+0 12 200 0 1 0 -1 0
+3 6 150 1 1 0 -1 0
+40 30 400 0 0.6 0 -1 0
 0 2 60 0 1 0 0 0
+2 3 250 1 1 0 0 0
 5 6 90 1 1 0 0 0
 0 12 150 0 1 0 1 1
 150 90 200 0 0 0 1 1

@@ -41,6 +41,10 @@ def _s(*cols):
 
 L, I, D, S, F = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.FloatType()
 
+# Races per stored partition of the keyed tables. An upsert rewrites the partitions it
+# touches, so fewer races mean less rewriting, more races mean fewer and larger files.
+RACES_PER_PARTITION = 500
+
 CIRCUITS = Feed(
     "circuits", "csv", "circuits.csv",
     _s(("circuitId", L), ("circuitRef", S), ("name", S), ("location", S), ("country", S),
@@ -89,7 +93,7 @@ RESULTS = Feed(
      "milliseconds": "milliseconds", "fastestLap": "fastest_lap", "rank": "rank",
      "fastestLapTime": "fastest_lap_time", "fastestLapSpeed": "fastest_lap_speed"},
     "incremental", ("resultId", "raceId", "driverId"), ("result_id", "race_id"),
-    partition="race_bucket", bucket_width=50000, drop=("statusId",))
+    partition="race_bucket", bucket_width=RACES_PER_PARTITION, drop=("statusId",))
 
 PIT_STOPS = Feed(
     "pit_stops", "json_array", "pit_stops.json",
@@ -98,7 +102,7 @@ PIT_STOPS = Feed(
     {"raceId": "race_id", "driverId": "driver_id", "stop": "stop", "lap": "lap", "time": "time",
      "duration": "duration", "milliseconds": "milliseconds"},
     "incremental", ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"),
-    partition="race_bucket", bucket_width=50000)
+    partition="race_bucket", bucket_width=RACES_PER_PARTITION)
 
 LAP_TIMES = Feed(
     "lap_times", "csv_folder", "lap_times",
@@ -107,7 +111,7 @@ LAP_TIMES = Feed(
     {"raceId": "race_id", "driverId": "driver_id", "lap": "lap", "position": "position",
      "time": "time", "milliseconds": "milliseconds"},
     "incremental", ("raceId", "driverId", "lap"), ("race_id", "driver_id", "lap"),
-    partition="race_bucket", bucket_width=1000)
+    partition="race_bucket", bucket_width=RACES_PER_PARTITION)
 
 QUALIFYING = Feed(
     "qualifying", "json_folder", "qualifying",
@@ -117,7 +121,7 @@ QUALIFYING = Feed(
      "constructorId": "constructor_id", "number": "number", "position": "position",
      "q1": "q1", "q2": "q2", "q3": "q3"},
     "incremental", ("qualifyId", "raceId"), ("qualify_id", "race_id"),
-    partition="race_bucket", bucket_width=50000)
+    partition="race_bucket", bucket_width=RACES_PER_PARTITION)
 
 def with_columns(schema: T.StructType, *cols) -> T.StructType:
     """A copy of `schema` with text columns appended (the spec's own schema is never changed)."""

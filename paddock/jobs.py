@@ -21,6 +21,7 @@ from paddock.plans import analysis as A
 from paddock.plans import presentation as G
 from paddock.plans import processed as P
 from paddock.plans import quality as Q
+from paddock.plans import race_analysis as RA
 from paddock.plans import reports as R
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
 from paddock.session import new_work_dir
@@ -52,7 +53,8 @@ def state(raws: dict, name: str, upto: str | None = None, columns=None) -> DataF
     `columns` names the processed columns a question needs, so only they are read.
     """
     feed = FD.BY_NAME[name]
-    upto = upto or latest_date(raws[name])
+    if upto is None and feed.kind == "snapshot":
+        upto = latest_date(raws[name])
     return P.feed_state(feed, raws[name], upto, DATA_SOURCE, columns=columns)
 
 
@@ -249,6 +251,31 @@ def distinct_drivers_per_season_approx(spark: SparkSession, folder: str) -> Data
     return A.distinct_drivers_per_season_approx(state(raws, "results", L), _races_current(raws, L))
 
 
+def fastest_lap_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    raws = load_feeds(spark, folder, ["results", "lap_times"])
+    results = state(raws, "results", columns=["race_id", "driver_id", "fastest_lap", "rank", "fastest_lap_time", "file_date"])
+    return RA.fastest_lap_ranking(results, state(raws, "lap_times", columns=LAP_COLS))
+
+
+def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
+    raws = load_feeds(spark, folder, ["pit_stops", "lap_times"])
+    return RA.pit_stop_time_loss(state(raws, "pit_stops", columns=STOP_COLS), state(raws, "lap_times", columns=LAP_COLS))
+
+
+def race_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
+    raws = load_feeds(spark, folder, ["races", "results", "qualifying", "lap_times", "pit_stops"])
+    return RA.race_completeness(
+        state(raws, "races"), state(raws, "results", columns=["race_id", "driver_id", "laps", "file_date"]),
+        *[state(raws, name, columns=["race_id", "driver_id"]) for name in ("qualifying", "lap_times", "pit_stops")])
+
+
+def tyre_wear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    raws = load_feeds(spark, folder, ["lap_times", "pit_stops", "races"])
+    L = max(latest_date(raws["lap_times"]), latest_date(raws["pit_stops"]))
+    return RA.tyre_wear_trend(state(raws, "lap_times", columns=LAP_COLS), state(raws, "pit_stops", columns=STOP_COLS),
+                              _races_current(raws, L))
+
+
 # ---------------------------------------------------------------- quality
 
 def delivery_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,17 @@ partition overwrite: only the partitions the change set touches are rewritten,
 every other partition keeps its files. The partition column must be a function
 of the merge key, or a changed row would leave its old copy in another
 partition.
+
+Spark replaces partitions by deleting the old files first. So the merged
+partitions are written whole to a draft beside the table before the table is
+touched, and the next upsert finishes any draft that a crash left behind.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,7 +62,8 @@ def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
     """
     out = df.hint("rebalance", partition)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        # The partition column comes first: a partitioned write keeps this order and adds no sort of its own.
+        out = out.sortWithinPartitions(partition, *sort_by)
     return out
 
 
@@ -81,6 +89,53 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str, sort_by=()) -
        .partitionBy(partition).parquet(path))
 
 
+def _folder(spark: SparkSession, path: str):
+    """A Hadoop path and the file system it lies on."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def replace_safely(df: DataFrame, path: str, partition: str, sort_by=()) -> list:
+    """`overwrite_partitions` that survives a crash at any point; returns the partitions written.
+
+    `df` may read the table at `path`. See `finish_drafts` for what happens after a crash.
+    """
+    spark = df.sparkSession
+    draft = f"{path}.drafts/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    clustered(df, partition, sort_by).write.partitionBy(partition).parquet(draft)
+    merged = read_table(spark, draft)
+    written = []
+    if merged is not None:
+        written = touched_values(merged, partition)
+        overwrite_partitions(merged.select(*df.columns), path, partition, sort_by)
+    store, at = _folder(spark, draft)
+    store.delete(at, True)
+    return written
+
+
+def finish_drafts(spark: SparkSession, path: str, partition: str, sort_by=()) -> int:
+    """Apply the whole drafts that stopped runs left, oldest first; returns how many.
+
+    A draft that wasn't whole when its run stopped is ignored: the table was not
+    touched yet, and running the load again makes a new one.
+    """
+    store, drafts = _folder(spark, f"{path}.drafts")
+    if not store.exists(drafts):
+        return 0
+    done = 0
+    for name in sorted(s.getPath().getName() for s in store.listStatus(drafts)):
+        draft = f"{path}.drafts/{name}"
+        applied = _folder(spark, f"{draft}/_APPLIED")[1]
+        if not store.exists(_folder(spark, f"{draft}/_SUCCESS")[1]) or store.exists(applied):
+            continue
+        merged = read_table(spark, draft)
+        if merged is not None:
+            overwrite_partitions(merged, path, partition, sort_by)
+        store.create(applied).close()
+        done += 1
+    return done
+
+
 def touched_values(df: DataFrame, partition: str) -> list:
     """Distinct partition values of a change set.
 
@@ -99,13 +154,9 @@ def empty_partitions(spark: SparkSession, path: str, partition: str, values, sch
 
 
 def drop_and_append(df: DataFrame, path: str, partition: str) -> None:
-    """Empty each incoming partition, then append the change set's rows to it."""
-    spark = df.sparkSession
-    target = read_table(spark, path)
-    if target is not None:
-        empty_partitions(spark, path, partition, touched_values(df, partition), target.schema)
-        df = df.select(*target.columns)
-    append_table(df, path, partition)
+    """Drop each incoming partition and store the change set's rows in its place, in one write."""
+    target = read_table(df.sparkSession, path)
+    overwrite_partitions(df if target is None else df.select(*target.columns), path, partition)
 
 
 def check_keys(df: DataFrame, keys) -> None:
@@ -139,6 +190,7 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
     spark = df.sparkSession
     if check:
         check_keys(df, keys)
+    finish_drafts(spark, path, partition, sort_by)
     target = read_table(spark, path)
     if target is None:
         overwrite_partitions(df, path, partition, sort_by)
@@ -158,7 +210,7 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
                       .select(*target.columns))
     else:
         merged = existing.join(df.select(*keys), keys, "left_anti").unionByName(df)
-    overwrite_partitions(merged, path, partition, sort_by)
+    replace_safely(merged, path, partition, sort_by)
 
 
 def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
@@ -170,7 +222,8 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     Inserted rows get a creation stamp and a NULL update stamp; matched rows keep
     their other columns, creation stamp included. An update to NULL is applied
     (presence comes from the join side, not from `coalesce`). Keys listed in
-    `delete` are removed; a partition they empty is left with no rows.
+    `delete` are removed; a partition they empty is left with no rows. If `delete`
+    carries the partition column, only its partitions are searched for them.
     """
     from paddock.functions import audit_timestamp
     keys = list(keys)
@@ -178,6 +231,7 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     if check:
         check_keys(df, keys)
     stamp = audit_timestamp(now)
+    finish_drafts(spark, path, partition, sort_by)
     target = read_table(spark, path)
     if target is None:
         first = (df.withColumn(created_col, stamp)
@@ -191,9 +245,10 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     src = align(src, target)
     touched = set(touched_values(src, partition))
     if delete is not None:
-        del_keys = delete.select(*keys).distinct()
-        hit = target.join(del_keys, keys, "left_semi")
-        touched |= set(touched_values(hit, partition))
+        if partition in delete.columns:
+            touched |= set(touched_values(delete, partition))
+        else:
+            touched |= set(touched_values(target.join(delete.select(*keys).distinct(), keys, "left_semi"), partition))
     touched = sorted(touched)
     if not touched:
         return
@@ -218,9 +273,9 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     if delete is not None:
         merged = merged.join(delete.select(*keys).distinct(), keys, "left_anti")
         merged = merged.select(*target.columns)
-    present = set(touched_values(merged, partition))
-    gone = [v for v in touched if v not in present]
-    overwrite_partitions(merged, path, partition, sort_by)
+    held = touched_values(existing, partition)
+    present = set(replace_safely(merged, path, partition, sort_by))
+    gone = [v for v in held if v not in present]
     if gone:
         empty_partitions(spark, path, partition, gone, target.schema)
 
@@ -228,8 +283,8 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
 def ensure_table(spark: SparkSession, path: str, schema, partition: str) -> None:
     """An empty typed table that later writes are cast to, if none exists yet."""
     if read_table(spark, path) is None:
-        empty = spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").partitionBy(partition).parquet(path)
+        # A partitioned write without rows leaves no file to read a schema from; an empty partition does.
+        empty_partitions(spark, path, partition, [0], schema)
 
 
 def reset_layer(spark: SparkSession, db: str, location: str) -> None:

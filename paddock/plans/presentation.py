@@ -27,7 +27,7 @@ from paddock.operators import tables as K
 from paddock.operators.ranking import rank_within
 from paddock.operators.versions import asof_date, snapshot_dates
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
-from paddock.plans.processed import clean, deliveries_deduped, read_processed
+from paddock.plans.processed import clean, deliveries_deduped, read_or_empty
 
 RACE_RESULTS_COLUMNS = [
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
@@ -41,7 +41,7 @@ CRR_COLUMNS = ["race_year", "team", "driver_id", "driver_name", "race_id", "posi
 CRR_SCHEMA = ("race_year int, team string, driver_id bigint, driver_name string, race_id bigint, "
               "position int, points int, calculated_points int, created_date timestamp, "
               "updated_date timestamp")
-RACE_BUCKET_WIDTH = 50000
+RACE_BUCKET_WIDTH = FD.RACES_PER_PARTITION
 # Presentation tables are sorted by season inside each bucket file, so recomputing
 # the seasons a delivery touched skips the row groups of all other seasons.
 PRESENTATION_SORT = ("race_year", "race_id")
@@ -190,10 +190,10 @@ def calculated_race_results_state(raws: dict, upto: str, zone: str = "UTC", now=
 # ---------------------------------------------------------------- per-delivery refresh
 
 def _processed_dims(wh: Warehouse) -> dict:
-    races = read_processed(wh, "races")
-    circuits = read_processed(wh, "circuits")
-    drivers = read_processed(wh, "drivers")
-    constructors = read_processed(wh, "constructors")
+    races = read_or_empty(wh, "races")
+    circuits = read_or_empty(wh, "circuits")
+    drivers = read_or_empty(wh, "drivers")
+    constructors = read_or_empty(wh, "constructors")
     return {
         "races": races.select("race_id", "race_year", F.col("name").alias("race_name"),
                               F.col("race_timestamp").alias("race_date"), "circuit_id"),
@@ -207,7 +207,7 @@ def _processed_dims(wh: Warehouse) -> dict:
 
 def _delivered(wh: Warehouse, file_date: str) -> DataFrame:
     """Rows of the stored results table written by delivery `file_date`."""
-    return read_processed(wh, "results").where(F.col("file_date") == F.lit(file_date))
+    return read_or_empty(wh, "results").where(F.col("file_date") == F.lit(file_date))
 
 
 def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now=None) -> list:
@@ -225,7 +225,7 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now
         return []
     # One row per (race, driver) by construction: a delivery holds one result per pair.
     K.upsert(rows, wh.path("presentation", "race_results"), ["race_id", "driver_id"], BUCKET,
-             check=False, sort_by=PRESENTATION_SORT)
+             check=False, newer_only="file_date", sort_by=PRESENTATION_SORT)
     return seasons
 
 
@@ -264,6 +264,7 @@ def refresh_calculated_race_results(spark: SparkSession, wh: Warehouse, file_dat
     staged = with_bucket(_scored(staged).drop("file_date"), RACE_BUCKET_WIDTH)
     removed = (res.where(F.col("position").isNull() | (F.col("position") > 10))
                   .select("driver_id", "race_id"))
+    removed = with_bucket(removed, RACE_BUCKET_WIDTH)
     K.upsert_columns(staged, path, ["driver_id", "race_id"], BUCKET,
                      ["position", "points", "calculated_points"], now=now, delete=removed,
                      check=False, sort_by=PRESENTATION_SORT)

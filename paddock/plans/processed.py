@@ -101,29 +101,37 @@ def deliveries_deduped(feed: Feed, raw: DataFrame, zone: str = "UTC", columns=No
     `columns` limits the carried columns (keys and `file_date` always stay), so
     the scan reads only what the caller needs.
     """
+    c = cleaned(feed, raw, zone, columns)
+    if feed is FD.RESULTS:
+        return dedupe_lowest(c, ["file_date", "race_id", "driver_id"], "result_id")
+    return latest_per_key(c, ["file_date", *feed.keys])
+
+
+def cleaned(feed: Feed, raw: DataFrame, zone: str = "UTC", columns=None) -> DataFrame:
+    """Cleaned usable rows with the keys, `file_date` and the columns asked for."""
     c = clean(feed, usable(feed, raw), zone)
     if columns is not None:
         need = ["file_date", *feed.keys] + (["driver_id"] if feed is FD.RESULTS else [])
         keep = list(dict.fromkeys(need + [x for x in columns if x not in need]))
         c = c.select(*keep)
-    if feed is FD.RESULTS:
-        return dedupe_lowest(c, ["file_date", "race_id", "driver_id"], "result_id")
-    return latest_per_key(c, ["file_date", *feed.keys])
+    return c
 
 
-def feed_state(feed: Feed, raw: DataFrame, upto: str, data_source: str, now=None,
+def feed_state(feed: Feed, raw: DataFrame, upto: str | None, data_source: str, now=None,
                zone: str = "UTC", columns=None) -> DataFrame:
     """The processed table after loading every delivery up to `upto` in date order.
 
-    With `columns`, only those processed columns are returned (and read).
+    With `columns`, only those processed columns are returned (and read). A keyed
+    feed without `upto` takes every delivery. Only results need one row per car
+    of each delivery first; elsewhere the newest row per key already settles it.
     """
     if feed.kind == "snapshot":
         rows = current_snapshot(raw, upto)
         out = order(feed, stamp(clean(feed, rows, zone), data_source, now))
         return out if columns is None else out.select(*columns)
-    upto_rows = raw.where(F.col("file_date") <= F.lit(upto))
-    per_delivery = deliveries_deduped(feed, upto_rows, zone, columns)
-    latest = latest_per_key(per_delivery, feed.keys)
+    rows = raw if upto is None else raw.where(F.col("file_date") <= F.lit(upto))
+    prepare = deliveries_deduped if feed is FD.RESULTS else cleaned
+    latest = latest_per_key(prepare(feed, rows, zone, columns), feed.keys)
     if columns is not None:
         return latest.select(*columns)
     return order(feed, stamp(latest, data_source, now))
@@ -205,6 +213,16 @@ def read_processed(wh: Warehouse, name: str) -> DataFrame | None:
     return wh.read("processed", name, COLUMNS[name])
 
 
+def read_or_empty(wh: Warehouse, name: str) -> DataFrame:
+    """A processed table, without rows where no delivery held its feed yet."""
+    stored = read_processed(wh, name)
+    if stored is None:
+        feed = FD.BY_NAME[name]
+        none = wh.spark.createDataFrame([], FD.raw_schema(feed))
+        stored = order(feed, stamp(clean(feed, none), ""))
+    return stored
+
+
 def all_dates(raws: dict) -> list[str]:
     """Every delivery date present in any feed, ascending.
 

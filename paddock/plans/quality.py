@@ -80,11 +80,14 @@ def orphan_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
 
 
 def result_corrections(raw_results: DataFrame) -> DataFrame:
-    """Later deliveries that changed a result's position, points, classification or status."""
+    """Later deliveries that changed a result's position, points, classification or status.
+
+    The classification is compared as delivered, so an escaped null that becomes a real one counts.
+    """
     feed: Feed = FD.RESULTS
-    cleaned = clean(feed, usable(feed, raw_results), keep=("statusId",))
+    cleaned = clean(feed, usable(feed, raw_results), keep=("statusId", "positionText"))
     per = dedupe_lowest(cleaned.select("file_date", "race_id", "driver_id", "result_id", "position",
-                                       "points", "position_text",
+                                       "points", F.col("positionText").alias("position_text"),
                                        F.col("statusId").alias("status_id")),
                         ["file_date", "race_id", "driver_id"], "result_id")
     w = Window.partitionBy("result_id", "race_id").orderBy("file_date")

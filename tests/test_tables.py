@@ -97,3 +97,41 @@ def test_stored_view_reads_current_data(spark):
     K.replace_table(spark.createDataFrame([(1, "a", 0), (2, "b", 0)], SCHEMA), path)
     spark.catalog.refreshByPath(path)
     assert spark.table("view_test.v").first().n == 2
+
+
+def test_upsert_finishes_what_a_crash_left(spark, tmp_path):
+    """A partition lost between deleting its old files and moving in the new ones comes back."""
+    import shutil
+
+    path, clean = str(tmp_path / "t"), str(tmp_path / "clean")
+    first = spark.createDataFrame([(i, f"v{i}", i % 3) for i in range(9)], SCHEMA)
+    change = spark.createDataFrame([(1, "new", 1), (10, "added", 1)], SCHEMA)
+    for p in (path, clean):
+        K.overwrite_partitions(first, p, "b")
+    K.upsert(change, clean, ["k"], "b")
+    merged = K.read_table(spark, clean).where("b = 1")
+    K.clustered(merged, "b").write.partitionBy("b").parquet(f"{path}.drafts/1-whole")
+    (tmp_path / "t.drafts" / "2-torn").mkdir()
+    shutil.rmtree(f"{path}/b=1")
+    K.upsert(change, path, ["k"], "b")
+    rows = [sorted(tuple(r) for r in K.read_table(spark, p).collect()) for p in (path, clean)]
+    assert rows[0] == rows[1] and len(rows[0]) == 10
+    assert K.finish_drafts(spark, path, "b") == 0
+
+
+def test_files_keep_the_requested_order(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    rows = spark.range(5000).selectExpr("id AS k", "uuid() AS v", "CAST(id % 2 AS int) AS b")
+    K.replace_partitioned(rows, str(tmp_path / "t"), "b", ["v"])
+    for file in (tmp_path / "t").rglob("*.parquet"):
+        values = pq.ParquetFile(file).read(["v"])["v"].to_pylist()
+        assert values == sorted(values)
+
+
+def test_ensured_table_is_readable_and_typed(spark, tmp_path):
+    path = str(tmp_path / "t")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    K.ensure_table(spark, path, schema, "b")
+    table = K.read_table(spark, path)
+    assert table.count() == 0 and dict(table.dtypes) == {f.name: f.dataType.simpleString() for f in schema.fields}

@@ -230,7 +230,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(anchor - far), pa.array(anchor - near + length)],
                                              ["doc", "start", "end"])
 
-    tasks = 4 * shards
+    tasks = 8 * shards
     spans = (long.mapInArrow(suffixes, SUFFIXES)
              .repartition(tasks, "anchor").mapInArrow(sort_shard, "doc long, start long, end long"))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.session import new_work_dir
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

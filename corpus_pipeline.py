@@ -18,10 +18,13 @@ from paddock.llm.repeated_passages import remove_repeats
 from paddock.llm.shared import stage
 from paddock.llm.window_packing import pack_documents
 
+# The column in which operators put their findings; the documents' own columns may have any other name.
+ADDED = "_found"
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out what the line classifier takes for poor text, and texts without words."""
-    return score_quality(docs, training_labels(spark, folder)).where(F.col("good") >= GOOD).select(*docs.columns)
+    return score_quality(docs, training_labels(spark, folder), result=ADDED).where(F.col(ADDED) >= GOOD).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,16 +38,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character that a passage's edge cuts in two is removed whole.
     """
-    rest = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    cut = remove_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") > 0, rest).otherwise(F.col("text"))
+    rest = F.replace(F.make_valid_utf8(F.col(f"{ADDED}.kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
+    cut = remove_repeats(docs, result=ADDED)
+    text = F.when(F.col(f"{ADDED}.n_removed") > 0, rest).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .where("n_chars > 0").select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares."""
-    return calibrated_sample(docs).where("mixture.kept").select(*docs.columns)
+    return calibrated_sample(docs, result=ADDED).where(f"{ADDED}.kept").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -114,10 +114,10 @@ def train(x: np.ndarray, first: np.ndarray, label: np.ndarray, rounds: int = 150
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality",
-                  sample: int = SAMPLE) -> DataFrame:
+                  sample: int = SAMPLE, result: str = "good") -> DataFrame:
     """Score every text's quality as `labels` (id, label 0 or 1) marks it.
 
-    Returns the rows of `docs` with a column `good`, 0 to 1. The field is fitted to
+    Returns the rows of `docs` with a column named by `result`, 0 to 1. The field is fitted to
     at most `sample` labelled documents, chosen by a hash of their id; a NULL
     label is none. NULL, empty and blank texts have no lines and score 0.
     Without labels of both kinds nothing tells good from bad: all others score 1.
@@ -151,6 +151,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             text_of = np.repeat(np.arange(batch.num_rows), np.diff(first))
             total = np.bincount(text_of, length, batch.num_rows)
             mean = np.bincount(text_of, length * good, batch.num_rows) / np.maximum(total, 1)
-            yield batch.append_column("good", pa.array(np.clip(mean, 0, 1)))
+            yield batch.append_column(result, pa.array(np.clip(mean, 0, 1)))
 
-    return docs.mapInArrow(score, type(docs.schema)([*docs.schema.fields, *type(docs.schema).fromDDL("good double").fields]))
+    return docs.mapInArrow(score, type(docs.schema)([*docs.schema.fields, *type(docs.schema).fromDDL(f"`{result}` double").fields]))

@@ -81,10 +81,11 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], share: float = 1.0,
 
 
 def calibrated_sample(docs: DataFrame, id_column: str = "doc_id", text: str = "text", by: tuple[str, ...] = ("source", "lang"),
-                      topics: int = 4, power: float = 0.9, share: float = 0.85, targets: dict[str, pd.Series] | None = None) -> DataFrame:
+                      topics: int = 4, power: float = 0.9, share: float = 0.85, targets: dict[str, pd.Series] | None = None,
+                      result: str = "mixture") -> DataFrame:
     """Decide which documents to keep so that marginal token shares meet their targets.
 
-    Returns the rows of `docs` with a struct `mixture`: topic, tokens (words),
+    Returns the rows of `docs` with a struct named by `result`: topic, tokens (words),
     weight, probability and kept. `share` is the part of all tokens to keep and
     `weight` what each token counts for in the mixture, 1 on average. `targets`
     maps a column of `by`, or "topic", to wanted shares by value; a column without
@@ -143,4 +144,4 @@ def calibrated_sample(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     return placed.join(F.broadcast(fitted), same, "left").select(
         *[placed[c] for c in docs.columns],
         F.struct(F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"), F.col("_weight").alias("weight"),
-                 F.col("_probability").alias("probability"), (draw < F.col("_probability")).alias("kept")).alias("mixture"))
+                 F.col("_probability").alias("probability"), (draw < F.col("_probability")).alias("kept")).alias(result))

@@ -116,12 +116,13 @@ def repeated_windows(left: np.ndarray, right: np.ndarray, low: np.ndarray, high:
             flags[rows, back] = rank[rows] > np.repeat(earliest, np.diff(np.append(first, len(rows))))
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 100,
+                   result: str = "repeats") -> DataFrame:
     """Remove every byte covered by a `length`-byte string that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same
     one. Strings are judged on the texts as given; matches don't cross documents.
-    Returns the rows of `docs` with a struct `repeats`: n_bytes, n_removed,
+    Returns the rows of `docs` with a struct named by `result`: n_bytes, n_removed,
     n_spans, and `kept`, the remaining bytes. NULL texts read as empty. Rows that
     repeat an id are treated alike: what one of them loses, all lose.
     """
@@ -258,9 +259,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
                 out.append({"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": n_spans, "kept": kept})
             kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(len(names))], pa.array(out, kind)],
-                                             [*names, "repeats"])
+                                             [*names, result])
 
     joined = (docs.withColumn("_doc", F.col(id_column).cast("long")).withColumn("_text", F.col(text))
               .join(spans.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left").drop("_of"))
-    added = StructType.fromDDL("repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    added = StructType.fromDDL(f"`{result}` struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     return joined.mapInArrow(cut, StructType([*docs.schema.fields, *added.fields]))

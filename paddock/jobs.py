@@ -18,13 +18,17 @@ from paddock import feeds as FD
 from paddock.operators import tables as K
 from paddock.operators.versions import current_snapshot, latest_date
 from paddock.plans import analysis as A
+from paddock.plans import maintenance as M
 from paddock.plans import presentation as G
 from paddock.plans import processed as P
 from paddock.plans import quality as Q
 from paddock.plans import race_analysis as RA
 from paddock.plans import reports as R
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
+from paddock.plans.rating import driver_skill_rating as rate_drivers
+from paddock.plans.season_statistics import driver_season_statistics as season_statistics
 from paddock.session import new_work_dir
+from paddock.sources.catalog import publish_layer
 
 DATA_SOURCE = "racing_api"
 
@@ -550,3 +554,56 @@ def grid_to_finish_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return A.grid_to_finish_conversion(
         state(raws, "results", L, ["result_id", "race_id", "driver_id", "grid", "position"]),
         _races_current(raws, L))
+
+
+def driver_skill_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's strength apart from the car, from all duels between teammates."""
+    return rate_drivers(teammate_head_to_head(spark, folder))
+
+
+# ---------------------------------------------------------------- repairs of loaded tables
+
+def _loaded(spark: SparkSession, raws: dict, label: str) -> Warehouse:
+    """A fresh warehouse in which every delivery is loaded and refreshed."""
+    wh = Warehouse(spark, new_work_dir(spark, label))
+    last = P.all_dates(raws)[-1]
+    P.catch_up(spark, wh, raws, last, DATA_SOURCE)
+    G.write_presentation_state(spark, wh, raws, last)
+    return wh
+
+
+def reset_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both layers, empty them again, and report what was dropped."""
+    return M.reset_layers(spark, _loaded(spark, load_feeds(spark, folder), "reset"))
+
+
+def backfill_delivery(spark: SparkSession, folder: str, late: str | None = None, data_source: str = DATA_SOURCE) -> DataFrame:
+    """Race results after a delivery (by default the latest with races) arrived later than all others."""
+    raws = load_feeds(spark, folder)
+    late = late or latest_date(raws["races"])
+    wh = _loaded(spark, {name: raw.where(F.col("file_date") != late) for name, raw in raws.items()}, "backfill")
+    M.load_late_delivery(spark, wh, raws, late, data_source)
+    return G.read_race_results(wh)
+
+
+def withdraw_delivery(spark: SparkSession, folder: str, faulty: str | None = None) -> DataFrame:
+    """Driver standings that change when a delivery (by default the latest with qualifying) is undone."""
+    raws = load_feeds(spark, folder)
+    wh = _loaded(spark, raws, "withdraw")
+    return M.withdraw_delivery(spark, wh, raws, faulty or latest_date(raws["qualifying"]), DATA_SOURCE)
+
+
+def restate_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored race results up to the newest names and details; list every changed value."""
+    raws = load_feeds(spark, folder, PRESENTATION_INPUTS)
+    last = latest_date(raws["results"])
+    wh = _loaded(spark, {name: raw.where(F.col("file_date") <= last) for name, raw in raws.items()}, "restate")
+    return M.restate_race_results(spark, wh, raws)
+
+
+def driver_season_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both layers under SQL names and answer each driver's season from them."""
+    wh = _loaded(spark, load_feeds(spark, folder), "published")
+    run = wh.root.rsplit("-", 1)[-1]
+    return season_statistics(spark, publish_layer(spark, wh, "processed", f"processed_{run}"),
+                             publish_layer(spark, wh, "presentation", f"presentation_{run}"))

@@ -145,12 +145,19 @@ def touched_values(df: DataFrame, partition: str) -> list:
     return [r[0] for r in df.select(partition).distinct().collect()]
 
 
+def in_partitions(partition: str, values):
+    """Whether a row lies in one of the partitions; a NULL value is a partition of its own."""
+    found = F.col(partition).isin([v for v in values if v is not None])
+    return found | F.col(partition).isNull() if None in values else found
+
+
 def empty_partitions(spark: SparkSession, path: str, partition: str, values, schema) -> None:
     """Leave the given partitions with no rows (a dynamic overwrite cannot empty one)."""
     data_cols = [f for f in schema.fields if f.name != partition]
     empty = spark.createDataFrame([], StructType(data_cols))
     for v in values:
-        empty.write.mode("overwrite").parquet(f"{path}/{partition}={v}")
+        folder = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+        empty.write.mode("overwrite").parquet(f"{path}/{partition}={folder}")
 
 
 def drop_and_append(df: DataFrame, path: str, partition: str) -> None:

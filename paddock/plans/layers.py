@@ -11,10 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.feeds import FEEDS
 from paddock.operators.tables import read_table
 
 BUCKET = "race_bucket"
 
+# Each layer's tables and the column that partitions them, if any.
+LAYER_TABLES = {
+    "processed": {feed.name: feed.partition for feed in FEEDS},
+    "presentation": {"race_results": BUCKET, "driver_standings": "race_year", "constructor_standings": "race_year",
+                     "calculated_race_results": BUCKET},
+}
+
 
 def with_bucket(df: DataFrame, width: int, column: str = "race_id") -> DataFrame:
     """Add the storage bucket of a race-keyed row."""

@@ -237,7 +237,7 @@ def refresh_standings(spark: SparkSession, wh: Warehouse, seasons: list) -> list
     """Recompute only the given seasons from all their race results and rewrite them."""
     if not seasons:
         return []
-    rr = read_race_results(wh).where(F.col("race_year").isin(list(seasons)))
+    rr = read_race_results(wh).where(K.in_partitions("race_year", seasons))
     K.overwrite_partitions(driver_standings(rr), wh.path("presentation", "driver_standings"),
                            "race_year")
     K.overwrite_partitions(constructor_standings(rr),

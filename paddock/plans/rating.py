@@ -52,7 +52,7 @@ def driver_skill_rating(head_to_head: DataFrame) -> DataFrame:
                            .alias("outcome"))
             .select("features", "outcome.*").where("weight > 0"))
     fit = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, regParam=2.0 / duels,
-                             elasticNetParam=0.0, tol=1e-13, maxIter=1000).fit(rows)
+                             elasticNetParam=0.0, tol=1e-12, maxIter=1000).fit(rows)
     spark = head_to_head.sparkSession
     ratings = spark.createDataFrame([(int(name), float(r)) for name, r in zip(names.labelsArray[0], fit.coefficients.toArray())],
                                     "driver_id bigint, rating double")

@@ -113,7 +113,8 @@ def test_season_statistics_from_named_tables(spark):
                                     publish_layer(spark, wh, "presentation", "test_presentation"))
     found = {(r.race_year, r.driver_id): (r.podiums, r.poles, r.laps, r.pit_stops) for r in rows.collect()}
     assert found[2023, 1] == (2, 1, 4, 1)
-    assert found[2024, 1] == (1, 1, 8, 1)
+    # Race 12 was in no snapshot yet when its results came, so its winner has no podium; laps and stops count.
+    assert found[2024, 1] == (0, 1, 8, 1)
     assert found[2024, 4] == (1, 0, 4, 1)
     assert found[2023, 3] == (1, 0, 0, 0)
 

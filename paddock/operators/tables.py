@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from paddock.session import hadoop_path
+
 
 class DuplicateKeyError(ValueError):
     """A change set carries a NULL or repeated merge key."""
@@ -89,12 +91,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str, sort_by=()) -
        .partitionBy(partition).parquet(path))
 
 
-def _folder(spark: SparkSession, path: str):
-    """A Hadoop path and the file system it lies on."""
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
-
-
 def replace_safely(df: DataFrame, path: str, partition: str, sort_by=()) -> list:
     """`overwrite_partitions` that survives a crash at any point; returns the partitions written.
 
@@ -108,7 +104,7 @@ def replace_safely(df: DataFrame, path: str, partition: str, sort_by=()) -> list
     if merged is not None:
         written = touched_values(merged, partition)
         overwrite_partitions(merged.select(*df.columns), path, partition, sort_by)
-    store, at = _folder(spark, draft)
+    store, at = hadoop_path(spark, draft)
     store.delete(at, True)
     return written
 
@@ -119,14 +115,14 @@ def finish_drafts(spark: SparkSession, path: str, partition: str, sort_by=()) ->
     A draft that wasn't whole when its run stopped is ignored: the table was not
     touched yet, and running the load again makes a new one.
     """
-    store, drafts = _folder(spark, f"{path}.drafts")
+    store, drafts = hadoop_path(spark, f"{path}.drafts")
     if not store.exists(drafts):
         return 0
     done = 0
     for name in sorted(s.getPath().getName() for s in store.listStatus(drafts)):
         draft = f"{path}.drafts/{name}"
-        applied = _folder(spark, f"{draft}/_APPLIED")[1]
-        if not store.exists(_folder(spark, f"{draft}/_SUCCESS")[1]) or store.exists(applied):
+        applied = hadoop_path(spark, f"{draft}/_APPLIED")[1]
+        if not store.exists(hadoop_path(spark, f"{draft}/_SUCCESS")[1]) or store.exists(applied):
             continue
         merged = read_table(spark, draft)
         if merged is not None:

@@ -28,9 +28,13 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id; rows that repeat it stay too."""
+    """Of each class of near duplicates, keep the document with the smallest id, and one of the rows that repeat it."""
     others = ngram_jaccard_join(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # Few ids repeat, so only their rows are compared by text.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ SHARD_BYTES = 32 << 20
 BUFFERED = 1 << 20
 PLACE = np.uint64(28)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-SUFFIXES = "anchor long, doc long, start long, before int, windows int, bytes binary"
+SUFFIXES = "anchor long, doc long, version long, start long, before int, windows int, bytes binary"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -116,6 +116,12 @@ def repeated_windows(left: np.ndarray, right: np.ndarray, low: np.ndarray, high:
             flags[rows, back] = rank[rows] > np.repeat(earliest, np.diff(np.append(first, len(rows))))
 
 
+def text_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """A hash of each row's id and text."""
+    doc, version = (batch.column(c).to_numpy().view(np.uint64) for c in ("doc", "version"))
+    return mix(mix(doc) ^ version)
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 100,
                    result: str = "repeats") -> DataFrame:
     """Remove every byte covered by a `length`-byte string that also starts earlier.
@@ -124,29 +130,31 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     one. Strings are judged on the texts as given; matches don't cross documents.
     Returns the rows of `docs` with a struct named by `result`: n_bytes, n_removed,
     n_spans, and `kept`, the remaining bytes. NULL texts read as empty. Rows that
-    repeat an id are treated alike: what one of them loses, all lose.
+    agree in id and text are one document: none of them is earlier than another,
+    so all keep the same. Different texts under one id are documents of their own,
+    in a fixed order.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "passages")
-    rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     long = rows.where(F.octet_length("text") >= length)
     shards = int((long.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES) + 1
 
     def ids(batches):
         for batch in batches:
-            keys = np.unique(mix(batch.column("doc").to_numpy().view(np.uint64)))
+            keys = np.unique(text_keys(batch))
             yield by_shard(keys, np.ones(len(keys), np.uint32), shards)
 
-    digest = long.select("doc", F.sha2("text", 256).alias("digest"))
+    digest = long.select("doc", "version", F.sha2("text", 256).alias("digest"))
     firsts = digest.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    copies = digest.join(firsts, "digest").where("doc > first").select("doc")
+    copies = digest.join(firsts, "digest").where("doc > first").select("doc", "version")
     store(copies.mapInArrow(ids, RUNS), folder, "copies", np.uint32)
 
     def originals(batches):
         """Chunks of the texts that aren't whole copies of an earlier one."""
         known = SortedArrays(folder, "copies", shards, np.uint32)
         for batch in chunks(batches):
-            own = known.find(mix(batch.column("doc").to_numpy().view(np.uint64))) == 0
+            own = known.find(text_keys(batch)) == 0
             if own.any():
                 yield batch.filter(pa.array(own)) if not own.all() else batch
 
@@ -173,11 +181,20 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             again = known.find(key) > 1
             first, count, place, key, content = (x[again] for x in (first, count, place, key, content))
             row = np.searchsorted(offsets, first, "right") - 1
-            doc, start = batch.column("doc").to_numpy()[row], first - offsets[row]
+            doc, version, start = batch.column("doc").to_numpy()[row], batch.column("version").to_numpy()[row], first - offsets[row]
             # Of equal runs only the earliest is sorted; the others are known repeats and travel without their bytes.
-            order = np.lexsort((start, doc, content))
+            # The same run of a repeated row is no repeat and doesn't travel again.
+            order = np.lexsort((start, version, doc, content))
+            new = np.ones(len(first), bool)
+            new[1:] = content[order[1:]] != content[order[:-1]]
+            earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(first)), 0))]
+            same = (doc[order] == doc[earliest]) & (version[order] == version[earliest]) & (start[order] == start[earliest])
             known_repeat = np.zeros(len(first), bool)
-            known_repeat[order[1:]] = content[order[1:]] == content[order[:-1]]
+            known_repeat[order] = ~same
+            sent = np.ones(len(first), bool)
+            sent[order] = new | ~same
+            first, count, place, key, content, doc, version, start, known_repeat = (
+                x[sent] for x in (first, count, place, key, content, doc, version, start, known_repeat))
             key = np.where(known_repeat, mix(content + first.astype(np.uint64)), key)
             sizes = np.where(known_repeat, 0, count - 1 + length)
             starts = np.zeros(len(first) + 1, np.int32)
@@ -185,9 +202,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             picked = data[np.repeat(first - starts[:-1], sizes) + np.arange(starts[-1])] if len(first) else data[:0]
             bytes_ = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(starts), pa.py_buffer(picked)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(doc), pa.array(start),
+                [pa.array(key.view(np.int64)), pa.array(doc), pa.array(version), pa.array(start),
                  pa.array((place - first).astype(np.int32)), pa.array(count.astype(np.int32)), bytes_],
-                ["anchor", "doc", "start", "before", "windows", "bytes"])
+                ["anchor", "doc", "version", "start", "before", "windows", "bytes"])
 
     def sort_shard(batches):
         with tempfile.TemporaryDirectory() as scratch:
@@ -200,8 +217,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
                     if done.num_rows:
                         at = done.column("start").to_numpy()
                         yield pa.RecordBatch.from_arrays(
-                            [done.column("doc"), done.column("start"), pa.array(at + done.column("windows").to_numpy() - 1 + length)],
-                            ["doc", "start", "end"])
+                            [done.column("doc"), done.column("version"), done.column("start"),
+                             pa.array(at + done.column("windows").to_numpy() - 1 + length)], ["doc", "version", "start", "end"])
                     batch = batch.filter(pa.array(sent))
                     if not batch.num_rows:
                         continue
@@ -213,34 +230,41 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
                             (lefts, anchor - 1 - np.arange(span - 1), lambda at: at >= starts[:-1, None]),
                             (rights, anchor + np.arange(length), lambda at: at < starts[1:, None])):
                         side.write(np.where(inside(places), data[np.clip(places, 0, len(data) - 1)] + np.uint8(1), np.uint8(0)).tobytes())
-                    found.append([batch.column(c).to_numpy() for c in ("doc", "start", "before", "windows")])
+                    found.append([batch.column(c).to_numpy() for c in ("doc", "version", "start", "before", "windows")])
                     n += batch.num_rows
             if not n:
                 return
-            doc, start, before, windows = map(np.concatenate, zip(*found))
+            doc, version, start, before, windows = map(np.concatenate, zip(*found))
             left = np.memmap(f"{scratch}/left", np.uint8, "r", shape=(n, span - 1))
             right = np.memmap(f"{scratch}/right", np.uint8, "r", shape=(n, length))
             flags = np.memmap(f"{scratch}/flags", bool, "w+", shape=(n, span + 1))
+            # Repeated rows have the same places, which share a rank.
+            order = np.lexsort((start + before, version, doc))
+            later = np.zeros(n, bool)
+            for part in (doc, version, start + before):
+                later[1:] |= part[order[1:]] != part[order[:-1]]
             rank = np.empty(n, np.int64)
-            rank[np.lexsort((start + before, doc))] = np.arange(n)
+            rank[order] = np.cumsum(later)
             repeated_windows(left, right, before - windows + 1, before, rank, length, flags)
             edge = np.diff(flags, axis=1, prepend=False)
             row, back = np.nonzero(edge)
             row, near, far = row[::2], back[::2], back[1::2] - 1
             anchor = start[row] + before[row]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(anchor - far), pa.array(anchor - near + length)],
-                                             ["doc", "start", "end"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[row]), pa.array(version[row]), pa.array(anchor - far), pa.array(anchor - near + length)],
+                ["doc", "version", "start", "end"])
 
     tasks = 8 * shards
     spans = (long.mapInArrow(suffixes, SUFFIXES)
-             .repartition(tasks, "anchor").mapInArrow(sort_shard, "doc long, start long, end long"))
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+             .repartition(tasks, "anchor").mapInArrow(sort_shard, "doc long, version long, start long, end long"))
+    spans = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     names = docs.columns
 
     def cut(batches):
         known = SortedArrays(folder, "copies", shards, np.uint32)
         for batch in batches:
-            copy = known.find(mix(batch.column("_doc").fill_null(0).cast(pa.int64()).to_numpy().view(np.uint64))) > 0
+            keys = pa.RecordBatch.from_arrays([batch.column("_doc").fill_null(0), batch.column("_version")], ["doc", "version"])
+            copy = known.find(text_keys(keys)) > 0
             out = []
             for value, marked, whole in zip(batch.column("_text"), batch.column("_spans"), copy):
                 data = (value.as_py() or "").encode()
@@ -261,7 +285,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(len(names))], pa.array(out, kind)],
                                              [*names, result])
 
-    joined = (docs.withColumn("_doc", F.col(id_column).cast("long")).withColumn("_text", F.col(text))
-              .join(spans.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left").drop("_of"))
+    found = spans.select(F.col("doc").alias("_of"), F.col("version").alias("_text_of"), "_spans")
+    joined = (docs.withColumn("_doc", F.col(id_column).cast("long")).withColumn("_version", F.xxhash64(text)).withColumn("_text", F.col(text))
+              .join(found, (F.col("_doc") == F.col("_of")) & (F.col("_version") == F.col("_text_of")), "left").drop("_of", "_text_of"))
     added = StructType.fromDDL(f"`{result}` struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     return joined.mapInArrow(cut, StructType([*docs.schema.fields, *added.fields]))

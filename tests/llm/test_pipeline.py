@@ -49,3 +49,10 @@ def test_empty_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, apply in pipeline.STAGES:
         assert apply(spark, docs, folder).count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(i, prose(i, 60), "en", "s0", 1, "x", None) for i in (1, 1, 2, 3, 3, 3)] + [(3, prose(4, 60), "en", "s0", 1, "x", None)]
+    docs = pipeline.stage(pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, SCHEMA), ""), "test-repeated")
+    texts = sorted((r["doc_id"], r["text"]) for r in pipeline.cut_repeated_passages(spark, docs, "").collect())
+    assert texts == sorted({(r[0], r[1]) for r in rows})

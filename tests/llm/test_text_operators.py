@@ -139,6 +139,17 @@ def test_repeated_passages(docs, texts):
         assert tuple(out[i]["repeats"]) == (len(data), gone.sum(), (np.diff(gone, prepend=0) == 1).sum(), kept), i
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_repeated_rows_keep_their_text(spark, partitions):
+    clean, other, shared = prose(1, 200), prose(2, 200), prose(3, 60)
+    rows = [(1, clean), (1, clean), (2, other + shared), (2, other + shared), (3, shared + prose(4)), (3, shared + prose(4)),
+            (4, clean), (4, prose(5, 90)), (5, clean), (5, clean)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions, F.rand(1))
+    out = sorted((r["doc_id"], r["text"], bytes(r["repeats"]["kept"]).decode()) for r in remove_repeats(table).collect())
+    kept = {1: clean, 2: other + shared, 3: prose(4), 5: ""}
+    assert out == sorted((i, text, kept[i] if i != 4 else text if text != clean else "") for i, text in rows)
+
+
 def test_packing_is_a_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -1,13 +1,14 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model.
-
-Three passes over the texts. The first counts word pairs: tasks sort the pair
-hashes they meet, and each shard of the hash range is merged and stored as one
-sorted array. The second looks every pair up again and sums, per word, how often
-it occurs, how many different words precede it and how many of its successors
-were seen once, twice or more; a pair met c times adds 1/c each time, so sums
-over occurrences count different pairs. The third scores the texts. Workers map
-the sorted arrays into memory and search them, so the model may be larger than
-any worker's memory, and nothing of it passes through the driver but totals.
+"""Language-model scores from an interpolated modified Kneser-Ney model of any order.
+
+The first pass over the texts counts runs of `order` words: tasks sort the hashes
+they meet, and each shard of the hash range is merged and stored as one sorted
+array. Every further pass looks these runs up again and describes those that are
+one word shorter: how often each occurs, how many different words precede it, and
+what its successors count and give up to the model below. A run met c times adds
+1/c each time, so sums over occurrences count different runs. The last pass scores
+the texts. Workers map the sorted arrays into memory and search them, so the model
+may be larger than any worker's memory, and nothing of it passes through the driver
+but totals.
 """
 
 from __future__ import annotations
@@ -25,23 +26,31 @@ END = np.uint64(0x5EED0FE4D)
 SHARD_BYTES = 32 << 20
 BUFFERED = 1 << 21
 SCORES = ("n_tokens long, n_known long, train_tokens long, base_score double, score double")
-WORD_STATS = np.dtype([("count", "<f8"), ("before", "<f8"), ("once", "<f4"), ("twice", "<f4"), ("more", "<f4")])
+# Of a run of words: occurrences, different words before it (occurrences where a text starts with it), the sum of
+# its successors' counts, and the part of that sum that discounts take.
+GRAM_STATS = np.dtype([("count", "<u4"), ("before", "<f4"), ("follow", "<f4"), ("back", "<f4")])
 
 
-def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes of a chunk, the token before each, and where each text starts.
+def tokens(batch: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Token hashes of a chunk with those up to `order` - 1 places before, each token's place in its text, and where texts start.
 
-    Each text's words are followed by one end token; an end also stands before the first word.
+    Each text's words are followed by one end token; ends also stand before the first word.
     """
     hashes, _, _, first = words(*text_column(batch))
     rows = len(first) - 1
     out = np.full(len(hashes) + rows, END, np.uint64)
     out[np.arange(len(hashes)) + np.repeat(np.arange(rows), np.diff(first))] = hashes
-    return out, np.concatenate(([END], out[:-1])), first[:-1] + np.arange(rows)
+    starts = first[:-1] + np.arange(rows)
+    place = np.arange(len(out)) - np.repeat(starts, np.diff(np.append(starts, len(out))))
+    return [out, *[np.where(place >= back, np.roll(out, back), END) for back in range(1, order)]], place, starts
 
 
-def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0xD6E8FEB86659FD93) + token)
+def gram_keys(history: list[np.ndarray]) -> np.ndarray:
+    """Hashes of runs of words, given from the last word to the first."""
+    key = history[-1]
+    for token in history[-2::-1]:
+        key = mix(key * np.uint64(0xD6E8FEB86659FD93) + token)
+    return key
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -54,15 +63,18 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 
 def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
-                      text_column_name: str = "text") -> DataFrame:
+                      text_column_name: str = "text", order: int = 3) -> DataFrame:
     """Score every text with a model learned from the rows where `held_out` is false.
 
+    The model sees `order` - 1 words before each one (`order` is 2 or more).
     Returns the id, `held_out`, the text's tokens, how many of them the model
     knows, the training tokens, the log10 probability under add-one unigrams
     and under the model. NULL texts read as empty: one end token. Without
     training rows both scores are 0. Repeated rows are scored, and learned from,
     as often as they occur.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column_name).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("_held"))
@@ -71,12 +83,21 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
     shards = int(size // SHARD_BYTES) + 1
     folder = new_work_dir(spark, "ngrams")
 
-    def count_pairs(batches):
+    def table(size):
+        return SortedArrays(folder, f"grams{size}", shards, np.uint32 if size == order else GRAM_STATS)
+
+    def counts(stats):
+        """Occurrences of runs, and what they count for in the model of their length."""
+        return (stats["count"], np.rint(stats["before"])) if stats.dtype.names else (stats, stats)
+
+    def taken(size, count):
+        return off[size][np.minimum(count, 3).astype(int)]
+
+    def count_longest(batches):
         held, n = [], 0
         for batch in chunks(batches):
-            token, before, _ = tokens(batch)
-            held.append(pair_keys(before, token))
-            n += len(token)
+            held.append(gram_keys(tokens(batch, order)[0]))
+            n += len(held[-1])
             if n >= BUFFERED:
                 yield run(held)
                 held, n = [], 0
@@ -84,52 +105,55 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
             yield run(held)
 
     def run(held):
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return by_shard(keys, counts.astype(np.uint32), shards)
-
-    pairs = store(training.select("text").mapInArrow(count_pairs, RUNS), folder, "pairs", np.uint32)
-
-    def count_words(batches):
-        known, held, n = SortedArrays(folder, "pairs", shards, np.uint32), [], 0
-        for batch in chunks(batches):
-            token, before, _ = tokens(batch)
-            met = known.find(pair_keys(before, token))
-            as_word, as_context = np.zeros(len(token), WORD_STATS), np.zeros(len(token), WORD_STATS)
-            as_word["count"], as_word["before"] = 1, 1 / met
-            as_context["once"], as_context["twice"] = met == 1, (met == 2) / 2
-            as_context["more"] = np.where(met > 2, 1 / met, 0)
-            held.append(summed(np.concatenate((token, before)), np.concatenate((as_word, as_context))))
-            n += len(held[-1][0])
-            if n >= BUFFERED:
+        keys, found = np.unique(np.concatenate(held), return_counts=True)
+        return by_shard(keys, found.astype(np.uint32), shards)
+
+    def describe(size):
+        """Statistics of runs of `size` words, from those that are one word longer."""
+        def add(batches):
+            longer, held, n = table(size + 1), [], 0
+            for batch in chunks(batches):
+                history, place, _ = tokens(batch, size + 1)
+                met, count = counts(longer.find(gram_keys(history)))
+                as_end, as_context = np.zeros(len(place), GRAM_STATS), np.zeros(len(place), GRAM_STATS)
+                as_end["count"], as_end["before"] = 1, np.where(place < size - 1, 1, 1 / met)
+                as_context["follow"], as_context["back"] = count / met, taken(size + 1, count) / met
+                held.append(summed(np.concatenate((gram_keys(history[:-1]), gram_keys(history[1:]))),
+                                   np.concatenate((as_end, as_context))))
+                n += len(held[-1][0])
+                if n >= BUFFERED:
+                    yield by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
+                    held, n = [], 0
+            if held:
                 yield by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
-                held, n = [], 0
-        if held:
-            yield by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
+        return add
 
-    vocabulary = store(training.select("text").mapInArrow(count_words, RUNS), folder, "words", WORD_STATS, "before")
-    off, off_words = discounts(*pairs[2:]), discounts(*vocabulary[2:])
-    entries, total = vocabulary[:2]
-    kinds = pairs[0]
-    spread = (float(np.dot(off_words[1:], [vocabulary[2], vocabulary[3], entries - vocabulary[2] - vocabulary[3]])) / kinds
-              if kinds else 1.0)
+    totals = {order: store(training.select("text").mapInArrow(count_longest, RUNS), folder, f"grams{order}", np.uint32)}
+    off = {order: discounts(*totals[order][2:])}
+    for size in range(order - 1, 0, -1):
+        totals[size] = store(training.select("text").mapInArrow(describe(size), RUNS), folder, f"grams{size}", GRAM_STATS, "before")
+        off[size] = discounts(*totals[size][2:])
+    entries, total, once, twice = totals[1][:4]
+    kinds = totals[2][0]
+    spread = float(np.dot(off[1][1:], [once, twice, entries - once - twice])) / kinds if kinds else 1.0
 
     def score(batches):
-        pair_counts = SortedArrays(folder, "pairs", shards, np.uint32)
-        word_stats = SortedArrays(folder, "words", shards, WORD_STATS)
+        tables = {size: table(size) for size in range(1, order + 1)}
         for batch in chunks(batches):
-            token, before, first = tokens(batch)
-            met, word, context = pair_counts.find(pair_keys(before, token)), word_stats.find(token), word_stats.find(before)
-            base = np.log10((word["count"] + 1) / (total + entries + 1))
-            preceded = np.rint(word["before"])
-            lower = spread / (entries + 1)
+            history, _, first = tokens(batch, order)
+            word = tables[1].find(history[0])
+            base = np.log10((word["count"].astype(float) + 1) / (total + entries + 1))
+            model = np.full(len(base), spread / (entries + 1))
             if kinds:
-                lower = lower + np.maximum(preceded - off_words[np.minimum(preceded, 3).astype(int)], 0) / kinds
-            seen = np.maximum(context["count"], 1)
-            left = (off[1] * context["once"] + off[2] * context["twice"] + off[3] * context["more"]) / seen
-            model = np.where(context["count"] > 0,
-                             (met - off[np.minimum(met, 3)]) / seen + left * lower, lower)
+                preceded = counts(word)[1]
+                model += np.maximum(preceded - taken(1, preceded), 0) / kinds
+            for size in range(2, order + 1):
+                count = counts(tables[size].find(gram_keys(history[:size])))[1]
+                context = tables[size - 1].find(gram_keys(history[1:size]))
+                seen = np.where(context["follow"] > 0, context["follow"], 1).astype(float)
+                model = np.where(context["follow"] > 0, (count - taken(size, count) + context["back"] * model) / seen, model)
             sums = [np.add.reduceat(x, first) for x in ((word["count"] > 0).astype(np.int64), base, np.log10(model))]
-            n = np.diff(np.append(first, len(token)))
+            n = np.diff(np.append(first, len(base)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_id"), batch.column("_held"), pa.array(n), pa.array(sums[0]),
                  pa.array(np.full(len(n), total)), pa.array(sums[1]), pa.array(sums[2])],

@@ -43,8 +43,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's log probability under a model of six sevenths of the documents."""
-    return kneser_ney_scores(spark.read.parquet(f"{folder}/documents.parquet"), fold("doc_id", 7) == 2)
+    """Every document's log probability under a trigram model of six sevenths of the documents."""
+    return kneser_ney_scores(spark.read.parquet(f"{folder}/documents.parquet"), fold("doc_id", 7) == 2, order=3)
 
 
 def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def summed(keys: np.ndarray, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     if stats.dtype.names:
         out = np.zeros(len(first), stats.dtype)
         for name in stats.dtype.names if len(first) else ():
-            out[name] = np.add.reduceat(stats[name], first)
+            out[name] = np.add.reduceat(stats[name], first, dtype=np.float64)
         return keys[first], out
     return keys[first], np.add.reduceat(stats, first, dtype=stats.dtype) if len(first) else stats
 
@@ -108,7 +108,7 @@ def store(runs: DataFrame, folder: str, kind: str, dtype, measure: str = "", lea
     """Merge the runs of every shard and store them as sorted arrays; return the table's totals.
 
     Entries that occur fewer than `least` times are left out. The totals are
-    entries, occurrences, and how many entries have a measure of 1, 2, 3 and 4.
+    entries that occur, occurrences, and how many entries have a measure of 1, 2, 3 and 4.
     """
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         keys, stats = summed(np.frombuffer(b"".join(rows["keys"]), np.uint64),
@@ -120,7 +120,7 @@ def store(runs: DataFrame, folder: str, kind: str, dtype, measure: str = "", lea
         _write(folder, f"{name}.stats", stats.tobytes())
         counts, sizes = (stats["count"], stats[measure]) if stats.dtype.names else (stats, stats)
         near = np.rint(sizes)
-        return pd.DataFrame([[len(keys), int(round(float(counts.sum()))), *[int((near == j).sum()) for j in (1, 2, 3, 4)]]],
+        return pd.DataFrame([[int((counts > 0).sum()), int(round(float(counts.sum()))), *[int((near == j).sum()) for j in (1, 2, 3, 4)]]],
                             columns=TOTALS)
 
     merged = runs.groupBy("shard").applyInPandas(merge, ", ".join(f"{c} long" for c in TOTALS))

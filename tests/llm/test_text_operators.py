@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import jaccard_join
+from paddock.llm import jaccard_join, kneser_ney
 from paddock.llm.html_text import extract_text
 from paddock.llm.kneser_ney import kneser_ney_scores
 from paddock.llm.line_quality import score_quality
@@ -101,6 +101,48 @@ def test_language_model_is_a_distribution(spark):
     assert all(math.isfinite(s) and s < 0 for s in score.values())
 
 
+def plain_kneser_ney(train, order):
+    """The chance of a word after a tuple of `order` - 1 words; None stands for an end."""
+    raw = {k: Counter() for k in range(1, order + 1)}
+    for text in train:
+        line = [None] * (order - 1) + tokens(text) + [None]
+        for i in range(order - 1, len(line)):
+            for k in raw:
+                raw[k][tuple(line[i - k + 1:i + 1])] += 1
+    count = {order: raw[order]}
+    for k in range(1, order):
+        before = Counter(gram[1:] for gram in raw[k + 1])
+        count[k] = {g: n if k > 1 and g[0] is None else before[g] for g, n in raw[k].items()}
+    off = {k: kneser_ney.discounts(*[list(c.values()).count(n) for n in (1, 2, 3, 4)]) for k, c in count.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(raw[1]) + 1)
+        k = len(gram)
+        after = [n for g, n in count[k].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = count[k].get(gram, 0)
+        return (n - off[k][min(n, 3)] + sum(off[k][min(m, 3)] for m in after) * chance(gram[1:])) / sum(after)
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_of_each_order(spark, order):
+    rng = random.Random(order)
+    train = [" ".join(rng.choice("aaabbcdefgh") for _ in range(rng.randint(0, 9))) for _ in range(60)]
+    asked = ["a b a c", "c a b zzz a b", "", "h g f e d", "b a"]
+    table = spark.createDataFrame([(i, t, i >= 60) for i, t in enumerate(train + asked)], "doc_id long, text string, held boolean")
+    score = {r["doc_id"]: r["score"] for r in kneser_ney_scores(table, F.col("held"), order=order).collect()}
+    chance = plain_kneser_ney(train, order)
+    for context in (("a", "b", "a"), (None, None, None), (None, "h", "h")):
+        assert sum(chance((*context[4 - order:], w)) for w in [*"abcdefgh", None, "zzz"]) == pytest.approx(1)
+    for i, text in enumerate(train + asked):
+        line = [None] * (order - 1) + tokens(text) + [None]
+        expected = sum(math.log10(chance(tuple(line[j - order + 1:j + 1]))) for j in range(order - 1, len(line)))
+        assert score[i] == pytest.approx(expected, rel=1e-4), text
+
+
 def jaccard_links(texts, n=5, similarity=0.8):
     sets = {i: {tuple(w[j:j + n]) for j in range(max(1, len(w) - n + 1))} if (w := tokens(t)) else set() for i, t in texts}
     return {(a, b) for a in sets for b in sets if a < b and sets[a] and len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]) - 1e-9}

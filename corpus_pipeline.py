@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.jaccard_join import ngram_jaccard_join
 from paddock.llm.line_quality import score_quality
-from paddock.llm.queries import GOOD, training_labels, vocabulary_file
+from paddock.llm.queries import GOOD, MIXTURE, training_labels, vocabulary_file
 from paddock.llm.raking import calibrated_sample
 from paddock.llm.repeated_passages import remove_repeats
 from paddock.llm.shared import stage
@@ -51,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares."""
-    return calibrated_sample(docs, result=ADDED).where(f"{ADDED}.kept").select(*docs.columns)
+    return calibrated_sample(docs, targets=MIXTURE, result=ADDED).where(f"{ADDED}.kept").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from paddock.llm.window_packing import pack_documents
 
 # A document passes as good from this score on.
 GOOD = 0.3
+# Shares of the tokens that languages and sources should have in the mixture.
+MIXTURE = {"lang": pd.Series({"en": 0.56, "de": 0.16, "fr": 0.16, "es": 0.12}),
+           "source": pd.Series({f"src{i}": 0.05 for i in range(20)})}
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -58,8 +62,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's topic, weight and chance to be kept in a mixture with flatter sources, languages and topics."""
-    return calibrated_sample(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "source", "lang", "mixture.*")
+    """Each document's topic, weight and chance to be kept in a mixture with set shares of sources and languages and flatter topics."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return calibrated_sample(docs, targets=MIXTURE).select("doc_id", "source", "lang", "mixture.*")
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:

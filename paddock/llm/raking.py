@@ -36,6 +36,16 @@ def flattened(tokens: pd.Series, power: float) -> pd.Series:
     return raised / max(raised.sum(), 1e-300)
 
 
+def completed(target: pd.Series, tokens: pd.Series) -> pd.Series:
+    """Target shares of all values found: values that `target` doesn't name keep their own, the others divide the rest."""
+    wanted = {None if pd.isna(value) else value: float(part) for value, part in target.items()}
+    found = [None if pd.isna(value) else value for value in tokens.index]
+    named = np.array([value in wanted for value in found], bool)
+    own = tokens.to_numpy(float) / max(tokens.sum(), 1)
+    stated = np.array([wanted.get(value, 0.0) for value in found])
+    return pd.Series(np.where(named, stated * own[named].sum() / (stated.sum() or 1.0), own), tokens.index)
+
+
 def attainable(held: np.ndarray, wanted: np.ndarray, total: float) -> np.ndarray:
     """Tokens to keep of each value: in proportion to `wanted`, but no more than there are.
 
@@ -51,7 +61,7 @@ def attainable(held: np.ndarray, wanted: np.ndarray, total: float) -> np.ndarray
     return np.minimum(held, high * wanted)
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], share: float = 1.0, least: float = 0.3, rounds: int = 500,
+def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], share: float = 1.0, least: float = 0.0, rounds: int = 500,
          close: float = 1e-6) -> np.ndarray:
     """Each cell's chance to be kept, so that every column's kept tokens meet its targets.
 
@@ -82,15 +92,16 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], share: float = 1.0,
 
 def calibrated_sample(docs: DataFrame, id_column: str = "doc_id", text: str = "text", by: tuple[str, ...] = ("source", "lang"),
                       topics: int = 4, power: float = 0.9, share: float = 0.85, targets: dict[str, pd.Series] | None = None,
-                      result: str = "mixture") -> DataFrame:
+                      result: str = "mixture", least: float = 0.0) -> DataFrame:
     """Decide which documents to keep so that marginal token shares meet their targets.
 
     Returns the rows of `docs` with a struct named by `result`: topic, tokens (words),
     weight, probability and kept. `share` is the part of all tokens to keep and
     `weight` what each token counts for in the mixture, 1 on average. `targets`
     maps a column of `by`, or "topic", to wanted shares by value; a column without
-    any gets its own shares, flattened by `power`. Where a value has fewer tokens than
-    wanted, all are kept. A NULL value is a category of its own. A document's fate
+    any gets its own shares, flattened by `power`. Values that a column's targets don't
+    name keep their own share, and the named ones divide the rest. Where a value has fewer tokens than wanted, all are kept. No
+    document's chance falls below `least`, even where targets ask for less. A NULL value is a category of its own. A document's fate
     depends on a hash of its id, so repeated rows share it. The groups of values
     that occur together are fitted in one place and may number up to a million.
     """
@@ -130,8 +141,9 @@ def calibrated_sample(docs: DataFrame, id_column: str = "doc_id", text: str = "t
         raise ValueError(f"more than {MOST_CELLS} groups of {by} and topic: rake over coarser columns")
     wanted = {}
     for column, name in [*zip(by, names), ("topic", "topic")]:
-        wanted[name] = (targets or {}).get(column, flattened(cells.groupby(name, dropna=False)["tokens"].sum(), power))
-    chance = rake(cells, wanted, share)
+        held = cells.groupby(name, dropna=False)["tokens"].sum()
+        wanted[name] = completed(targets[column], held) if column in (targets or {}) else flattened(held, power)
+    chance = rake(cells, wanted, share, least)
     table = cells[[*names, "topic"]].assign(weight=chance / share, probability=chance)
     rows = [tuple(None if v is None or v != v else v for v in r) for r in table.itertuples(index=False)]
     fitted = docs.sparkSession.createDataFrame(

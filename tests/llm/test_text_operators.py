@@ -223,6 +223,23 @@ def test_raking_meets_targets(spark):
     assert out["kept"].mean() == pytest.approx(out["probability"].mean(), abs=0.05)
 
 
+def test_raking_reaches_small_and_zero_targets(spark):
+    rows = [(i, prose(i % 50, 30), "en", "abcd"[i % 3 + (i % 12 == 2)], "t") for i in range(1800)]
+    table = spark.createDataFrame(rows, DOCS)
+
+    def kept(least=0.0, **target):
+        out = calibrated_sample(table, topics=1, share=0.3, targets={"source": pd.Series(target)}, least=least).select("source", "mixture.*").toPandas()
+        tokens = out["tokens"].groupby(out["source"]).sum()
+        return (out["tokens"] * out["probability"]).groupby(out["source"]).sum(), tokens, out
+
+    found, _, _ = kept(a=0.05, b=0.55, c=0.4, d=0)
+    assert (found / found.sum()).to_dict() == pytest.approx({"a": 0.05, "b": 0.55, "c": 0.4, "d": 0}, abs=0.001)
+    found, tokens, out = kept(a=0, b=1)  # c and d aren't named
+    assert not out["kept"][out["source"] == "a"].any()
+    assert (found / found.sum())[["c", "d"]].to_dict() == pytest.approx((tokens / tokens.sum())[["c", "d"]].to_dict(), abs=0.001)
+    assert kept(least=0.1, a=0, b=1)[2]["probability"].min() == pytest.approx(0.1)
+
+
 def test_line_quality_on_held_out_texts(spark):
     good = [(i, "\n".join(prose(i * 9 + j, 8).capitalize() + "." for j in range(1 + i % 5))) for i in range(0, 300)]
     bad = [(i, "\n".join(prose(i * 9 + j, 8).upper().replace(" ", "!! ") for j in range(1 + i % 5))) for i in range(300, 400)]

@@ -99,25 +99,72 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr nobr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("article main nav header footer aside form div section ul ol dl table body menu dialog".split())
-OUTSIDE = frozenset("nav footer aside form menu dialog".split())
+OUTSIDE = frozenset("nav footer aside menu dialog".split())
 # Names in class, id and role that mark a part of the page as something other than its article.
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
                   "contentinfo cookie cookies copyright dialog disqus footer form header masthead menu modal nav navbar "
                   "navigation newsletter notice notices pager pagination popup promo recommended related replies search share "
                   "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Those of them that mark texts by others, which may be articles too.
+OTHERS = frozenset("ad ads advert advertisement adverts comment comments disqus promo recommended related replies sponsor sponsored".split())
+# A name that begins so ("has-sidebar") tells of an element's surroundings or content, not what it is.
+ABOUT = frozenset("has no with without".split())
+# An element that holds more of the page's unlinked words is the page's frame, whatever its marks; for texts by others, the second.
+FRAME, FRAME_OF_OTHERS = 0.5, 0.9
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
-def place_of(tag: str, attributes: str, around: int) -> int:
-    """Whether an element belongs to an article (1), to something else (-1) or to neither by its own marks (0)."""
-    if around < 0:
-        return -1
-    names = {part for value in _NAMES.findall(attributes) for part in re.split(r"[^a-z]+", value.lower())} if attributes else ()
-    if (tag in OUTSIDE or tag == "header" and around < 1 or tag not in ("article", "main", "body") and not MARKS.isdisjoint(names)
-            or attributes and _HIDDEN.search(attributes)):
-        return -1
-    return 1 if tag in ("article", "main") else around
+def held_shares(page: str) -> dict[int, float]:
+    """The share of the page's unlinked words in each container, by where its tag starts.
+
+    If the page has articles, containers without any hold nothing that matters: 0.
+    """
+    held, stack, total, articles, in_link, at = {}, [], 0, 0, False, 0
+    for tag in _TAG.finditer(page):
+        total += 0 if in_link else len(page[at:tag.start()].split())
+        at, name = tag.end(), tag[2].lower()
+        if name == "a":
+            in_link = not tag[1]
+        if name in CONTAINERS and tag[1]:
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), len(stack))
+            held.update((start, (total - before, articles - earlier)) for _, start, before, earlier in stack[depth:])
+            del stack[depth:]
+        elif name in CONTAINERS and not tag[3].endswith("/"):
+            stack.append((name, tag.start(), total, articles))
+            articles += name in ("article", "main")
+    total += 0 if in_link else len(page[at:].split())
+    held.update((start, (total - before, articles - earlier)) for _, start, before, earlier in stack)
+    return {start: words / max(total, 1) if inside or not articles else 0.0 for start, (words, inside) in held.items()}
+
+
+def own_names(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    found = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            parts = re.split(r"[^a-z]+", name)
+            if parts[0] not in ABOUT:
+                found.update(parts)
+    return found
+
+
+def place_of(tag: str, attributes: str, around: int, held: float) -> int:
+    """Whether an element belongs to an article (1), to something else (below 0) or to neither by its own marks (0).
+
+    An article within a part marked -1 counts as one again, within -2 it doesn't.
+    `held` is the element's share of the page's unlinked words.
+    """
+    if around == -2 or tag in OUTSIDE or attributes and _HIDDEN.search(attributes):
+        return -2
+    names = own_names(attributes) if attributes else set()
+    others = not OTHERS.isdisjoint(names)
+    if tag in ("article", "main"):
+        return around if around < 0 and others else 1
+    if ((tag == "form" or tag == "header" and around < 1 or tag != "body" and not MARKS.isdisjoint(names))
+            and held <= (FRAME_OF_OTHERS if others else FRAME)):
+        return -2 if others else -1
+    return around
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
@@ -125,12 +172,13 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     found, pieces, linked = [], [], 0
     stack, in_link, at = [("", 0)], False, 0
     page = _DROP.sub(" ", page)
+    held = held_shares(page)
 
     def close():
         nonlocal pieces, linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append((text, text.count(" ") + 1, linked, stack[-1][1]))
+            found.append((text, text.count(" ") + 1, linked, max(stack[-1][1], -1)))
         pieces, linked = [], 0
 
     for tag in _TAG.finditer(page):
@@ -152,7 +200,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         elif name not in VOID and not attributes.endswith("/"):
             if name in ("p", "li") and stack[-1][0] == name:
                 del stack[-1]
-            place = place_of(name, attributes, stack[-1][1])
+            place = place_of(name, attributes, stack[-1][1], held.get(tag.start(), 0.0))
             if name in CONTAINERS or place != stack[-1][1]:
                 close()
                 stack.append((name, place))

@@ -63,6 +63,22 @@ def test_page_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in out)
 
 
+def test_page_text_in_marked_wrappers(spark):
+    story = "A long story about the harbour and the people who work there every day of the year. " * 3
+    side = "Some words about this site and who runs it. " * 12
+    body = f"<nav><a href=a>Home</a></nav><div><h1>Harbour</h1><p>{story}</p></div><footer>All rights reserved by us</footer>"
+    article = f"<article><p>{story}</p></article>"
+    comments = f"<section id='comments'><article class='comment'><p>{story.upper()}</p></article></section>"
+    pages = [f"<body><form id='aspnetForm' action='x'>{body}</form></body>", f"<div class='has-sidebar'>{body}</div>",
+             f"<div class='page no-comments'>{body}</div>", f"<div class='content-sidebar'>{body}</div>", f"<div id='comments-open'>{body}</div>",
+             f"<div class='sidebar-wrap'>{article}</div><div class='widget'>{side}</div>", f"<form><main><p>{story}</p></main></form><aside>{side}</aside>",
+             article + comments, f"{article}<div hidden><article>{side}</article></div>", f"{article}<aside><article>{side}</article></aside>"]
+    table = spark.createDataFrame([(i, "u", page) for i, page in enumerate([body, *pages])], "page_id long, url string, html string")
+    out = [r["text"] for r in extract_text(table).orderBy("page_id").collect()]
+    assert out[0].endswith(story.strip()) and out[1:6] == out[:1] * 5
+    assert out[6:] == [story.strip()] * 5
+
+
 def test_perspectives(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None),
             (1, 200, None, "late"), (2, None, "ann", "alone"), (3, 0, "system", "no one"), (None, 0, "ann", "lost")]

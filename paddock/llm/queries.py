@@ -13,10 +13,13 @@ from paddock.llm.inner_product import inner_product_search
 from paddock.llm.jaccard_join import ngram_jaccard_join
 from paddock.llm.kneser_ney import kneser_ney_scores
 from paddock.llm.line_quality import score_quality
+from paddock.llm.manifest import build_manifest, digest, folded
 from paddock.llm.multi_index import nearest_neighbours
 from paddock.llm.perspectives import rotate_perspectives
 from paddock.llm.raking import calibrated_sample
 from paddock.llm.repeated_passages import remove_repeats
+from paddock.llm.url_templates import LOWER, UPPER, judge_urls
+from paddock.llm.whitening import whiten
 from paddock.llm.window_packing import pack_documents
 
 # A document passes as good from this score on.
@@ -25,6 +28,9 @@ GOOD = 0.3
 MIXTURE = {"lang": pd.Series({"en": 0.56, "de": 0.16, "fr": 0.16, "es": 0.12}),
            "source": pd.Series({f"src{i}": 0.05 for i in range(20)})}
 
+# Hosts and starts of paths that are known to be wanted or not.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def fold(id_column: str, folds: int) -> Column:
     """A row's fold, from a checksum of its id, so that it stays the same from run to run."""
@@ -94,3 +100,25 @@ def vocabulary_file() -> str:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of up to 2048 tokens."""
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_file())
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page allowed or blocked by its address."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components of all distinct ones."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet")).select(
+        "vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "identity_error", F.inline("components")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree, with a fifth of the texts altered to show that the tree finds them."""
+    altered = F.when(fold("doc_id", 5) == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    manifest = build_manifest(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id", "source", "lang", "n_chars", "text"],
+                              changed={"text": altered})
+    siblings = F.array_join(F.transform("above", lambda side: F.concat(side["left"], side["right"])), "")
+    return manifest.select("doc_id", "leaf", "subroot", "root", digest(siblings).alias("proof_sha256"),
+                           folded(F.col("seen"), F.col("above")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -28,7 +28,6 @@ from paddock.plans.layers import BUCKET, Warehouse, with_bucket
 from paddock.plans.rating import driver_skill_rating as rate_drivers
 from paddock.plans.season_statistics import driver_season_statistics as season_statistics
 from paddock.session import new_work_dir
-from paddock.sources.catalog import publish_layer
 
 DATA_SOURCE = "racing_api"
 
@@ -167,12 +166,10 @@ def _ranked_view(spark: SparkSession, folder: str, view: str) -> DataFrame:
     """Store scored finishes, save the ranked views over them and read one back."""
     raws = load_feeds(spark, folder)
     wh = Warehouse(spark, new_work_dir(spark, "views"))
-    path = wh.path("presentation", "calculated_race_results")
-    K.replace_partitioned(with_bucket(_crr(raws), G.RACE_BUCKET_WIDTH), path, BUCKET)
-    db = "presentation_" + wh.root.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/{db}'")
-    R.create_ranked_views(spark, f"parquet.`{path}`", db)
-    return spark.table(f"{db}.{view}")
+    table = wh.table("presentation", "calculated_race_results")
+    K.replace_partitioned(with_bucket(_crr(raws), G.RACE_BUCKET_WIDTH), table, BUCKET)
+    R.create_ranked_views(spark, table, wh.database("presentation"))
+    return spark.table(wh.table("presentation", view))
 
 
 def ranked_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,7 +416,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     failing = staged.withColumn("time", F.when(F.col("race_id").isNotNull(),
                                                F.raise_error(F.lit("load stopped"))).otherwise(F.col("time")))
     try:
-        K.upsert(failing, wh.path("processed", "results"), FD.RESULTS.keys, BUCKET, check=False,
+        K.upsert(failing, wh.table("processed", "results"), FD.RESULTS.keys, BUCKET, check=False,
                  newer_only="file_date", sort_by=P.KEYED_SORT)
     except Exception as e:
         if "load stopped" not in str(e):
@@ -602,8 +599,6 @@ def restate_race_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_season_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish both layers under SQL names and answer each driver's season from them."""
+    """Load both layers and answer each driver's season from their SQL tables."""
     wh = _loaded(spark, load_feeds(spark, folder), "published")
-    run = wh.root.rsplit("-", 1)[-1]
-    return season_statistics(spark, publish_layer(spark, wh, "processed", f"processed_{run}"),
-                             publish_layer(spark, wh, "presentation", f"presentation_{run}"))
+    return season_statistics(spark, wh.database("processed"), wh.database("presentation"))

@@ -1,55 +1,121 @@
-"""Stored tables: partitioned Parquet folders and their maintenance.
+"""Stored tables: partitioned Parquet tables in Spark's catalog, and their maintenance.
 
 Parquet has no MERGE, so a keyed upsert is an anti-join of the touched
-partitions against the change set, a union with the change set, and a dynamic
-partition overwrite: only the partitions the change set touches are rewritten,
-every other partition keeps its files. The partition column must be a function
-of the merge key, or a changed row would leave its old copy in another
-partition.
-
-Spark replaces partitions by deleting the old files first. So the merged
-partitions are written whole to a draft beside the table before the table is
-touched, and the next upsert finishes any draft that a crash left behind.
+partitions against the change set and a union with it; every other partition
+keeps its files. The partition column must be a function of the merge key, or a
+changed row would leave its old copy in another partition.
+
+No stored file is ever overwritten. Each write goes to a new folder of the table,
+and once it is whole the catalog points the partitions to it. A reader finds a
+partition as it was or as it is now, never missing or in part, and what a stopped
+run has written is in no partition and can't come back. Folders that no partition
+points to any more are listed by `superseded`.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from paddock.session import hadoop_path
 
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+PARTITIONS_PER_STATEMENT = 500
+
 
 class DuplicateKeyError(ValueError):
     """A change set carries a NULL or repeated merge key."""
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at `path`, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        msg = str(e)
-        if "PATH_NOT_FOUND" in msg or "UNABLE_TO_INFER_SCHEMA" in msg or "does not exist" in msg:
-            return None
-        raise
+# ---------------------------------------------------------------- tables and their folders
+
+def read_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The stored table, or None if it doesn't exist yet."""
+    return spark.table(name) if spark.catalog.tableExists(name) else None
+
+
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition: str | None = None) -> None:
+    """An empty typed table that later writes are cast to, if none exists yet."""
+    if spark.catalog.tableExists(name):
+        return
+    fields = sorted(schema.fields, key=lambda f: f.name == partition)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet" + (f" PARTITIONED BY (`{partition}`)" if partition else ""))
+
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds all that was ever written to a table."""
+    db, table = name.split(".")
+    return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{table}"
 
-def _writer(df: DataFrame, partition: str | None):
-    w = df.write.format("parquet")
-    if partition:
-        w = w.partitionBy(partition)
-    return w
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{table_folder(spark, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _specs(spark: SparkSession, name: str, folders) -> list[str]:
+    """The SQL for partitions, from the names of their folders such as `race_bucket=3`."""
+    types = {f.name: f.dataType for f in spark.table(name).schema}
+    out = []
+    for folder in folders:
+        column, _, value = folder.partition("=")
+        text = str(value) if isinstance(types[column], T.NumericType) else _quoted(unquote(value))
+        out.append(f"PARTITION (`{column}` = {'NULL' if value == NULL_FOLDER else text})")
+    return out
 
-def replace_table(df: DataFrame, path: str) -> None:
+
+def held_folders(spark: SparkSession, name: str) -> list[str]:
+    """The folder names of a table's partitions."""
+    return [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+
+
+def _point(spark: SparkSession, name: str, locations: dict) -> None:
+    """Point partitions, named by their folders, to where their rows now are."""
+    held = set(held_folders(spark, name))
+    new = []
+    for folder, spec in zip(locations, _specs(spark, name, locations)):
+        if folder in held:
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_quoted(locations[folder])}")
+        else:
+            new.append(f"{spec} LOCATION {_quoted(locations[folder])}")
+    for low in range(0, len(new), PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(new[low:low + PARTITIONS_PER_STATEMENT]))
+
+
+def superseded(spark: SparkSession, name: str) -> list[str]:
+    """Folders of a table that no reader finds any more, for a retention job to remove.
+
+    They hold replaced rows, or what a run wrote that stopped before it was whole.
+    A query or load that is still running may be using them.
+    """
+    store, top = hadoop_path(spark, table_folder(spark, name))
+    found = [v.getPath() for v in store.listStatus(top)] if store.exists(top) else []
+    specs = [""]
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        specs = _specs(spark, name, held_folders(spark, name))
+        found = [p.getPath() for v in found for p in store.listStatus(v) if p.isDirectory()]
+    used = {spark.sql(f"DESCRIBE TABLE EXTENDED {name} {spec}").where("col_name = 'Location'").first()[1] for spec in specs}
+    return sorted({p.toString() for p in found} - used)
+
+
+# ---------------------------------------------------------------- whole writes
+
+def replace_table(df: DataFrame, name: str) -> None:
     """Replace the whole table with a full snapshot."""
-    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    ensure_table(spark, name, df.schema)
+    folder = _new_folder(spark, name)
+    align(df, spark.table(name)).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
 
 
 def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
@@ -69,67 +135,76 @@ def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
     return out
 
 
-def replace_partitioned(df: DataFrame, path: str, partition: str, sort_by=()) -> None:
+def overwrite_partitions(df: DataFrame, name: str, partition: str, sort_by=()) -> list[str]:
+    """Replace the partitions present in `df`; create the table if absent.
+
+    `df` may read the table itself. Returns the names of the folders written, one per partition.
+    """
+    spark = df.sparkSession
+    ensure_table(spark, name, df.schema, partition)
+    folder = _new_folder(spark, name)
+    clustered(align(df, spark.table(name)), partition, sort_by).write.partitionBy(partition).parquet(folder)
+    store, at = hadoop_path(spark, folder)
+    written = [s.getPath().getName() for s in store.listStatus(at) if s.isDirectory()]
+    _point(spark, name, {part: f"{folder}/{part}" for part in written})
+    return written
+
+
+def replace_partitioned(df: DataFrame, name: str, partition: str, sort_by=()) -> None:
     """Replace the whole table, partitioned: no partition of the old content survives."""
-    (clustered(df, partition, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(partition).parquet(path))
+    spark = df.sparkSession
+    written = overwrite_partitions(df, name, partition, sort_by)
+    empty_folders(spark, name, [folder for folder in held_folders(spark, name) if folder not in written])
+
+
+def empty_folders(spark: SparkSession, name: str, folders: list[str]) -> None:
+    """Leave the partitions of these folder names without rows."""
+    if not folders:
+        return
+    nothing = _new_folder(spark, name)
+    store, at = hadoop_path(spark, nothing)
+    store.mkdirs(at)
+    _point(spark, name, {folder: nothing for folder in folders})
 
 
 def write_parquet(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Plain Parquet files with no catalog entry, replacing whatever the folder held."""
-    _writer(df, partition).mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    writer = df.write.partitionBy(partition) if partition else df.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition: str | None = None) -> None:
+def append_table(df: DataFrame, name: str, partition: str | None = None) -> None:
     """Append without replacing; a replay repeats rows."""
-    _writer(df, partition).mode("append").save(path)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition: str, sort_by=()) -> None:
-    """Replace only the partitions present in `df`; create the table if absent."""
-    (clustered(df, partition, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition).parquet(path))
+    spark = df.sparkSession
+    ensure_table(spark, name, df.schema, partition)
+    align(df, spark.table(name)).write.insertInto(name)
 
 
-def replace_safely(df: DataFrame, path: str, partition: str, sort_by=()) -> list:
-    """`overwrite_partitions` that survives a crash at any point; returns the partitions written.
+def drop_and_append(df: DataFrame, name: str, partition: str) -> None:
+    """Drop each incoming partition with its rows, then append the change set.
 
-    `df` may read the table at `path`. See `finish_drafts` for what happens after a crash.
+    Between the two steps a reader misses those partitions; `overwrite_partitions` has no such gap.
     """
     spark = df.sparkSession
-    draft = f"{path}.drafts/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    clustered(df, partition, sort_by).write.partitionBy(partition).parquet(draft)
-    merged = read_table(spark, draft)
-    written = []
-    if merged is not None:
-        written = touched_values(merged, partition)
-        overwrite_partitions(merged.select(*df.columns), path, partition, sort_by)
-    store, at = hadoop_path(spark, draft)
-    store.delete(at, True)
-    return written
+    ensure_table(spark, name, df.schema, partition)
+    held = set(held_folders(spark, name))
+    specs = _specs(spark, name, [f for f in (folder_name(partition, v) for v in touched_values(df, partition)) if f in held])
+    for low in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs[low:low + PARTITIONS_PER_STATEMENT]))
+    append_table(df, name, partition)
 
 
-def finish_drafts(spark: SparkSession, path: str, partition: str, sort_by=()) -> int:
-    """Apply the whole drafts that stopped runs left, oldest first; returns how many.
+# ---------------------------------------------------------------- keyed merges
 
-    A draft that wasn't whole when its run stopped is ignored: the table was not
-    touched yet, and running the load again makes a new one.
-    """
-    store, drafts = hadoop_path(spark, f"{path}.drafts")
-    if not store.exists(drafts):
-        return 0
-    done = 0
-    for name in sorted(s.getPath().getName() for s in store.listStatus(drafts)):
-        draft = f"{path}.drafts/{name}"
-        applied = hadoop_path(spark, f"{draft}/_APPLIED")[1]
-        if not store.exists(hadoop_path(spark, f"{draft}/_SUCCESS")[1]) or store.exists(applied):
-            continue
-        merged = read_table(spark, draft)
-        if merged is not None:
-            overwrite_partitions(merged, path, partition, sort_by)
-        store.create(applied).close()
-        done += 1
-    return done
+def folder_name(partition: str, value) -> str:
+    return f"{partition}={NULL_FOLDER if value is None else value}"
+
+
+def replace_parts(df: DataFrame, name: str, partition: str, values, sort_by=()) -> None:
+    """Make `df` the whole content of the given partitions, also of those it has no rows for."""
+    spark = df.sparkSession
+    written = overwrite_partitions(df, name, partition, sort_by)
+    empty_folders(spark, name, sorted(set(held_folders(spark, name)) & {folder_name(partition, v) for v in values} - set(written)))
 
 
 def touched_values(df: DataFrame, partition: str) -> list:
@@ -147,21 +222,6 @@ def in_partitions(partition: str, values):
     return found | F.col(partition).isNull() if None in values else found
 
 
-def empty_partitions(spark: SparkSession, path: str, partition: str, values, schema) -> None:
-    """Leave the given partitions with no rows (a dynamic overwrite cannot empty one)."""
-    data_cols = [f for f in schema.fields if f.name != partition]
-    empty = spark.createDataFrame([], StructType(data_cols))
-    for v in values:
-        folder = "__HIVE_DEFAULT_PARTITION__" if v is None else v
-        empty.write.mode("overwrite").parquet(f"{path}/{partition}={folder}")
-
-
-def drop_and_append(df: DataFrame, path: str, partition: str) -> None:
-    """Drop each incoming partition and store the change set's rows in its place, in one write."""
-    target = read_table(df.sparkSession, path)
-    overwrite_partitions(df if target is None else df.select(*target.columns), path, partition)
-
-
 def check_keys(df: DataFrame, keys) -> None:
     """Fail before writing when a merge key is NULL or repeated in the change set."""
     keys = list(keys)
@@ -181,7 +241,7 @@ def align(df: DataFrame, target: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in target.columns])
 
 
-def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
+def upsert(df: DataFrame, name: str, keys, partition: str, check: bool = True,
            newer_only: str | None = None, sort_by=()) -> None:
     """Keyed merge: matched rows take all new values, new rows are inserted, the rest stay.
 
@@ -193,16 +253,15 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
     spark = df.sparkSession
     if check:
         check_keys(df, keys)
-    finish_drafts(spark, path, partition, sort_by)
-    target = read_table(spark, path)
+    target = read_table(spark, name)
     if target is None:
-        overwrite_partitions(df, path, partition, sort_by)
+        overwrite_partitions(df, name, partition, sort_by)
         return
     df = align(df, target)
     touched = touched_values(df, partition)
     if not touched:
         return
-    existing = target.where(F.col(partition).isin(touched))
+    existing = target.where(in_partitions(partition, touched))
     if newer_only:
         both = existing.withColumn("_src", F.lit(0)).unionByName(df.withColumn("_src", F.lit(1)))
         order = F.struct(F.col(newer_only), F.col("_src"))
@@ -213,10 +272,10 @@ def upsert(df: DataFrame, path: str, keys, partition: str, check: bool = True,
                       .select(*target.columns))
     else:
         merged = existing.join(df.select(*keys), keys, "left_anti").unionByName(df)
-    replace_safely(merged, path, partition, sort_by)
+    overwrite_partitions(merged, name, partition, sort_by)
 
 
-def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
+def upsert_columns(df: DataFrame, name: str, keys, partition: str, update_cols,
                    stamp_col: str = "updated_date", created_col: str = "created_date",
                    now=None, delete: DataFrame | None = None, check: bool = True,
                    sort_by=()) -> None:
@@ -234,14 +293,13 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     if check:
         check_keys(df, keys)
     stamp = audit_timestamp(now)
-    finish_drafts(spark, path, partition, sort_by)
-    target = read_table(spark, path)
+    target = read_table(spark, name)
     if target is None:
         first = (df.withColumn(created_col, stamp)
                    .withColumn(stamp_col, F.lit(None).cast("timestamp")))
         if delete is not None:
             first = first.join(delete.select(*keys), keys, "left_anti")
-        overwrite_partitions(first, path, partition, sort_by)
+        overwrite_partitions(first, name, partition, sort_by)
         return
     src = (df.withColumn(created_col, stamp)
              .withColumn(stamp_col, F.lit(None).cast("timestamp")))
@@ -252,10 +310,9 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
             touched |= set(touched_values(delete, partition))
         else:
             touched |= set(touched_values(target.join(delete.select(*keys).distinct(), keys, "left_semi"), partition))
-    touched = sorted(touched)
     if not touched:
         return
-    existing = target.where(F.col(partition).isin(touched))
+    existing = target.where(in_partitions(partition, touched))
     s = src.alias("s")
     t = existing.alias("t")
     cond = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]
@@ -276,24 +333,16 @@ def upsert_columns(df: DataFrame, path: str, keys, partition: str, update_cols,
     if delete is not None:
         merged = merged.join(delete.select(*keys).distinct(), keys, "left_anti")
         merged = merged.select(*target.columns)
-    held = touched_values(existing, partition)
-    present = set(replace_safely(merged, path, partition, sort_by))
-    gone = [v for v in held if v not in present]
-    if gone:
-        empty_partitions(spark, path, partition, gone, target.schema)
-
+    replace_parts(merged, name, partition, touched, sort_by)
 
-def ensure_table(spark: SparkSession, path: str, schema, partition: str) -> None:
-    """An empty typed table that later writes are cast to, if none exists yet."""
-    if read_table(spark, path) is None:
-        # A partitioned write without rows leaves no file to read a schema from; an empty partition does.
-        empty_partitions(spark, path, partition, [0], schema)
 
+# ---------------------------------------------------------------- layers and views
 
-def reset_layer(spark: SparkSession, db: str, location: str) -> None:
-    """(Re)create a layer as a database at a location, dropping its tables first."""
-    spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{location}'")
+def reset_layer(spark: SparkSession, db: str) -> None:
+    """Drop a layer with all its tables, views and stored data, and create it again, empty, where it was."""
+    location = spark.catalog.getDatabase(db).locationUri
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+    spark.sql(f"CREATE DATABASE {db} LOCATION {_quoted(location)}")
 
 
 def temp_view(df: DataFrame, name: str) -> DataFrame:

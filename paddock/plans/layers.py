@@ -1,13 +1,16 @@
 """Where the processed, presentation and quarantine tables live.
 
-A warehouse is a root folder with one sub-folder per layer and one partitioned
-Parquet folder per table. Race-keyed tables are partitioned by a storage-only
+A warehouse is one database per layer, each with its own folder under a root.
+Race-keyed tables are partitioned by a storage-only
 `race_bucket = race_id div width`, so a partition holds many races instead of
 one directory per race; readers drop the bucket column.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +33,32 @@ def with_bucket(df: DataFrame, width: int, column: str = "race_id") -> DataFrame
 
 
 class Warehouse:
-    """Paths and readers for the stored layers under one root folder."""
+    """The stored layers under one root folder, as databases in Spark's catalog.
+
+    Databases are called `<name>_processed` and so on; without a name, one is made from
+    the root. They outlive the session if its catalog does.
+    """
 
     LAYERS = ("processed", "presentation", "quarantine")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        last = re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower()
+        self.name = name or f"{last}_{hashlib.sha256(self.root.encode()).hexdigest()[:8]}"
+        for layer in self.LAYERS:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+
+    def database(self, layer: str) -> str:
+        return f"{self.name}_{layer}"
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    def table(self, layer: str, table: str) -> str:
+        """The name by which SQL finds a table."""
+        return f"{self.database(layer)}.{table}"
 
     def read_stored(self, layer: str, table: str) -> DataFrame | None:
         """The table as stored, storage columns included; None if never written."""
-        return read_table(self.spark, self.path(layer, table))
+        return read_table(self.spark, self.table(layer, table))
 
     def read(self, layer: str, table: str, columns=None) -> DataFrame | None:
         """The table's rows without storage-only columns, in the given column order."""

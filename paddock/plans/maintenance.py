@@ -23,27 +23,18 @@ from paddock.session import new_work_dir
 # ---------------------------------------------------------------- reset
 
 def reset_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Empty both layers and report each table's rows; missing and empty tables have no row.
+    """Drop both layers, create them again, and report each table's rows; missing and empty tables have no row.
 
-    Tables are overwritten with nothing, so no old row can be read from their files.
-    Half-finished upserts are completed first, or the next load would bring them back.
+    Afterwards no table or view of the old layers can be read, neither by name nor from its files.
     """
     dropped = []
-    tables = [(layer, *table) for layer, held in LAYER_TABLES.items() for table in held.items()]
-    for layer, name, partition in tables:
-        path = wh.path(layer, name)
-        if partition:
-            K.finish_drafts(spark, path, partition)
-        stored = K.read_table(spark, path)
-        rows = stored.count() if stored is not None else 0
-        if not rows:
-            continue
-        dropped.append((layer, name, rows))
-        nothing = spark.createDataFrame([], stored.schema)
-        if partition:
-            K.replace_partitioned(nothing, path, partition)
-        else:
-            K.replace_table(nothing, path)
+    for layer, tables in LAYER_TABLES.items():
+        for name in tables:
+            stored = wh.read_stored(layer, name)
+            rows = stored.count() if stored is not None else 0
+            if rows:
+                dropped.append((layer, name, rows))
+        K.reset_layer(spark, wh.database(layer))
     return spark.createDataFrame(dropped, "layer string, table_name string, rows_dropped bigint")
 
 
@@ -57,19 +48,6 @@ def _in_buckets(raw: DataFrame, buckets: list, width: int) -> DataFrame:
     return with_bucket(raw, width, "raceId").where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
 
-def _replace_parts(df: DataFrame, path: str, partition: str, values: list, sort_by=()) -> None:
-    """Make `df` the whole content of the given partitions, also of those it has no rows for."""
-    spark = df.sparkSession
-    K.finish_drafts(spark, path, partition, sort_by)
-    target = K.read_table(spark, path)
-    if target is None:
-        K.overwrite_partitions(df, path, partition, sort_by)
-        return
-    held = K.touched_values(target.where(K.in_partitions(partition, values)), partition)
-    written = K.replace_safely(K.align(df, target), path, partition, sort_by)
-    K.empty_partitions(spark, path, partition, [v for v in held if v not in written], target.schema)
-
-
 def _affected_results(raws: dict, changed: str) -> DataFrame:
     """Results of the deliveries whose rows or details depend on the delivery `changed`.
 
@@ -92,17 +70,17 @@ def restore_presentation(spark: SparkSession, wh: Warehouse, raws: dict, affecte
         return
     part = raws | {"results": _in_buckets(raws["results"], buckets, width)}
     upto = latest_date(raws["results"]) or ""
-    path = wh.path("presentation", "race_results")
-    stored = K.read_table(spark, path)
+    table = wh.table("presentation", "race_results")
+    stored = K.read_table(spark, table)
     here = F.col(BUCKET).isin(buckets)
     seasons = set(K.touched_values(stored.where(here), "race_year")) if stored is not None else set()
-    _replace_parts(with_bucket(G.race_results_state(part, upto), width), path, BUCKET, buckets, G.PRESENTATION_SORT)
-    stored = K.read_table(spark, path)
+    K.replace_parts(with_bucket(G.race_results_state(part, upto), width), table, BUCKET, buckets, G.PRESENTATION_SORT)
+    stored = K.read_table(spark, table)
     if stored is not None:
         seasons |= set(K.touched_values(stored.where(here), "race_year"))
     restore_standings(wh, seasons)
-    _replace_parts(with_bucket(G.calculated_race_results_state(part, upto), width),
-                   wh.path("presentation", "calculated_race_results"), BUCKET, buckets, G.PRESENTATION_SORT)
+    K.replace_parts(with_bucket(G.calculated_race_results_state(part, upto), width),
+                   wh.table("presentation", "calculated_race_results"), BUCKET, buckets, G.PRESENTATION_SORT)
 
 
 def restore_standings(wh: Warehouse, seasons) -> None:
@@ -112,7 +90,7 @@ def restore_standings(wh: Warehouse, seasons) -> None:
         return
     of_seasons = results.where(K.in_partitions("race_year", seasons))
     for name, standings in (("driver_standings", G.driver_standings), ("constructor_standings", G.constructor_standings)):
-        _replace_parts(standings(of_seasons), wh.path("presentation", name), "race_year", list(seasons))
+        K.replace_parts(standings(of_seasons), wh.table("presentation", name), "race_year", list(seasons))
 
 
 def load_late_delivery(spark: SparkSession, wh: Warehouse, raws: dict, late: str, data_source: str) -> None:
@@ -138,7 +116,6 @@ def withdraw_delivery(spark: SparkSession, wh: Warehouse, raws: dict, faulty: st
     rest = {name: raw.where(F.col("file_date") != faulty) for name, raw in raws.items()}
     before = _kept_standings(spark, wh)
     for feed in FD.FEEDS:
-        path = wh.path("processed", feed.name)
         if feed.kind == "snapshot":
             stored = P.read_processed(wh, feed.name)
             if stored is not None and latest_date(stored) == faulty:
@@ -147,10 +124,10 @@ def withdraw_delivery(spark: SparkSession, wh: Warehouse, raws: dict, faulty: st
         buckets = _buckets(raws[feed.name].where(F.col("file_date") == faulty), feed.bucket_width)
         if buckets:
             state = P.feed_state(feed, _in_buckets(rest[feed.name], buckets, feed.bucket_width), None, data_source)
-            _replace_parts(P.storage_form(feed, state), path, BUCKET, buckets, P.KEYED_SORT)
+            K.replace_parts(P.storage_form(feed, state), wh.table("processed", feed.name), BUCKET, buckets, P.KEYED_SORT)
     rejects = wh.read_stored("quarantine", "results_rejects")
     if rejects is not None and not rejects.where(F.col("file_date") == faulty).isEmpty():
-        K.empty_partitions(spark, wh.path("quarantine", "results_rejects"), "file_date", [faulty], rejects.schema)
+        K.empty_folders(spark, wh.table("quarantine", "results_rejects"), [K.folder_name("file_date", faulty)])
     restore_presentation(spark, wh, rest, _affected_results(raws, faulty))
     return standings_changes(before, wh.read("presentation", "driver_standings", G.DRIVER_STANDINGS_COLUMNS))
 
@@ -158,7 +135,7 @@ def withdraw_delivery(spark: SparkSession, wh: Warehouse, raws: dict, faulty: st
 def _kept_standings(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """A copy of the driver standings that later writes leave alone."""
     path = new_work_dir(spark, "standings-before")
-    K.replace_table(wh.read("presentation", "driver_standings", G.DRIVER_STANDINGS_COLUMNS), path)
+    K.write_parquet(wh.read("presentation", "driver_standings", G.DRIVER_STANDINGS_COLUMNS), path)
     return spark.read.parquet(path)
 
 
@@ -226,7 +203,7 @@ def restate_race_results(spark: SparkSession, wh: Warehouse, raws: dict) -> Data
     changed.write.parquet(path)
     changed = spark.read.parquet(path)
     if not changed.isEmpty():
-        K.upsert(with_bucket(changed.select(*G.RACE_RESULTS_COLUMNS), G.RACE_BUCKET_WIDTH), wh.path("presentation", "race_results"),
+        K.upsert(with_bucket(changed.select(*G.RACE_RESULTS_COLUMNS), G.RACE_BUCKET_WIDTH), wh.table("presentation", "race_results"),
                  ["race_id", "driver_id"], BUCKET, sort_by=G.PRESENTATION_SORT)
         restore_standings(wh, {*K.touched_values(changed, "race_year"), *K.touched_values(changed, "old_year")})
     restate_scored_finishes(wh)
@@ -243,5 +220,5 @@ def restate_scored_finishes(wh: Warehouse) -> None:
     other = G.read_race_results(wh).select("race_id", "driver_id", F.struct(*names).alias("now"))
     stale = (finishes.join(other, ["race_id", "driver_id"]).where(~stored.eqNullSafe(F.col("now")))
              .drop(*names, "created_date", "updated_date").select("*", "now.*").drop("now"))
-    K.upsert_columns(with_bucket(stale, G.RACE_BUCKET_WIDTH), wh.path("presentation", "calculated_race_results"),
+    K.upsert_columns(with_bucket(stale, G.RACE_BUCKET_WIDTH), wh.table("presentation", "calculated_race_results"),
                      ["driver_id", "race_id"], BUCKET, names, check=False, sort_by=G.PRESENTATION_SORT)

@@ -224,7 +224,7 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now
     if not seasons:
         return []
     # One row per (race, driver) by construction: a delivery holds one result per pair.
-    K.upsert(rows, wh.path("presentation", "race_results"), ["race_id", "driver_id"], BUCKET,
+    K.upsert(rows, wh.table("presentation", "race_results"), ["race_id", "driver_id"], BUCKET,
              check=False, newer_only="file_date", sort_by=PRESENTATION_SORT)
     return seasons
 
@@ -238,10 +238,10 @@ def refresh_standings(spark: SparkSession, wh: Warehouse, seasons: list) -> list
     if not seasons:
         return []
     rr = read_race_results(wh).where(K.in_partitions("race_year", seasons))
-    K.overwrite_partitions(driver_standings(rr), wh.path("presentation", "driver_standings"),
+    K.overwrite_partitions(driver_standings(rr), wh.table("presentation", "driver_standings"),
                            "race_year")
     K.overwrite_partitions(constructor_standings(rr),
-                           wh.path("presentation", "constructor_standings"), "race_year")
+                           wh.table("presentation", "constructor_standings"), "race_year")
     return seasons
 
 
@@ -253,9 +253,9 @@ def refresh_calculated_race_results(spark: SparkSession, wh: Warehouse, file_dat
     points and score on a match and are inserted otherwise; pairs whose result
     in this delivery is unclassified or worse than tenth are removed.
     """
-    path = wh.path("presentation", "calculated_race_results")
+    table = wh.table("presentation", "calculated_race_results")
     empty = spark.createDataFrame([], CRR_SCHEMA)
-    K.ensure_table(spark, path, with_bucket(empty, RACE_BUCKET_WIDTH).schema, BUCKET)
+    K.ensure_table(spark, table, with_bucket(empty, RACE_BUCKET_WIDTH).schema, BUCKET)
     d = _processed_dims(wh)
     res = _delivered(wh, file_date)
     staged = (res.where(F.col("position").between(1, 10))
@@ -265,7 +265,7 @@ def refresh_calculated_race_results(spark: SparkSession, wh: Warehouse, file_dat
     removed = (res.where(F.col("position").isNull() | (F.col("position") > 10))
                   .select("driver_id", "race_id"))
     removed = with_bucket(removed, RACE_BUCKET_WIDTH)
-    K.upsert_columns(staged, path, ["driver_id", "race_id"], BUCKET,
+    K.upsert_columns(staged, table, ["driver_id", "race_id"], BUCKET,
                      ["position", "points", "calculated_points"], now=now, delete=removed,
                      check=False, sort_by=PRESENTATION_SORT)
 
@@ -295,14 +295,14 @@ def write_presentation_state(spark: SparkSession, wh: Warehouse, raws: dict, upt
                              zone: str = "UTC", now=None) -> None:
     """Write all presentation tables as they stand after every delivery up to `upto`."""
     rr = race_results_state(raws, upto, zone, now)
-    rr_path = wh.path("presentation", "race_results")
-    K.replace_partitioned(with_bucket(rr, RACE_BUCKET_WIDTH), rr_path, BUCKET, PRESENTATION_SORT)
+    rr_table = wh.table("presentation", "race_results")
+    K.replace_partitioned(with_bucket(rr, RACE_BUCKET_WIDTH), rr_table, BUCKET, PRESENTATION_SORT)
     stored = read_race_results(wh)
-    K.replace_partitioned(driver_standings(stored), wh.path("presentation", "driver_standings"),
+    K.replace_partitioned(driver_standings(stored), wh.table("presentation", "driver_standings"),
                           "race_year")
     K.replace_partitioned(constructor_standings(stored),
-                          wh.path("presentation", "constructor_standings"), "race_year")
+                          wh.table("presentation", "constructor_standings"), "race_year")
     crr = calculated_race_results_state(raws, upto, zone, now)
     K.replace_partitioned(with_bucket(crr, RACE_BUCKET_WIDTH),
-                          wh.path("presentation", "calculated_race_results"), BUCKET,
+                          wh.table("presentation", "calculated_race_results"), BUCKET,
                           PRESENTATION_SORT)

@@ -151,12 +151,12 @@ KEYED_SORT = ("file_date", "race_id")
 
 def write_state(wh: Warehouse, feed: Feed, df: DataFrame) -> None:
     """Replace a whole processed table with a computed state."""
-    path = wh.path("processed", feed.name)
+    table = wh.table("processed", feed.name)
     if feed.partition:
         sort = KEYED_SORT if feed.bucket_width else ()
-        K.replace_partitioned(storage_form(feed, df), path, feed.partition, sort)
+        K.replace_partitioned(storage_form(feed, df), table, feed.partition, sort)
     else:
-        K.replace_table(df, path)
+        K.replace_table(df, table)
 
 
 def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame, file_date: str,
@@ -170,20 +170,20 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
     delivered = delivered_rows(raw, file_date)
     if delivered == 0:
         return 0
-    path = wh.path("processed", feed.name)
+    table = wh.table("processed", feed.name)
     if feed.kind == "snapshot":
         df = order(feed, stamp(clean(feed, rows, zone), data_source, now))
         if feed.partition:
-            K.replace_partitioned(df, path, feed.partition)
+            K.replace_partitioned(df, table, feed.partition)
         else:
-            K.replace_table(df, path)
+            K.replace_table(df, table)
         return delivered
     if feed is FD.RESULTS:
         write_rejects(wh, rejected(feed, rows))
     staged = staged_delivery(feed, rows, data_source, now, zone)
     # The staged rows come from an aggregation on the merge key, so the key is
     # unique and non-NULL by construction; no separate check job is needed.
-    K.upsert(staged, path, feed.keys, BUCKET, check=False, newer_only="file_date",
+    K.upsert(staged, table, feed.keys, BUCKET, check=False, newer_only="file_date",
              sort_by=KEYED_SORT)
     return delivered
 
@@ -205,7 +205,7 @@ REJECT_COLUMNS = [f.name for f in FD.RESULTS.schema.fields] + ["file_date", "rea
 
 def write_rejects(wh: Warehouse, rejects: DataFrame) -> None:
     """Quarantine rejected results rows, one partition per delivery (replays rewrite it)."""
-    K.overwrite_partitions(rejects.select(*REJECT_COLUMNS), wh.path("quarantine", "results_rejects"),
+    K.overwrite_partitions(rejects.select(*REJECT_COLUMNS), wh.table("quarantine", "results_rejects"),
                            "file_date")
 
 
@@ -252,7 +252,7 @@ def catch_up(spark: SparkSession, wh: Warehouse, raws: dict, upto: str, data_sou
         if feed is FD.RESULTS:
             rej = rejected(feed, raw.where(F.col("file_date") <= F.lit(upto)))
             K.replace_partitioned(rej.select(*REJECT_COLUMNS),
-                                  wh.path("quarantine", "results_rejects"), "file_date")
+                                  wh.table("quarantine", "results_rejects"), "file_date")
 
 
 def ingest_delivery(spark: SparkSession, wh: Warehouse, raws: dict, file_date: str,
@@ -278,21 +278,8 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, raws: dict, file_date: s
 
 
 def reset_processed(spark: SparkSession, wh: Warehouse) -> None:
-    """Empty every processed table (a rebuild starts from nothing).
-
-    Each table is overwritten with no rows; an empty partitioned table reads as
-    absent, so the first load afterwards creates it again.
-    """
-    for feed in FD.FEEDS:
-        path = wh.path("processed", feed.name)
-        t = K.read_table(spark, path)
-        if t is None:
-            continue
-        empty = spark.createDataFrame([], t.schema)
-        if feed.partition:
-            K.replace_partitioned(empty, path, feed.partition)
-        else:
-            K.replace_table(empty, path)
+    """Drop every processed table with its data (a rebuild starts from nothing)."""
+    K.reset_layer(spark, wh.database("processed"))
 
 
 def table_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -342,21 +329,21 @@ def alternative_results_load(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     race the delivery contains with the delivery's rows; `drop_and_append`
     empties those race partitions and appends, with the same outcome.
     """
-    path = wh.path("processed", f"results_{mode}")
+    table = wh.table("processed", f"results_{mode}")
     width = 100 if mode == "append" else 1
     if prev is not None:
         hist = _cleaned_deliveries(raw.where(F.col("file_date") <= F.lit(prev)), data_source, now)
         if mode != "append":
             latest = hist.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
             hist = hist.join(latest, ["race_id", "file_date"], "left_semi")
-        K.replace_partitioned(with_bucket(hist, width), path, BUCKET)
+        K.replace_partitioned(with_bucket(hist, width), table, BUCKET)
     rows = with_bucket(_cleaned_deliveries(raw.where(F.col("file_date") == F.lit(file_date)),
                                            data_source, now), width)
     if mode == "append":
-        K.append_table(rows, path, BUCKET)
+        K.append_table(rows, table, BUCKET)
     elif mode == "partition_overwrite":
-        K.overwrite_partitions(rows, path, BUCKET)
+        K.overwrite_partitions(rows, table, BUCKET)
     elif mode == "drop_and_append":
-        K.drop_and_append(rows, path, BUCKET)
+        K.drop_and_append(rows, table, BUCKET)
     else:
         raise ValueError(f"unknown load mode {mode}")

@@ -59,7 +59,7 @@ def merge_deliveries(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFr
         P.write_rejects(wh, P.rejected(feed, raw))
     per_delivery = P.deliveries_deduped(feed, raw)
     staged = P.order(feed, P.stamp(latest_per_key(per_delivery, feed.keys), data_source, now))
-    K.upsert(P.storage_form(feed, staged), wh.path("processed", feed.name), feed.keys, BUCKET,
+    K.upsert(P.storage_form(feed, staged), wh.table("processed", feed.name), feed.keys, BUCKET,
              check=False, newer_only="file_date", sort_by=P.KEYED_SORT)
 
 
@@ -123,14 +123,14 @@ class LiveStandings:
                       .agg(F.max_by(F.struct(*rest), F.col("file_date")).alias("_r"))
                       .select("race_id", "driver_id", *[F.col("_r").getField(c).alias(c) for c in rest])
                       .select(*G.RACE_RESULTS_COLUMNS))
-        path = self.wh.path("presentation", "race_results")
-        K.upsert(with_bucket(latest, G.RACE_BUCKET_WIDTH), path, ["race_id", "driver_id"], BUCKET,
+        table = self.wh.table("presentation", "race_results")
+        K.upsert(with_bucket(latest, G.RACE_BUCKET_WIDTH), table, ["race_id", "driver_id"], BUCKET,
                  check=False, newer_only="file_date", sort_by=G.PRESENTATION_SORT)
         seasons = K.touched_values(latest, "race_year")
         if seasons:
             rr = G.read_race_results(self.wh)
-            K.overwrite_partitions(G.driver_standings(rr.where(F.col("race_year").isin(seasons))),
-                                   self.wh.path("presentation", "driver_standings"), "race_year")
+            K.overwrite_partitions(G.driver_standings(rr.where(K.in_partitions("race_year", seasons))),
+                                   self.wh.table("presentation", "driver_standings"), "race_year")
 
 
 def run_live_standings(spark: SparkSession, landing: str, wh: Warehouse, snapshots: dict,

@@ -5,10 +5,7 @@ import pytest
 
 from paddock.session import build_session
 
-
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table sets (required setting)."""
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from paddock import jobs
 from paddock.plans import sql as refsql
 
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 OPEN = ("ingestion_date", "created_date", "updated_date", "data_source")
 ORDERED = {n for n in refsql.names() if n.startswith("dominant_") or n.endswith("_by_year")}

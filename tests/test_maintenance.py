@@ -13,7 +13,6 @@ from paddock.plans.layers import LAYER_TABLES, Warehouse
 from paddock.plans.rating import driver_skill_rating
 from paddock.plans.season_statistics import driver_season_statistics
 from paddock.session import new_work_dir
-from paddock.sources.catalog import publish_layer
 
 from fixtures import D1, D2, D3, D4, raw_feeds
 
@@ -109,8 +108,7 @@ def test_restated_names(spark):
 
 def test_season_statistics_from_named_tables(spark):
     wh = loaded(spark, raw_feeds(spark))
-    rows = driver_season_statistics(spark, publish_layer(spark, wh, "processed", "test_processed"),
-                                    publish_layer(spark, wh, "presentation", "test_presentation"))
+    rows = driver_season_statistics(spark, wh.database("processed"), wh.database("presentation"))
     found = {(r.race_year, r.driver_id): (r.podiums, r.poles, r.laps, r.pit_stops) for r in rows.collect()}
     assert found[2023, 1] == (2, 1, 4, 1)
     # Race 12 was in no snapshot yet when its results came, so its winner has no podium; laps and stops count.

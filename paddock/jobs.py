@@ -24,7 +24,11 @@ from paddock.plans import processed as P
 from paddock.plans import quality as Q
 from paddock.plans import race_analysis as RA
 from paddock.plans import reports as R
+from paddock.plans import season_points as SP
+from paddock.plans import strategy as ST
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
+from paddock.plans.load_methods import lost_versions
+from paddock.plans.race_entries import store_race_entries
 from paddock.plans.rating import driver_skill_rating as rate_drivers
 from paddock.plans.season_statistics import driver_season_statistics as season_statistics
 from paddock.session import new_work_dir
@@ -602,3 +606,28 @@ def driver_season_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Load both layers and answer each driver's season from their SQL tables."""
     wh = _loaded(spark, load_feeds(spark, folder), "published")
     return season_statistics(spark, wh.database("processed"), wh.database("presentation"))
+
+
+# ---------------------------------------------------------------- strategy, totals and comparisons
+
+def undercut_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops made before the car right ahead stopped, and whether they gained the place."""
+    raws = load_feeds(spark, folder, ["lap_times", "pit_stops"])
+    return ST.undercut_report(state(raws, "lap_times", columns=["race_id", "driver_id", "lap", "position"]),
+                              state(raws, "pit_stops", columns=["race_id", "driver_id", "stop", "lap"]))
+
+
+def points_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Points and wins by season, team and driver with all subtotals and shares."""
+    return SP.points_breakdown(_race_results(load_feeds(spark, folder)))
+
+
+def compare_load_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Load results in three ways and list the delivered versions that two of them lose."""
+    return lost_versions(results_append_load(spark, folder), ingest_results(spark, folder), results_partition_overwrite(spark, folder))
+
+
+def race_entry_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every car in every race in one documented table of the presentation layer."""
+    raws = load_feeds(spark, folder)
+    return store_race_entries(Warehouse(spark, new_work_dir(spark, "entries")), {name: state(raws, name) for name in raws})

@@ -11,6 +11,8 @@ path, as a scheduled run would.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ from paddock.plans import race_analysis as RA
 from paddock.plans import reports as R
 from paddock.plans import season_points as SP
 from paddock.plans import strategy as ST
-from paddock.plans.layers import BUCKET, Warehouse, with_bucket
+from paddock.plans.layers import BUCKET, LAYER_TABLES, Warehouse, with_bucket
 from paddock.plans.load_methods import lost_versions
 from paddock.plans.race_entries import store_race_entries
 from paddock.plans.rating import driver_skill_rating as rate_drivers
 from paddock.plans.season_statistics import driver_season_statistics as season_statistics
-from paddock.session import new_work_dir
+from paddock.session import at_once, new_work_dir
 
 DATA_SOURCE = "racing_api"
 
@@ -380,9 +382,10 @@ def _prepared(spark: SparkSession, folder: str, label: str, presentation: bool =
     D = dates[-1]
     prev = _before(dates, D)
     if prev is not None:
-        P.catch_up(spark, wh, raws, prev, DATA_SOURCE)
+        steps = [lambda: P.catch_up(spark, wh, raws, prev, DATA_SOURCE)]
         if presentation:
-            G.write_presentation_state(spark, wh, raws, prev)
+            steps.append(lambda: G.write_presentation_state(spark, wh, raws, prev))
+        at_once(*steps)
     return raws, wh, D
 
 
@@ -473,8 +476,7 @@ def results_append_load(spark: SparkSession, folder: str) -> DataFrame:
 def _refreshed(spark: SparkSession, folder: str, label: str):
     """Catch up the presentation inputs, load the latest delivery, refresh presentation."""
     raws, wh, D = _prepared(spark, folder, label, presentation=True, names=PRESENTATION_INPUTS)
-    for name in PRESENTATION_INPUTS:
-        P.ingest_feed(spark, wh, FD.BY_NAME[name], raws[name], D, DATA_SOURCE)
+    at_once(*[partial(P.ingest_feed, spark, wh, FD.BY_NAME[name], raws[name], D, DATA_SOURCE) for name in PRESENTATION_INPUTS])
     counts = G.refresh_presentation(spark, wh, D)
     return wh, counts
 
@@ -513,22 +515,18 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     D = dates[-1]
     prev = _before(dates, D)
     if prev is not None:
-        P.catch_up(spark, wh, raws, prev, DATA_SOURCE)
-        G.write_presentation_state(spark, wh, raws, prev)
+        at_once(lambda: P.catch_up(spark, wh, raws, prev, DATA_SOURCE), lambda: G.write_presentation_state(spark, wh, raws, prev))
     P.ingest_delivery(spark, wh, raws, D, DATA_SOURCE)
     G.refresh_presentation(spark, wh, D)
     return layer_counts(spark, wh)
 
 
 def layer_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    rows = []
-    for feed in FD.FEEDS:
-        t = wh.read_stored("processed", feed.name)
-        rows.append(("processed", feed.name, 0 if t is None else t.count()))
-    for name in ("race_results", "driver_standings", "constructor_standings",
-                 "calculated_race_results"):
-        t = wh.read_stored("presentation", name)
-        rows.append(("presentation", name, 0 if t is None else t.count()))
+    def count(layer: str, name: str) -> tuple:
+        stored = wh.read_stored(layer, name)
+        return layer, name, 0 if stored is None else stored.count()
+
+    rows = at_once(*[partial(count, layer, name) for layer, tables in LAYER_TABLES.items() for name in tables])
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
@@ -568,8 +566,7 @@ def _loaded(spark: SparkSession, raws: dict, label: str) -> Warehouse:
     """A fresh warehouse in which every delivery is loaded and refreshed."""
     wh = Warehouse(spark, new_work_dir(spark, label))
     last = P.all_dates(raws)[-1]
-    P.catch_up(spark, wh, raws, last, DATA_SOURCE)
-    G.write_presentation_state(spark, wh, raws, last)
+    at_once(lambda: P.catch_up(spark, wh, raws, last, DATA_SOURCE), lambda: G.write_presentation_state(spark, wh, raws, last))
     return wh
 
 

@@ -18,6 +18,8 @@ date) with no range condition.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ from paddock.functions import audit_timestamp, flag_when, position_points, trunc
 from paddock.operators import tables as K
 from paddock.operators.ranking import rank_within
 from paddock.operators.versions import asof_date, snapshot_dates
-from paddock.plans.layers import BUCKET, Warehouse, with_bucket
+from paddock.plans.layers import BUCKET, LAYER_TABLES, Warehouse, with_bucket
 from paddock.plans.processed import clean, deliveries_deduped, read_or_empty
+from paddock.session import at_once, written
 
 RACE_RESULTS_COLUMNS = [
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
@@ -219,7 +222,7 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, now
     j = (_delivered(wh, file_date)
          .join(d["races"], "race_id").join(d["circuits"], "circuit_id")
          .join(d["drivers"], "driver_id").join(d["constructors"], "constructor_id"))
-    rows = with_bucket(_race_results_rows(j, now).select(*RACE_RESULTS_COLUMNS), RACE_BUCKET_WIDTH)
+    rows = written(with_bucket(_race_results_rows(j, now).select(*RACE_RESULTS_COLUMNS), RACE_BUCKET_WIDTH), "race-results")
     seasons = K.touched_values(rows, "race_year")
     if not seasons:
         return []
@@ -238,10 +241,8 @@ def refresh_standings(spark: SparkSession, wh: Warehouse, seasons: list) -> list
     if not seasons:
         return []
     rr = read_race_results(wh).where(K.in_partitions("race_year", seasons))
-    K.overwrite_partitions(driver_standings(rr), wh.table("presentation", "driver_standings"),
-                           "race_year")
-    K.overwrite_partitions(constructor_standings(rr),
-                           wh.table("presentation", "constructor_standings"), "race_year")
+    at_once(lambda: K.overwrite_partitions(driver_standings(rr), wh.table("presentation", "driver_standings"), "race_year"),
+            lambda: K.overwrite_partitions(constructor_standings(rr), wh.table("presentation", "constructor_standings"), "race_year"))
     return seasons
 
 
@@ -275,34 +276,37 @@ def read_calculated_race_results(wh: Warehouse) -> DataFrame | None:
 
 
 def refresh_presentation(spark: SparkSession, wh: Warehouse, file_date: str, now=None) -> DataFrame:
-    """Refresh the four presentation tables for one delivery, in dependency order."""
-    seasons = refresh_race_results(spark, wh, file_date, now)
-    refresh_standings(spark, wh, seasons)
-    refresh_calculated_race_results(spark, wh, file_date, now)
+    """Refresh the four presentation tables for one delivery; standings follow the race results."""
+    update_presentation(spark, wh, file_date, now)
     return presentation_counts(spark, wh)
 
 
+def update_presentation(spark: SparkSession, wh: Warehouse, file_date: str, now=None) -> list:
+    """Refresh the four tables and return the seasons that the delivery touched."""
+    return at_once(lambda: refresh_standings(spark, wh, refresh_race_results(spark, wh, file_date, now)),
+                   lambda: refresh_calculated_race_results(spark, wh, file_date, now))[0]
+
+
 def presentation_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    out = []
-    for t in ("race_results", "driver_standings", "constructor_standings",
-              "calculated_race_results"):
-        df = wh.read_stored("presentation", t)
-        out.append((t, 0 if df is None else df.count()))
-    return spark.createDataFrame(out, "table_name string, row_count bigint")
+    def count(name: str) -> tuple:
+        stored = wh.read_stored("presentation", name)
+        return name, 0 if stored is None else stored.count()
+
+    return spark.createDataFrame(at_once(*[partial(count, name) for name in LAYER_TABLES["presentation"]]), "table_name string, row_count bigint")
 
 
 def write_presentation_state(spark: SparkSession, wh: Warehouse, raws: dict, upto: str,
                              zone: str = "UTC", now=None) -> None:
     """Write all presentation tables as they stand after every delivery up to `upto`."""
-    rr = race_results_state(raws, upto, zone, now)
-    rr_table = wh.table("presentation", "race_results")
-    K.replace_partitioned(with_bucket(rr, RACE_BUCKET_WIDTH), rr_table, BUCKET, PRESENTATION_SORT)
-    stored = read_race_results(wh)
-    K.replace_partitioned(driver_standings(stored), wh.table("presentation", "driver_standings"),
-                          "race_year")
-    K.replace_partitioned(constructor_standings(stored),
-                          wh.table("presentation", "constructor_standings"), "race_year")
-    crr = calculated_race_results_state(raws, upto, zone, now)
-    K.replace_partitioned(with_bucket(crr, RACE_BUCKET_WIDTH),
-                          wh.table("presentation", "calculated_race_results"), BUCKET,
-                          PRESENTATION_SORT)
+    def results() -> None:
+        rr = race_results_state(raws, upto, zone, now)
+        K.replace_partitioned(with_bucket(rr, RACE_BUCKET_WIDTH), wh.table("presentation", "race_results"), BUCKET, PRESENTATION_SORT)
+        stored = read_race_results(wh)
+        at_once(lambda: K.replace_partitioned(driver_standings(stored), wh.table("presentation", "driver_standings"), "race_year"),
+                lambda: K.replace_partitioned(constructor_standings(stored), wh.table("presentation", "constructor_standings"), "race_year"))
+
+    def scored() -> None:
+        crr = calculated_race_results_state(raws, upto, zone, now)
+        K.replace_partitioned(with_bucket(crr, RACE_BUCKET_WIDTH), wh.table("presentation", "calculated_race_results"), BUCKET, PRESENTATION_SORT)
+
+    at_once(results, scored)

@@ -15,6 +15,8 @@ Two ways to reach the same stored tables:
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from paddock.functions import (
 from paddock.operators import tables as K
 from paddock.operators.versions import current_snapshot, dedupe_lowest, latest_per_key
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
+from paddock.session import at_once, written
 
 # Processed column order of each table (lineage columns last).
 COLUMNS = {f.name: [*f.renames.values()] for f in FD.FEEDS}
@@ -166,8 +169,9 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
     Returns the rows the delivery held for the feed, repeats included; 0 means
     the delivery lacks the feed and the table is left as it was.
     """
-    rows = raw.where(F.col("file_date") == F.lit(file_date))
-    delivered = delivered_rows(raw, file_date)
+    # Read from the raw history once; the steps below all start from these rows.
+    rows = written(raw.where(F.col("file_date") == F.lit(file_date)), f"delivered-{feed.name}")
+    delivered = rows.count()
     if delivered == 0:
         return 0
     table = wh.table("processed", feed.name)
@@ -188,11 +192,6 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
     return delivered
 
 
-def delivered_rows(raw: DataFrame, file_date: str) -> int:
-    """Rows a delivery holds for a feed, repeats included (0 when the feed is missing)."""
-    return raw.where(F.col("file_date") == F.lit(file_date)).count()
-
-
 def staged_delivery(feed: Feed, rows: DataFrame, data_source: str, now=None,
                     zone: str = "UTC") -> DataFrame:
     """One delivery of a keyed feed as its upsert change set, in storage form."""
@@ -241,18 +240,15 @@ def catch_up(spark: SparkSession, wh: Warehouse, raws: dict, upto: str, data_sou
 
     One pass per feed replaces the delivery-by-delivery loop of a rebuild.
     """
-    for feed in FD.FEEDS:
-        if names is not None and feed.name not in names:
-            continue
-        raw = raws.get(feed.name)
-        if raw is None:
-            continue
-        state = feed_state(feed, raw, upto, data_source, now, zone)
-        write_state(wh, feed, state)
+    def load(feed: Feed) -> None:
+        raw = raws[feed.name]
+        write_state(wh, feed, feed_state(feed, raw, upto, data_source, now, zone))
         if feed is FD.RESULTS:
             rej = rejected(feed, raw.where(F.col("file_date") <= F.lit(upto)))
-            K.replace_partitioned(rej.select(*REJECT_COLUMNS),
-                                  wh.table("quarantine", "results_rejects"), "file_date")
+            K.replace_partitioned(rej.select(*REJECT_COLUMNS), wh.table("quarantine", "results_rejects"), "file_date")
+
+    wanted = [f for f in FD.FEEDS if raws.get(f.name) is not None and (names is None or f.name in names)]
+    at_once(*[partial(load, feed) for feed in wanted])
 
 
 def ingest_delivery(spark: SparkSession, wh: Warehouse, raws: dict, file_date: str,
@@ -261,20 +257,14 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, raws: dict, file_date: s
 
     A feed missing from the delivery leaves its table unchanged and counts 0.
     """
-    reports = []
-    for feed in FD.FEEDS:
+    def load(feed: Feed) -> tuple:
         raw = raws.get(feed.name)
-        if raw is None:
-            reports.append((feed.name, file_date, 0, 0))
-            continue
-        delivered = ingest_feed(spark, wh, feed, raw, file_date, data_source, now, zone)
-        stored = 0
-        if delivered:
-            t = wh.read_stored("processed", feed.name)
-            stored = t.where(F.col("file_date") == F.lit(file_date)).count()
-        reports.append((feed.name, file_date, delivered, stored))
-    return spark.createDataFrame(
-        reports, "feed string, file_date string, rows_delivered bigint, rows_stored bigint")
+        delivered = 0 if raw is None else ingest_feed(spark, wh, feed, raw, file_date, data_source, now, zone)
+        stored = wh.read_stored("processed", feed.name).where(F.col("file_date") == F.lit(file_date)).count() if delivered else 0
+        return feed.name, file_date, delivered, stored
+
+    return spark.createDataFrame(at_once(*[partial(load, feed) for feed in FD.FEEDS]),
+                                 "feed string, file_date string, rows_delivered bigint, rows_stored bigint")
 
 
 def reset_processed(spark: SparkSession, wh: Warehouse) -> None:

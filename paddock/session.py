@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are written for: adaptive execution re-plans joins and
 # partition counts at run time, and coalesces the many small shuffle outputs of
@@ -77,3 +80,18 @@ def hadoop_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     store, at = hadoop_path(spark, path)
     return store.exists(at)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The same rows from a working folder, so that steps which read them several times compute them once."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def at_once(*steps: Callable) -> list:
+    """Run steps that don't depend on each other together, so that small jobs share the cluster; returns their results."""
+    if not steps:
+        return []
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(step)) for step in steps]]

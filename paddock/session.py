@@ -93,5 +93,6 @@ def at_once(*steps: Callable) -> list:
     """Run steps that don't depend on each other together, so that small jobs share the cluster; returns their results."""
     if not steps:
         return []
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(steps)) as pool:
-        return [done.result() for done in [pool.submit(inheritable_thread_target(step)) for step in steps]]
+        return [done.result() for done in [pool.submit(inherit(step)) for step in steps]]

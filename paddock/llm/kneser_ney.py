@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.packed_arrays import PACKED_RUNS, PackedArrays, packed_by_shard, store_packed
 from paddock.llm.shared import chunks, mix, text_column, words
-from paddock.llm.sorted_arrays import RUNS, SortedArrays, by_shard, store, summed
+from paddock.llm.sorted_arrays import summed
 from paddock.session import new_work_dir
 
 END = np.uint64(0x5EED0FE4D)
@@ -28,7 +29,7 @@ BUFFERED = 1 << 21
 SCORES = ("n_tokens long, n_known long, train_tokens long, base_score double, score double")
 # Of a run of words: occurrences, different words before it (occurrences where a text starts with it), the sum of
 # its successors' counts, and the part of that sum that discounts take.
-GRAM_STATS = np.dtype([("count", "<u4"), ("before", "<f4"), ("follow", "<f4"), ("back", "<f4")])
+GRAM_STATS = np.dtype([("count", "<i8"), ("before", "<f4"), ("follow", "<f4"), ("back", "<f4")])
 
 
 def tokens(batch: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
     folder = new_work_dir(spark, "ngrams")
 
     def table(size):
-        return SortedArrays(folder, f"grams{size}", shards, np.uint32 if size == order else GRAM_STATS)
+        return PackedArrays(folder, f"grams{size}", shards, np.int64 if size == order else GRAM_STATS)
 
     def counts(stats):
         """Occurrences of runs, and what they count for in the model of their length."""
@@ -106,7 +107,7 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
 
     def run(held):
         keys, found = np.unique(np.concatenate(held), return_counts=True)
-        return by_shard(keys, found.astype(np.uint32), shards)
+        return packed_by_shard(keys, found.astype(np.int64), shards)
 
     def describe(size):
         """Statistics of runs of `size` words, from those that are one word longer."""
@@ -122,16 +123,16 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
                                    np.concatenate((as_end, as_context))))
                 n += len(held[-1][0])
                 if n >= BUFFERED:
-                    yield by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
+                    yield packed_by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
                     held, n = [], 0
             if held:
-                yield by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
+                yield packed_by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
         return add
 
-    totals = {order: store(training.select("text").mapInArrow(count_longest, RUNS), folder, f"grams{order}", np.uint32)}
+    totals = {order: store_packed(training.select("text").mapInArrow(count_longest, PACKED_RUNS), folder, f"grams{order}", np.int64)}
     off = {order: discounts(*totals[order][2:])}
     for size in range(order - 1, 0, -1):
-        totals[size] = store(training.select("text").mapInArrow(describe(size), RUNS), folder, f"grams{size}", GRAM_STATS, "before")
+        totals[size] = store_packed(training.select("text").mapInArrow(describe(size), PACKED_RUNS), folder, f"grams{size}", GRAM_STATS, "before")
         off[size] = discounts(*totals[size][2:])
     entries, total, once, twice = totals[1][:4]
     kinds = totals[2][0]

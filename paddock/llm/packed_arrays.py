@@ -8,11 +8,12 @@ and a code of one to four bytes per hash, which workers can still map and search
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.sorted_arrays import TOTALS, SortedArrays, _write, shard_of, summed
@@ -84,6 +85,23 @@ class PackedArrays(SortedArrays):
         return found[back]
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession):
+    """Delete the shuffle files of every query run inside as soon as it has ended, not when memory runs short."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def store_packed(runs: DataFrame, folder: str, kind: str, dtype, measure: str = "") -> list[int]:
     """Merge the runs of every shard and store them; return the table's totals.
 
@@ -101,5 +119,6 @@ def store_packed(runs: DataFrame, folder: str, kind: str, dtype, measure: str =
         near = np.rint(sizes)
         return pd.DataFrame([[int((counts > 0).sum()), int(counts.sum()), *[int((near == j).sum()) for j in (1, 2, 3, 4)]]], columns=TOTALS)
 
-    merged = runs.groupBy("shard").applyInPandas(merge, ", ".join(f"{c} long" for c in TOTALS))
-    return [int(x or 0) for x in merged.agg(*[F.sum(c) for c in TOTALS]).first()]
+    with shuffles_freed(runs.sparkSession):
+        merged = runs.groupBy("shard").applyInPandas(merge, ", ".join(f"{c} long" for c in TOTALS))
+        return [int(x or 0) for x in merged.agg(*[F.sum(c) for c in TOTALS]).first()]

@@ -52,10 +52,19 @@ words_before words words_after linked_before linked linked_after place main
 90 7 4 0 0 1 0 0
 4 25 5 1 0.6 1 0 0
 25 30 8 0.6 0.5 0 0 0
-5 3 2 0 0 0 0 0
+5 3 2 0 0 0 0 1
+60 1 0 0 0 0 0 0
+30 1 0 0 0 0 0 0
+4 1 0 0 0 0 0 0
 2 4 0 0 0 0 0 0
 0 35 0 0 0 0 0 1
 0 14 0 0 0 0 0 1
+0 7 0 0 0 0 0 1
+0 4 0 0 0 0 0 1
+60 5 4 0 0 0 0 1
+75 4 6 0 0 0 0 1
+5 6 70 0 0 0 0 1
+4 5 90 0 0 0 0 1
 0 2 45 0 0 0 0 1
 3 16 40 1 0 0 0 1
 80 40 5 0 0 1 1 1
@@ -107,6 +116,8 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Those of them that mark texts by others, which may be articles too.
 OTHERS = frozenset("ad ads advert advertisement adverts comment comments disqus promo recommended related replies sponsor sponsored".split())
+# Texts themselves: their names tell what they are about. A header within an article is the article's own.
+TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd td th figcaption".split())
 # A name that begins so ("has-sidebar") tells of an element's surroundings or content, not what it is.
 ABOUT = frozenset("has no with without".split())
 # An element that holds more of the page's unlinked words is the page's frame, whatever its marks; for texts by others, the second.
@@ -157,7 +168,9 @@ def place_of(tag: str, attributes: str, around: int, held: float) -> int:
     """
     if around == -2 or tag in OUTSIDE or attributes and _HIDDEN.search(attributes):
         return -2
-    names = own_names(attributes) if attributes else set()
+    names = own_names(attributes) if attributes and tag not in TEXTS else set()
+    if around == 1:
+        names.discard("header")
     others = not OTHERS.isdisjoint(names)
     if tag in ("article", "main"):
         return around if around < 0 and others else 1

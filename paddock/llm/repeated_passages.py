@@ -1,4 +1,4 @@
-"""Removal of passages that already occurred, by external induced suffix sorting.
+"""Removal of passages that already occurred, by induced suffix sorting.
 
 Two equal passages of `length` bytes also agree in their anchor, the substring
 with the smallest hash among those they hold, and in its place. So every window of
@@ -12,8 +12,8 @@ neighbours. The order of the suffixes that start one byte earlier is induced fro
 it: a queue keyed by that byte, filled in the known order, hands them out sorted,
 and their common prefixes follow from the smallest value between them. Repeating
 this reaches every window. Neighbours that agree in `length` bytes are the same
-passage, and all but its first occurrence are removed. A shard's texts and queues
-lie in files mapped into memory, so a shard may be larger than memory.
+passage, and all but its first occurrence are removed. A shard's texts lie in files
+mapped into memory; the order, a few numbers per anchor, is kept in memory.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.llm.shared import chunks, mix, powers, text_column
+from paddock.llm.shared import NO_ID, chunks, mix, powers, text_column
 from paddock.llm.sorted_arrays import RUNS, SortedArrays, by_shard, store
 from paddock.session import new_work_dir
 
@@ -132,11 +132,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     n_spans, and `kept`, the remaining bytes. NULL texts read as empty. Rows that
     agree in id and text are one document: none of them is earlier than another,
     so all keep the same. Different texts under one id are documents of their own,
-    in a fixed order.
+    in a fixed order. A NULL id comes before all others.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "passages")
-    rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    doc = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
+    rows = docs.select(doc.alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     long = rows.where(F.octet_length("text") >= length)
     shards = int((long.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES) + 1
 
@@ -263,7 +264,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     def cut(batches):
         known = SortedArrays(folder, "copies", shards, np.uint32)
         for batch in batches:
-            keys = pa.RecordBatch.from_arrays([batch.column("_doc").fill_null(0), batch.column("_version")], ["doc", "version"])
+            keys = pa.RecordBatch.from_arrays([batch.column("_doc"), batch.column("_version")], ["doc", "version"])
             copy = known.find(text_keys(keys)) > 0
             out = []
             for value, marked, whole in zip(batch.column("_text"), batch.column("_spans"), copy):
@@ -286,7 +287,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
                                              [*names, result])
 
     found = spans.select(F.col("doc").alias("_of"), F.col("version").alias("_text_of"), "_spans")
-    joined = (docs.withColumn("_doc", F.col(id_column).cast("long")).withColumn("_version", F.xxhash64(text)).withColumn("_text", F.col(text))
+    joined = (docs.withColumn("_doc", doc).withColumn("_version", F.xxhash64(text)).withColumn("_text", F.col(text))
               .join(found, (F.col("_doc") == F.col("_of")) & (F.col("_version") == F.col("_text_of")), "left").drop("_of", "_text_of"))
     added = StructType.fromDDL(f"`{result}` struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     return joined.mapInArrow(cut, StructType([*docs.schema.fields, *added.fields]))

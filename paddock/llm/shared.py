@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from paddock.session import new_work_dir
 
 CHUNK_BYTES = 1 << 20
+# Stands for a NULL id where arrays of whole numbers can't hold one.
+NO_ID = -(1 << 63)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -18,12 +18,12 @@ BLOCKS = "block int, ids binary, vectors binary"
 def usable(table: DataFrame, id_column: str, vector: str) -> tuple[DataFrame, int, int]:
     """The searchable rows as (id, vector: array<double>), how many there are, and their dimension.
 
-    NULL vectors, those holding NULL or non-finite components, and those of
-    another length than most take no part. Rows that repeat an id count once,
+    NULL vectors, those holding NULL or non-finite components, those of
+    another length than most, and rows without an id take no part. Rows that repeat an id count once,
     with the vector that sorts first.
     """
     rows = (table.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-            .where(F.size("vector") > 0)
+            .where(F.col("id").isNotNull() & (F.size("vector") > 0))
             .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
             .groupBy("id").agg(F.min("vector").alias("vector")))
     count, dimension = rows.agg(F.count("*"), F.mode(F.size("vector"), True)).first()

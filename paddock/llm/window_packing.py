@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm.shared import chunks, stage
+from paddock.llm.shared import NO_ID, chunks, stage
 
 WINDOWS = 16
 MERGED = 256
@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
     doc_id, start (its document's tokens before it), length, ids_crc32 (of the ids as little-endian
     32-bit numbers), doc_tokens, sequence_id and offset in that sequence. NULL and
     empty texts are a single end token. Repeated rows are packed as often as they occur.
+    Pieces of a row without an id have none either.
     """
     with open(vocabulary, encoding="utf-8") as file:
         source = file.read()
@@ -153,7 +154,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
         packer.send(packer.merge(), keep_ids=True)
         yield packer.rows()
 
-    packed = stage(docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(pack, PIECES), "packed")
+    packed = stage(docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text).alias("text")).mapInArrow(pack, PIECES), "packed")
 
     def merge(key: tuple, rows):
         packer = Packer(size, windows, (1 << 62) | (int(key[0]) << 32))
@@ -165,4 +166,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
 
     group = F.floor(F.shiftright("sequence_id", 32) / MERGED)
     merged = packed.where("ids is not null").groupBy(group.alias("g")).applyInPandas(merge, PIECES)
-    return packed.where("ids is null").unionByName(merged).drop("ids").withColumnRenamed("doc_id", id_column)
+    pieces = packed.where("ids is null").unionByName(merged).drop("ids")
+    return pieces.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))).withColumnRenamed("doc_id", id_column)

@@ -79,10 +79,23 @@ def test_page_text_in_marked_wrappers(spark):
     assert out[6:] == [story.strip()] * 5
 
 
+def test_page_text_keeps_texts_with_telling_names(spark):
+    story = "A long story about the harbour and the people who work there every day of the year. " * 3
+    inside = [f"<header class='entry-header'><h1>Harbour</h1></header><p>{story}</p>", f"<h2 id='related-work'>Earlier studies</h2><p>{story}</p>",
+              f"<h2 id='form-and-function'>Shapes</h2><p>{story}</p>", f"<p>{story}</p><p id='notice-period'>Leave a month ahead.</p><p>{story}</p>",
+              f"<p>{story}</p><blockquote class='share-quote'>We all share the quay.</blockquote><p>{story}</p>",
+              f"<p>{story}</p><ul><li>red boats</li><li>two blue nets</li><li>old ropes</li></ul><p>{story}</p>"]
+    bare = ["<p>Closed until Monday.</p>", inside[5]]
+    pages = [f"<article>{part}</article>" for part in inside] + [f"<body>{part}</body>" for part in bare]
+    table = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    plain = [" ".join(re.sub("<[^>]*>", " ", part).split()) for part in inside + bare]
+    assert [r["text"] for r in extract_text(table).orderBy("page_id").collect()] == plain
+
+
 def test_perspectives(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None),
             (1, 200, None, "late"), (2, None, "ann", "alone"), (3, 0, "system", "no one"), (None, 0, "ann", "lost")]
-    rows = rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
+    rows = rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), turns=64).collect()
     seen = {(r["conv_id"], r["perspective"], r["part"]): r for r in rows}
     assert set(seen) == {(1, p, part) for p in ("ann", "bob", "unknown") for part in (0, 3)} | {(2, "ann", 0), (None, "ann", 0)}
     ann = seen[1, "ann", 0]
@@ -90,6 +103,33 @@ def test_perspectives(spark):
                            "<|im_start|>user name=bob\nHé < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
     assert [ann["text"][s["start"]:s["end"]] for s in ann["mask"]] == ["Hi<|im_end|>", "<|im_end|>"]
     assert seen[1, "unknown", 0]["mask"] == [] and len(seen[1, "bob", 0]["mask"]) == 1
+    late = seen[1, "ann", 3]
+    assert late["text"] == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=unknown\nlate<|im_end|>\n" and late["n_messages"] == 1
+
+
+def test_long_chats_are_whole(spark):
+    names = ["ann", "bob", "cy"]
+    said = [("system", "Be brief.")] + [(names[i % 3], f"line {i}") for i in range(1, 200)]
+    table = spark.createDataFrame([(1, i, *m) for i, m in enumerate(said)], "conv_id long, turn long, role string, text string").repartition(5)
+    out = {r["perspective"]: r for r in rotate_perspectives(table).collect()}
+    assert set(out) == set(names)
+    for viewer, row in out.items():
+        text, spans = "", []
+        for name, line in said:
+            text += "<|im_start|>" + ("system" if name == "system" else "assistant" if name == viewer else f"user name={name}") + "\n"
+            spans += [(len(text), len(text) + len(line) + 10)] if name == viewer else []
+            text += line + "<|im_end|>" + "\n"
+        assert row["text"] == text and [tuple(s) for s in row["mask"]] == spans and row["n_messages"] == 200
+
+
+def test_rows_without_id(spark):
+    rows = [(None, prose(1)), (1, prose(1) + " " + prose(2)), (1 << 60, prose(3)), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = {(r["doc_id"], r["text"]): r["repeats"]["n_removed"] for r in remove_repeats(table).collect()}
+    assert cut == {(None, prose(1)): 0, (1, rows[1][1]): len(prose(1).encode()), (1 << 60, prose(3)): 0, (None, None): 0}
+    packed = pack_documents(table, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert {r["doc_id"] for r in packed.collect()} == {None, 1, 1 << 60}
+    assert kneser_ney_scores(table, F.lit(False)).count() == 4
 
 
 def test_language_model(spark, docs, texts):

@@ -19,7 +19,7 @@ def vectors():
 
 @pytest.fixture(scope="module")
 def table(spark, vectors):
-    odd = [(9000, None, 0), (9050, [None] * 16, 0), (9100, [float("nan")] * 16, 0), (9150, [1.0] * 3, 0), (9200, [], 0), (7, vectors[7].tolist(), 1)]
+    odd = [(9000, None, 0), (9050, [None] * 16, 0), (9100, [float("nan")] * 16, 0), (9150, [1.0] * 3, 0), (9200, [], 0), (None, vectors[50].tolist(), 0), (7, vectors[7].tolist(), 1)]
     return spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)] + odd, SCHEMA)
 
 

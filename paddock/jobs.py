@@ -28,12 +28,14 @@ from paddock.plans import race_analysis as RA
 from paddock.plans import reports as R
 from paddock.plans import season_points as SP
 from paddock.plans import strategy as ST
+from paddock.plans.car_pace import car_pace_rating as rate_cars
 from paddock.plans.layers import BUCKET, LAYER_TABLES, Warehouse, with_bucket
 from paddock.plans.load_methods import lost_versions
 from paddock.plans.race_entries import store_race_entries
 from paddock.plans.rating import driver_skill_rating as rate_drivers
 from paddock.plans.season_statistics import driver_season_statistics as season_statistics
-from paddock.session import at_once, new_work_dir
+from paddock.plans.title_odds import title_odds as simulate_titles
+from paddock.session import at_once, new_work_dir, written
 
 DATA_SOURCE = "racing_api"
 
@@ -628,3 +630,20 @@ def race_entry_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every car in every race in one documented table of the presentation layer."""
     raws = load_feeds(spark, folder)
     return store_race_entries(Warehouse(spark, new_work_dir(spark, "entries")), {name: state(raws, name) for name in raws})
+
+
+# ---------------------------------------------------------------- ratings and odds
+
+def car_pace_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each team's car was in each season, apart from its drivers."""
+    raws = load_feeds(spark, folder, ["lap_times", "results", "races"])
+    last = max(latest_date(raws["lap_times"]), latest_date(raws["results"]))
+    return rate_cars(state(raws, "lap_times", last, LAP_COLS), state(raws, "results", last, ["race_id", "driver_id", "constructor_id", "file_date"]),
+                     _races_current(raws, last))
+
+
+def title_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's chance of the title at half-season, next to the final rank."""
+    raws = load_feeds(spark, folder)
+    results = written(_race_results(raws), "race-results")
+    return simulate_titles(results, _races_current(raws, _results_date(raws)), G.driver_standings(results))

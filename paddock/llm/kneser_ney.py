@@ -54,6 +54,11 @@ def gram_keys(history: list[np.ndarray]) -> np.ndarray:
     return key
 
 
+def only_ends(size: int) -> np.ndarray:
+    """The key of the run of end tokens that stands before a text."""
+    return gram_keys([np.array([END])] * size)
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What modified Kneser-Ney takes from counts of 0, 1, 2 and more; a half where too few are known."""
     if not all((n1, n2, n3, n4)):
@@ -114,13 +119,15 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
         def add(batches):
             longer, held, n = table(size + 1), [], 0
             for batch in chunks(batches):
-                history, place, _ = tokens(batch, size + 1)
+                history, place, first = tokens(batch, size + 1)
                 met, count = counts(longer.find(gram_keys(history)))
-                as_end, as_context = np.zeros(len(place), GRAM_STATS), np.zeros(len(place), GRAM_STATS)
-                as_end["count"], as_end["before"] = 1, np.where(place < size - 1, 1, 1 / met)
-                as_context["follow"], as_context["back"] = count / met, taken(size + 1, count) / met
-                held.append(summed(np.concatenate((gram_keys(history[:-1]), gram_keys(history[1:]))),
-                                   np.concatenate((as_end, as_context))))
+                stats, ends = np.zeros(len(place) + 1, GRAM_STATS), gram_keys(history[:-1])
+                stats["count"][:-1], stats["before"][:-1] = 1, np.where(place < size - 1, 1, 1 / met)
+                # The run before a word is the one that ends a word earlier; where a text starts, it has only end tokens.
+                for field, value in (("follow", count / met), ("back", taken(size + 1, count) / met)):
+                    stats[field][:-2] = np.where(place[1:] > 0, value[1:], 0)
+                    stats[field][-1] = value[first].sum()
+                held.append(summed(np.append(ends, only_ends(size)), stats))
                 n += len(held[-1][0])
                 if n >= BUFFERED:
                     yield packed_by_shard(*summed(*map(np.concatenate, zip(*held))), shards)
@@ -141,18 +148,20 @@ def kneser_ney_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_i
     def score(batches):
         tables = {size: table(size) for size in range(1, order + 1)}
         for batch in chunks(batches):
-            history, _, first = tokens(batch, order)
+            history, place, first = tokens(batch, order)
             word = tables[1].find(history[0])
             base = np.log10((word["count"].astype(float) + 1) / (total + entries + 1))
             model = np.full(len(base), spread / (entries + 1))
             if kinds:
                 preceded = counts(word)[1]
                 model += np.maximum(preceded - taken(1, preceded), 0) / kinds
+            below = word
             for size in range(2, order + 1):
-                count = counts(tables[size].find(gram_keys(history[:size])))[1]
-                context = tables[size - 1].find(gram_keys(history[1:size]))
-                seen = np.where(context["follow"] > 0, context["follow"], 1).astype(float)
-                model = np.where(context["follow"] > 0, (count - taken(size, count) + context["back"] * model) / seen, model)
+                found, start = tables[size].find(gram_keys(history[:size])), tables[size - 1].find(only_ends(size - 1))
+                follow, back = (np.where(place > 0, np.roll(below[field], 1), start[field]) for field in ("follow", "back"))
+                count = counts(found)[1]
+                model = np.where(follow > 0, (count - taken(size, count) + back * model) / np.where(follow > 0, follow, 1).astype(float), model)
+                below = found
             sums = [np.add.reduceat(x, first) for x in ((word["count"] > 0).astype(np.int64), base, np.log10(model))]
             n = np.diff(np.append(first, len(base)))
             yield pa.RecordBatch.from_arrays(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.shared import mix
 from paddock.llm.sorted_arrays import TOTALS, SortedArrays, _write, shard_of, summed
 
 PACKED_RUNS = "shard int, n long, keys binary, stats binary"
@@ -45,21 +47,27 @@ def packed_by_shard(keys: np.ndarray, stats: np.ndarray, shards: int) -> pa.Reco
 
 def coded(stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different statistics, and for each entry which of them it has."""
-    fields = [stats[name] for name in stats.dtype.names] if stats.dtype.names else [stats]
-    order = np.lexsort(fields)
-    new = np.zeros(len(stats), bool)
-    new[:1] = True
-    for field in fields:
-        new[1:] |= field[order[1:]] != field[order[:-1]]
-    width = next(c for c in CODES if new.sum() <= np.iinfo(c).max)
-    codes = np.empty(len(stats), width)
-    codes[order] = np.cumsum(new) - 1
-    return stats[order[new]], codes
+    digest = np.zeros(len(stats), np.uint64)
+    for part in np.ascontiguousarray(stats).view(np.uint32).reshape(len(stats), stats.itemsize // 4).T:
+        digest = mix(digest * np.uint64(0xD6E8FEB86659FD93) + part + np.uint64(1))
+    _, first, codes = np.unique(digest, return_index=True, return_inverse=True)
+    return np.take(stats, first), codes.astype(next(c for c in CODES if len(first) <= np.iinfo(c).max))
+
+
+# The last folder's tables that this worker has mapped; its next task finds them ready.
+_mapped: dict[str, dict[str, dict]] = {}
 
 
 class PackedArrays(SortedArrays):
     """Tables written by `store_packed`, mapped into memory on first use."""
 
+    def __init__(self, folder: str, kind: str, shards: int, dtype):
+        super().__init__(folder, kind, shards, dtype)
+        if urlsplit(folder).scheme in ("", "file"):  # copies of other folders go with their task
+            if folder not in _mapped:
+                _mapped.clear()
+            self.open = _mapped.setdefault(folder, {}).setdefault(kind, {})
+
     def shard(self, i: int):
         if i not in self.open:
             keys, codes, values = (self.local(f"{self.kind}-{i:06d}.{part}") for part in ("keys", "codes", "values"))
@@ -80,9 +88,10 @@ class PackedArrays(SortedArrays):
                 hashes, codes, values = arrays
                 part = asked[cuts[i]:cuts[i + 1]]
                 at = np.minimum(np.searchsorted(hashes, part), len(hashes) - 1)
-                known = np.flatnonzero(hashes[at] == part)
-                found[cuts[i] + known] = values[codes[at[known]]]
-        return found[back]
+                stats = np.take(values, codes[at])
+                stats[hashes[at] != part] = np.zeros(1, self.dtype)
+                found[cuts[i]:cuts[i + 1]] = stats
+        return np.take(found, back)
 
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -31,8 +31,8 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def summed(keys: np.ndarray, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort by key and add up the statistics of equal keys."""
-    order = np.argsort(keys)
-    keys, stats = keys[order], stats[order]
+    order = np.argsort(keys, kind="stable")  # fast where sorted runs follow each other
+    keys, stats = keys[order], np.take(stats, order)
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
     if stats.dtype.names:
         out = np.zeros(len(first), stats.dtype)

@@ -1,9 +1,8 @@
-"""Documents that share most of their word n-grams, found with a MinHash LSH forest.
+"""Documents that share most of their word n-grams, found by bands of MinHash values.
 
-Every set of n-grams gets one signature per tree of the forest. Two documents are
-candidates where their signatures in some tree share a prefix. Prefixes start at
-full depth and are shortened until a pair at the similarity asked for is found
-with the target recall. Candidates are then compared exactly.
+Every set of n-grams gets a key per band, and two documents are candidates where a
+key is equal. The number of values in a band follows from the similarity asked for
+and the target recall. Candidates are then compared exactly.
 
 Documents with equal n-gram sets are one class and are compared once. The
 candidates of a pair of blocks are compared together, so a very large group is

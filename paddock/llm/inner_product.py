@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.shared import stage
-from paddock.llm.vectors import BLOCK, best, packed, search, unpacked, usable
+from paddock.llm.vectors import BLOCK, answers, best, packed, search, unpacked, usable
 
 PARTIAL = 16
 
@@ -43,7 +43,7 @@ def inner_product_search(table: DataFrame, is_query, k: int = 5, scale: int = 25
     index = stage(packed(rows.withColumn("length", length)
                          .repartitionByRange(count // BLOCK + 1, F.desc("length"), "id")
                          .sortWithinPartitions(F.desc("length"), "id")), "index")
-    longest = index.orderBy("block").limit(1).collect()
+    longest = index.where(F.col("block") == (index.agg(F.min("block")).first()[0] or 0)).limit(1).collect()
     first_ids, first = unpacked(longest[0]["ids"], longest[0]["vectors"]) if longest else (np.zeros(0, np.int64), np.zeros((0, 1)))
     turn = rotation(first)
 
@@ -75,10 +75,13 @@ def inner_product_search(table: DataFrame, is_query, k: int = 5, scale: int = 25
                  + np.outer(np.linalg.norm(q_turned[:, PARTIAL:], axis=1), np.linalg.norm(x_turned[:, PARTIAL:], axis=1)))
         found = []
         for i, possible in enumerate(bound + slack[:, None] >= floor[:, None]):
-            near = np.flatnonzero(possible & (ids != q_ids[i]))
+            near = np.flatnonzero(possible)
+            near = near[ids[near] != q_ids[i]]
+            if not len(near):
+                continue
             scores = x[near] @ q[i]
             top = best(ids[near], -scores, k)
-            found.append(pd.DataFrame({"query_id": q_ids[i], "vec_id": ids[near][top], "score": scores[top].astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+            found.append((q_ids[i], ids[near[top]], scores[top]))
+        return answers(found, np.int64)
 
-    return search(queries, index, find, F.desc("score"), k, "long")
+    return search(queries, index, find, k, "long", falling=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.shared import stage
-from paddock.llm.vectors import BLOCK, best, packed, search, unpacked, usable
+from paddock.llm.vectors import BLOCK, answers, best, packed, search, unpacked, usable
 
 SAMPLE = 4096
 TURNS = 2
@@ -115,7 +115,7 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, recall: float =
             near = near[ids[near] != query]
             distance = np.sqrt(((x[near] - vector_) ** 2).sum(axis=1))
             top = best(ids[near], distance, k)
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][top], "score": distance[top]}))
-        return pd.concat(found)
+            found.append((query, ids[near[top]], distance[top]))
+        return answers(found, np.float64)
 
-    return search(queries, index, find, F.asc("score"), k, "double")
+    return search(queries, index, find, k, "double")

@@ -8,10 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.shared import stage
+
 BLOCK = 2048
+# Bytes of query vectors that every task holds at a time.
+TURN_BYTES = 32 << 20
 BLOCKS = "block int, ids binary, vectors binary"
 
 
@@ -57,24 +61,49 @@ def best(ids: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, keys))[:k]
 
 
-def search(queries: DataFrame, index: DataFrame, find: Callable[[pd.Series], pd.DataFrame], order: Column, k: int,
-           score: str) -> DataFrame:
+def answers(found: list[tuple], score: type) -> pd.DataFrame:
+    """One frame of what several queries found, each given as its id, the ids found and their scores."""
+    queries, ids, scores = zip(*found) if found else ((), (), ())
+    return pd.DataFrame({"query_id": np.repeat(np.array(queries, np.int64), [len(x) for x in ids]),
+                         "vec_id": np.concatenate([np.zeros(0, np.int64), *ids]),
+                         "score": np.concatenate([np.zeros(0), *scores]).astype(score)})
+
+
+def turns(queries: DataFrame, size: int = TURN_BYTES) -> list[list[int]]:
+    """Deal packed query blocks into turns of at most `size` bytes, or one block's partition where that holds more."""
+    out, held = [], size + 1
+    for block, more in sorted(queries.groupBy("block").agg(F.sum(F.length("vectors"))).collect()):
+        if held + more > size:
+            out.append([])
+            held = 0
+        out[-1].append(block)
+        held += more
+    return out
+
+
+def search(queries: DataFrame, index: DataFrame, find: Callable[[pd.Series], pd.DataFrame], k: int, score: str,
+           falling: bool = False) -> DataFrame:
     """Compare every packed query block with every packed index block and keep each query's `k` first.
 
     `find` takes a row holding one block of each side (q_ids, q_vectors and the
-    index's columns) and returns query_id, vec_id and score. Query blocks are
-    copied to the index blocks, one equi-join; the index itself moves once.
+    index's columns) and returns query_id, vec_id and score. The index stays where
+    it is; queries are broadcast to it once, a bounded turn at a time, so that
+    memory doesn't grow with the tables. Each task returns only its `k` first for a
+    query. The smallest scores come first, or the largest if `falling`.
     """
-    last = index.agg(F.max("block")).first()[0] or 0
-    asked = queries.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
-                           *[c for c in queries.columns if c not in ("block", "ids", "vectors")],
-                           F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
-
     def run(frames):
+        kept = None
         for frame in frames:
-            for _, row in frame.iterrows():
-                yield find(row)
-
-    found = asked.join(index, "block").mapInPandas(run, f"query_id long, vec_id long, score {score}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
+            found = pd.concat([kept, *(find(row) for _, row in frame.iterrows())])
+            found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, not falling, True])
+            kept = found.groupby("query_id").head(k)
+        if kept is not None:
+            yield kept
+
+    schema = f"query_id long, vec_id long, score {score}"
+    found = queries.sparkSession.createDataFrame([], schema)
+    for blocks in turns(queries):
+        asked = queries.where(F.col("block").isin(blocks)).drop("block").withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
+        found = found.unionByName(stage(index.crossJoin(F.broadcast(asked)).mapInPandas(run, schema), "found"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score") if falling else F.asc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from paddock.llm import vectors as V
 from paddock.llm.inner_product import inner_product_search
 from paddock.llm.multi_index import nearest_neighbours
 
@@ -53,3 +54,11 @@ def test_few_and_no_candidates(spark):
     assert [r["vec_id"] for r in inner_product_search(few, lambda i: i == 0).orderBy("rank").collect()] == [3, 1, 2]
     for search in (nearest_neighbours, inner_product_search):
         assert search(few.limit(0), lambda i: i == 0).count() == 0
+
+
+def test_queries_reach_the_index_in_bounded_turns(spark, table, vectors, monkeypatch):
+    packed = spark.createDataFrame([(b, b"", bytes(n)) for b, n in ((0, 60), (1, 30), (1, 10), (2, 40), (3, 500), (4, 1))], V.BLOCKS)
+    assert V.turns(packed, 100) == [[0, 1], [2], [3], [4]] and V.turns(packed.limit(0), 100) == []
+    expected = sorted(map(tuple, inner_product_search(table, lambda i: i % 50 == 0).collect()))
+    monkeypatch.setattr(V, "turns", lambda queries: [[r[0]] for r in queries.select("block").distinct().collect()])
+    assert sorted(map(tuple, inner_product_search(table, lambda i: i % 50 == 0).collect())) == expected

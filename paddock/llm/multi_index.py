@@ -84,6 +84,11 @@ class SubstringIndex:
         return np.flatnonzero(distance <= np.partition(distance, min(least, len(met)) - 1)[min(least, len(met)) - 1])
 
 
+def thinned(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """About twice `size` of the rows, those whose ids have the lowest hashes, or all if there are fewer."""
+    return rows.where(F.xxhash64("id") < F.lit((2 * size << 64) // count - (1 << 63))) if count > 2 * size else rows
+
+
 def nearest_neighbours(table: DataFrame, is_query, k: int = 10, recall: float = 0.97, id_column: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """For each row where `is_query` holds, its `k` nearest other rows by Euclidean distance.
@@ -97,7 +102,8 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, recall: float =
     """
     nonzero = table.where(F.exists(vector, lambda x: x != 0))
     rows, count, dimension = usable(nonzero, id_column, vector)
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()["vector"]
+    # Every task sends the driver as many rows as the sample takes, so most are left out first.
+    sample = thinned(rows, count, SAMPLE).orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()["vector"]
     sample = np.array(sample.tolist(), np.float64).reshape(len(sample), dimension or 1)
     if not len(sample):
         sample = np.zeros((1, 1))

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.llm import vectors as V
 from paddock.llm.inner_product import inner_product_search
-from paddock.llm.multi_index import nearest_neighbours
+from paddock.llm.multi_index import nearest_neighbours, thinned
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -62,3 +63,10 @@ def test_queries_reach_the_index_in_bounded_turns(spark, table, vectors, monkeyp
     expected = sorted(map(tuple, inner_product_search(table, lambda i: i % 50 == 0).collect()))
     monkeypatch.setattr(V, "turns", lambda queries: [[r[0]] for r in queries.select("block").distinct().collect()])
     assert sorted(map(tuple, inner_product_search(table, lambda i: i % 50 == 0).collect())) == expected
+
+
+def test_few_rows_meet_for_a_sample(spark):
+    rows = spark.range(50_000)
+    few = thinned(rows, 50_000, 1000)
+    assert few.count() < 2500 and few.orderBy(F.xxhash64("id")).limit(1000).collect() == rows.orderBy(F.xxhash64("id")).limit(1000).collect()
+    assert thinned(rows, 50_000, 25_000).count() == 50_000

@@ -302,9 +302,10 @@ def read_rejects(wh: Warehouse) -> DataFrame | None:
 # ---------------------------------------------------------------- alternative results loads
 #
 # Three other ways to store results, kept for comparison with the keyed upsert.
-# They store one partition per race (`race_bucket` = race_id), the layout their
-# partition-level semantics need; at scale that means many small directories,
-# which is why the keyed upsert stores buckets of races instead.
+# Two of them replace whole races. A folder per race would mean hundreds of thousands
+# of folders, so rows are stored by delivery, and a small table lists which delivery
+# holds each race now. Replacing a race lists it anew; no other race's files change.
+# The table that readers see is a view of the listed rows.
 
 def _cleaned_deliveries(raw: DataFrame, data_source: str, now=None) -> DataFrame:
     staged = stamp(deliveries_deduped(FD.RESULTS, raw), data_source, now)
@@ -317,23 +318,33 @@ def alternative_results_load(spark: SparkSession, wh: Warehouse, raw: DataFrame,
 
     `append` keeps every delivered version; `partition_overwrite` replaces each
     race the delivery contains with the delivery's rows; `drop_and_append`
-    empties those race partitions and appends, with the same outcome.
+    drops those races first, so that readers miss them until the new rows are there.
+    A delivery loaded again replaces what it brought before.
     """
     table = wh.table("processed", f"results_{mode}")
-    width = 100 if mode == "append" else 1
-    if prev is not None:
-        hist = _cleaned_deliveries(raw.where(F.col("file_date") <= F.lit(prev)), data_source, now)
-        if mode != "append":
-            latest = hist.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
-            hist = hist.join(latest, ["race_id", "file_date"], "left_semi")
-        K.replace_partitioned(with_bucket(hist, width), table, BUCKET)
-    rows = with_bucket(_cleaned_deliveries(raw.where(F.col("file_date") == F.lit(file_date)),
-                                           data_source, now), width)
+    delivered = _cleaned_deliveries(raw.where(F.col("file_date") == F.lit(file_date)), data_source, now)
+    hist = None if prev is None else _cleaned_deliveries(raw.where(F.col("file_date") <= F.lit(prev)), data_source, now)
     if mode == "append":
-        K.append_table(rows, table, BUCKET)
-    elif mode == "partition_overwrite":
-        K.overwrite_partitions(rows, table, BUCKET)
-    elif mode == "drop_and_append":
-        K.drop_and_append(rows, table, BUCKET)
-    else:
+        if hist is not None:
+            K.replace_partitioned(with_bucket(hist, 100), table, BUCKET)
+        K.append_table(with_bucket(delivered, 100), table, BUCKET)
+        return
+    if mode not in ("partition_overwrite", "drop_and_append"):
         raise ValueError(f"unknown load mode {mode}")
+    rows, races = f"{table}_rows", f"{table}_races"
+    if hist is not None:
+        latest = hist.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
+        K.replace_partitioned(hist.join(latest, ["race_id", "file_date"], "left_semi"), rows, "file_date", ("race_id",))
+        K.replace_table(latest, races)
+    incoming = written(delivered, "delivered-races")
+    listed = incoming.select("race_id", "file_date").distinct()
+    K.ensure_table(spark, races, listed.schema)
+    others = spark.table(races).join(listed.select("race_id"), "race_id", "left_anti")
+    if mode == "partition_overwrite":
+        K.overwrite_partitions(incoming, rows, "file_date", ("race_id",))
+        K.replace_table(others.unionByName(listed), races)
+    else:
+        K.replace_table(others, races)
+        K.drop_and_append(incoming, rows, "file_date")
+        K.append_table(listed, races)
+    K.stored_view(spark, table, f"SELECT r.* FROM {rows} r LEFT SEMI JOIN {races} h ON r.race_id = h.race_id AND r.file_date = h.file_date")

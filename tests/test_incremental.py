@@ -1,8 +1,10 @@
 """Loading deliveries one by one through the upserts equals the one-pass rebuild."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock import feeds as FD
+from paddock.operators.tables import held_folders
 from paddock.plans import presentation as G
 from paddock.plans import processed as P
 from paddock.plans.layers import Warehouse
@@ -115,3 +117,21 @@ def test_race_timestamps(spark, loaded):
     assert races[11].race_timestamp is None and races[11].time == "TBC"
     assert races[12].race_timestamp is None
     assert races[13].time is None
+
+
+@pytest.mark.parametrize("mode", ["partition_overwrite"])
+def test_races_are_replaced_without_a_folder_each(spark, mode):
+    raw = raw_feeds(spark)["results"]
+    raw = raw.where("raceId IS NOT NULL").withColumn("raceId", F.explode(F.array("raceId", F.col("raceId") + 10_000, F.col("raceId") + 20_000)))
+    wh, dates = Warehouse(spark, new_work_dir(spark, "test-races")), P.all_dates({"results": raw})
+    table = wh.table("processed", f"results_{mode}")
+    for before, d in [(dates[0], dates[1]), *[(None, d) for d in [*dates[2:], dates[-1]]]]:
+        files = set(spark.table(f"{table}_rows").where(F.col("file_date") != d).inputFiles()) if before is None else set()
+        P.alternative_results_load(spark, wh, raw, d, before, mode, "test")
+        assert files <= set(spark.table(f"{table}_rows").inputFiles())
+    every = P.deliveries_deduped(FD.RESULTS, raw)
+    newest = every.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
+    expected = every.join(newest, ["race_id", "file_date"], "left_semi")
+    columns = [c for c in P.COLUMNS["results"] if c not in ("data_source", "ingestion_date")]
+    assert _rows(spark.table(table).select(*columns)) == _rows(expected.select(*columns))
+    assert len(held_folders(spark, f"{table}_rows")) <= len(dates)

@@ -119,7 +119,7 @@ def test_race_timestamps(spark, loaded):
     assert races[13].time is None
 
 
-@pytest.mark.parametrize("mode", ["partition_overwrite"])
+@pytest.mark.parametrize("mode", ["partition_overwrite", "drop_and_append"])
 def test_races_are_replaced_without_a_folder_each(spark, mode):
     raw = raw_feeds(spark)["results"]
     raw = raw.where("raceId IS NOT NULL").withColumn("raceId", F.explode(F.array("raceId", F.col("raceId") + 10_000, F.col("raceId") + 20_000)))

@@ -27,4 +27,6 @@ def points_breakdown(race_results: DataFrame) -> DataFrame:
     A season or team that is NULL itself is a group of its own.
     """
     temp_view(race_results, "points_breakdown_results")
-    return race_results.sparkSession.sql(POINTS_BREAKDOWN.replace("{results}", "points_breakdown_results"))
+    totals = race_results.sparkSession.sql(POINTS_BREAKDOWN.replace("{results}", "points_breakdown_results"))
+    race_results.sparkSession.catalog.dropTempView("points_breakdown_results")
+    return totals

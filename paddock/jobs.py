@@ -421,7 +421,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     for feed in FD.SNAPSHOT_FEEDS:
         P.ingest_feed(spark, wh, feed, raws[feed.name], D, DATA_SOURCE)
     rows = raws["results"].where(F.col("file_date") == F.lit(D))
-    staged = P.staged_delivery(FD.RESULTS, rows, DATA_SOURCE)
+    staged = P.stored_state(FD.RESULTS, rows, DATA_SOURCE)
     failing = staged.withColumn("time", F.when(F.col("race_id").isNotNull(),
                                                F.raise_error(F.lit("load stopped"))).otherwise(F.col("time")))
     try:

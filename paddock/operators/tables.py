@@ -135,25 +135,29 @@ def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
     return out
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition: str, sort_by=()) -> list[str]:
+def overwrite_partitions(df: DataFrame, name: str, partition: str, sort_by=(), together: bool = False) -> list[str]:
     """Replace the partitions present in `df`; create the table if absent.
 
-    `df` may read the table itself. Returns the names of the folders written, one per partition.
+    `df` may read the table itself. With `together`, each partition's rows already are in one
+    task and are written from there, without being moved again. Returns the names of the
+    folders written, one per partition.
     """
     spark = df.sparkSession
     ensure_table(spark, name, df.schema, partition)
     folder = _new_folder(spark, name)
-    clustered(align(df, spark.table(name)), partition, sort_by).write.partitionBy(partition).parquet(folder)
+    rows = align(df, spark.table(name))
+    rows = rows.sortWithinPartitions(partition, *sort_by) if together else clustered(rows, partition, sort_by)
+    rows.write.partitionBy(partition).parquet(folder)
     store, at = hadoop_path(spark, folder)
     written = [s.getPath().getName() for s in store.listStatus(at) if s.isDirectory()]
     _point(spark, name, {part: f"{folder}/{part}" for part in written})
     return written
 
 
-def replace_partitioned(df: DataFrame, name: str, partition: str, sort_by=()) -> None:
+def replace_partitioned(df: DataFrame, name: str, partition: str, sort_by=(), together: bool = False) -> None:
     """Replace the whole table, partitioned: no partition of the old content survives."""
     spark = df.sparkSession
-    written = overwrite_partitions(df, name, partition, sort_by)
+    written = overwrite_partitions(df, name, partition, sort_by, together)
     empty_folders(spark, name, [folder for folder in held_folders(spark, name) if folder not in written])
 
 
@@ -200,10 +204,10 @@ def folder_name(partition: str, value) -> str:
     return f"{partition}={NULL_FOLDER if value is None else value}"
 
 
-def replace_parts(df: DataFrame, name: str, partition: str, values, sort_by=()) -> None:
+def replace_parts(df: DataFrame, name: str, partition: str, values, sort_by=(), together: bool = False) -> None:
     """Make `df` the whole content of the given partitions, also of those it has no rows for."""
     spark = df.sparkSession
-    written = overwrite_partitions(df, name, partition, sort_by)
+    written = overwrite_partitions(df, name, partition, sort_by, together)
     empty_folders(spark, name, sorted(set(held_folders(spark, name)) & {folder_name(partition, v) for v in values} - set(written)))
 
 
@@ -242,12 +246,14 @@ def align(df: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def upsert(df: DataFrame, name: str, keys, partition: str, check: bool = True,
-           newer_only: str | None = None, sort_by=()) -> None:
+           newer_only: str | None = None, sort_by=(), together: bool = False) -> None:
     """Keyed merge: matched rows take all new values, new rows are inserted, the rest stay.
 
     With `newer_only` (a delivery-date column), a stored row is replaced only by a
     row at least as new, so applying deliveries out of order converges to the
-    same table as applying them in order.
+    same table as applying them in order. Stored and new rows then meet in their
+    partition's task and are written from there, so they are moved only once.
+    `together` tells that this already holds for the change set.
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -255,7 +261,7 @@ def upsert(df: DataFrame, name: str, keys, partition: str, check: bool = True,
         check_keys(df, keys)
     target = read_table(spark, name)
     if target is None:
-        overwrite_partitions(df, name, partition, sort_by)
+        overwrite_partitions(df, name, partition, sort_by, together)
         return
     df = align(df, target)
     touched = touched_values(df, partition)
@@ -265,14 +271,14 @@ def upsert(df: DataFrame, name: str, keys, partition: str, check: bool = True,
     if newer_only:
         both = existing.withColumn("_src", F.lit(0)).unionByName(df.withColumn("_src", F.lit(1)))
         order = F.struct(F.col(newer_only), F.col("_src"))
-        rest = [c for c in target.columns if c not in keys]
-        merged = (both.groupBy(*keys)
+        rest = [c for c in target.columns if c not in keys and c != partition]
+        merged = (both.repartition(partition).groupBy(partition, *keys)
                       .agg(F.max_by(F.struct(*rest), order).alias("_r"))
-                      .select(*keys, *[F.col("_r").getField(c).alias(c) for c in rest])
+                      .select(partition, *keys, *[F.col("_r").getField(c).alias(c) for c in rest])
                       .select(*target.columns))
     else:
         merged = existing.join(df.select(*keys), keys, "left_anti").unionByName(df)
-    overwrite_partitions(merged, name, partition, sort_by)
+    overwrite_partitions(merged, name, partition, sort_by, together=newer_only is not None)
 
 
 def upsert_columns(df: DataFrame, name: str, keys, partition: str, update_cols,

@@ -119,12 +119,12 @@ def withdraw_delivery(spark: SparkSession, wh: Warehouse, raws: dict, faulty: st
         if feed.kind == "snapshot":
             stored = P.read_processed(wh, feed.name)
             if stored is not None and latest_date(stored) == faulty:
-                P.write_state(wh, feed, P.feed_state(feed, rest[feed.name], faulty, data_source))
+                P.write_state(wh, feed, rest[feed.name], faulty, data_source)
             continue
         buckets = _buckets(raws[feed.name].where(F.col("file_date") == faulty), feed.bucket_width)
         if buckets:
-            state = P.feed_state(feed, _in_buckets(rest[feed.name], buckets, feed.bucket_width), None, data_source)
-            K.replace_parts(P.storage_form(feed, state), wh.table("processed", feed.name), BUCKET, buckets, P.KEYED_SORT)
+            state = P.stored_state(feed, _in_buckets(rest[feed.name], buckets, feed.bucket_width), data_source)
+            K.replace_parts(state, wh.table("processed", feed.name), BUCKET, buckets, P.KEYED_SORT, together=True)
     rejects = wh.read_stored("quarantine", "results_rejects")
     if rejects is not None and not rejects.where(F.col("file_date") == faulty).isEmpty():
         K.empty_folders(spark, wh.table("quarantine", "results_rejects"), [K.folder_name("file_date", faulty)])

@@ -133,18 +133,29 @@ def feed_state(feed: Feed, raw: DataFrame, upto: str | None, data_source: str, n
         out = order(feed, stamp(clean(feed, rows, zone), data_source, now))
         return out if columns is None else out.select(*columns)
     rows = raw if upto is None else raw.where(F.col("file_date") <= F.lit(upto))
-    prepare = deliveries_deduped if feed is FD.RESULTS else cleaned
-    latest = latest_per_key(prepare(feed, rows, zone, columns), feed.keys)
+    latest = newest_rows(feed, cleaned(feed, rows, zone, columns), "race_id")
     if columns is not None:
         return latest.select(*columns)
     return order(feed, stamp(latest, data_source, now))
 
 
-def storage_form(feed: Feed, df: DataFrame) -> DataFrame:
-    """Rows as stored: keyed feeds gain their race bucket partition column."""
-    if feed.bucket_width:
-        return with_bucket(df, feed.bucket_width)
-    return df
+def newest_rows(feed: Feed, rows: DataFrame, together: str) -> DataFrame:
+    """The newest cleaned row per key of a keyed feed, each value of `together` in one task.
+
+    `together` is the race or its stored partition. Every key includes the race, so rows are
+    moved once, before anything is sorted, and steps by race that follow find them in place.
+    """
+    by = [together] if together not in feed.keys else []
+    rows = rows.repartition(together)
+    if feed is FD.RESULTS:
+        rows = dedupe_lowest(rows, [*by, "file_date", "race_id", "driver_id"], "result_id")
+    return latest_per_key(rows, [*by, *feed.keys])
+
+
+def stored_state(feed: Feed, raw: DataFrame, data_source: str, now=None, zone: str = "UTC") -> DataFrame:
+    """A keyed feed's rows after all deliveries in `raw`, as stored, each race bucket in one task."""
+    rows = with_bucket(cleaned(feed, raw, zone), feed.bucket_width)
+    return stamp(newest_rows(feed, rows, BUCKET), data_source, now).select(*COLUMNS[feed.name], BUCKET)
 
 
 # Keyed tables are sorted by delivery inside each bucket file, so reading one
@@ -152,12 +163,16 @@ def storage_form(feed: Feed, df: DataFrame) -> DataFrame:
 KEYED_SORT = ("file_date", "race_id")
 
 
-def write_state(wh: Warehouse, feed: Feed, df: DataFrame) -> None:
-    """Replace a whole processed table with a computed state."""
+def write_state(wh: Warehouse, feed: Feed, raw: DataFrame, upto: str, data_source: str, now=None, zone: str = "UTC") -> None:
+    """Replace a whole processed table with its state after every delivery up to `upto`."""
     table = wh.table("processed", feed.name)
+    if feed.bucket_width:
+        rows = stored_state(feed, raw.where(F.col("file_date") <= F.lit(upto)), data_source, now, zone)
+        K.replace_partitioned(rows, table, BUCKET, KEYED_SORT, together=True)
+        return
+    df = feed_state(feed, raw, upto, data_source, now, zone)
     if feed.partition:
-        sort = KEYED_SORT if feed.bucket_width else ()
-        K.replace_partitioned(storage_form(feed, df), table, feed.partition, sort)
+        K.replace_partitioned(df, table, feed.partition)
     else:
         K.replace_table(df, table)
 
@@ -184,21 +199,14 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
         return delivered
     if feed is FD.RESULTS:
         write_rejects(wh, rejected(feed, rows))
-    staged = staged_delivery(feed, rows, data_source, now, zone)
+    staged = stored_state(feed, rows, data_source, now, zone)
     # The staged rows come from an aggregation on the merge key, so the key is
     # unique and non-NULL by construction; no separate check job is needed.
     K.upsert(staged, table, feed.keys, BUCKET, check=False, newer_only="file_date",
-             sort_by=KEYED_SORT)
+             sort_by=KEYED_SORT, together=True)
     return delivered
 
 
-def staged_delivery(feed: Feed, rows: DataFrame, data_source: str, now=None,
-                    zone: str = "UTC") -> DataFrame:
-    """One delivery of a keyed feed as its upsert change set, in storage form."""
-    staged = stamp(deliveries_deduped(feed, rows, zone), data_source, now)
-    return storage_form(feed, order(feed, staged))
-
-
 REJECT_COLUMNS = [f.name for f in FD.RESULTS.schema.fields] + ["file_date", "reason"]
 
 
@@ -242,7 +250,7 @@ def catch_up(spark: SparkSession, wh: Warehouse, raws: dict, upto: str, data_sou
     """
     def load(feed: Feed) -> None:
         raw = raws[feed.name]
-        write_state(wh, feed, feed_state(feed, raw, upto, data_source, now, zone))
+        write_state(wh, feed, raw, upto, data_source, now, zone)
         if feed is FD.RESULTS:
             rej = rejected(feed, raw.where(F.col("file_date") <= F.lit(upto)))
             K.replace_partitioned(rej.select(*REJECT_COLUMNS), wh.table("quarantine", "results_rejects"), "file_date")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from paddock import feeds as FD
 from paddock.feeds import Feed
 from paddock.operators import tables as K
-from paddock.operators.versions import latest_per_key
 from paddock.plans import presentation as G
 from paddock.plans import processed as P
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
@@ -57,10 +56,8 @@ def merge_deliveries(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFr
     """Upsert several deliveries of a keyed feed at once, latest delivery winning per key."""
     if feed is FD.RESULTS:
         P.write_rejects(wh, P.rejected(feed, raw))
-    per_delivery = P.deliveries_deduped(feed, raw)
-    staged = P.order(feed, P.stamp(latest_per_key(per_delivery, feed.keys), data_source, now))
-    K.upsert(P.storage_form(feed, staged), wh.table("processed", feed.name), feed.keys, BUCKET,
-             check=False, newer_only="file_date", sort_by=P.KEYED_SORT)
+    K.upsert(P.stored_state(feed, raw, data_source, now), wh.table("processed", feed.name), feed.keys, BUCKET,
+             check=False, newer_only="file_date", sort_by=P.KEYED_SORT, together=True)
 
 
 def start_feed_stream(spark: SparkSession, feed: Feed, landing: str, wh: Warehouse,

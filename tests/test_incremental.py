@@ -119,6 +119,17 @@ def test_race_timestamps(spark, loaded):
     assert races[13].time is None
 
 
+@pytest.mark.parametrize("feed", [f for f in FD.FEEDS if f.kind == "incremental"], ids=lambda f: f.name)
+def test_rows_are_moved_once_and_sorted_only_then(spark, feed):
+    """Sorting whole input files before rows are moved would spill most of a long history to disk."""
+    raw = raw_feeds(spark)[feed.name]
+    for rows in (P.stored_state(feed, raw, "test").sortWithinPartitions("race_bucket"), P.feed_state(feed, raw, None, "test")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        before = plan[plan.index("Exchange"):]
+        assert "Sort" not in before and "Aggregate" not in before
+
+
 @pytest.mark.parametrize("mode", ["partition_overwrite", "drop_and_append"])
 def test_races_are_replaced_without_a_folder_each(spark, mode):
     raw = raw_feeds(spark)["results"]

@@ -45,18 +45,20 @@ def contenders(half: DataFrame) -> DataFrame:
 def play_out(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """One block of simulations of a season: how often each driver is champion, shared if equal in points and wins."""
     season, block = int(key[0]), int(key[1])
-    drivers, column = np.unique(rows["driver_id"], return_inverse=True)
-    races, row = np.unique(rows["race_id"], return_inverse=True)
+    rows = rows.sort_values(["driver_id", "race_id"])
+    drivers, first = np.unique(rows["driver_id"], return_index=True)
+    races, race = np.unique(rows["race_id"], return_inverse=True)
     run, left = int(rows["run"].iloc[0]), int(rows["open"].iloc[0])
-    score = np.zeros((2, len(races) + 1, len(drivers)))
-    score[0, row, column], score[1, row, column] = rows["points"], rows["win"]
-    # The last row stands for all races in which none of these drivers took part.
+    # One number per result, not per race and driver: most drivers miss most races of a long season.
+    scores = [rows[name].to_numpy(dtype=float) for name in ("points", "win")]
+    # The last chance stands for all races in which none of these drivers took part.
     chance = np.append(np.full(len(races), 1 / run), max(0.0, 1 - len(races) / run))
     rng, champion = np.random.default_rng([season - NO_YEAR, block]), np.zeros(len(drivers))
-    at_once = max(1, CELLS // max(len(chance), len(drivers)))
+    at_once = max(1, CELLS // max(len(chance), len(rows)))
     for low in range(0, RUNS, at_once):
         times = rng.multinomial(left, chance / chance.sum(), min(at_once, RUNS - low))
-        points, wins = (part.sum(axis=0) + times @ part for part in score)
+        # A result counts once for the race as run and once for every open race that repeats it.
+        points, wins = (np.add.reduceat((times[:, race] + 1) * score, first, axis=1) for score in scores)
         leads = points >= points.max(axis=1, keepdims=True) - 1e-6
         wins = np.where(leads, wins, -1)
         leads &= wins == wins.max(axis=1, keepdims=True)

@@ -2,12 +2,14 @@
 
 import datetime
 import itertools
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from paddock.plans.car_pace import car_pace_rating
-from paddock.plans.title_odds import title_odds
+from paddock.plans.title_odds import play_out, title_odds
 
 
 def test_car_pace_equals_a_dense_solution(spark):
@@ -56,3 +58,14 @@ def test_title_odds_equal_all_outcomes(spark):
     assert found == {(2024, 1): (35.0, pytest.approx(chance[1], abs=0.015), 2), (2024, 2): (43.0, pytest.approx(chance[2], abs=0.015), None),
                      (2024, 3): (43.0, pytest.approx(chance[3], abs=0.015), None), (None, 1): (5.0, 0.5, 1), (None, 2): (5.0, 0.5, None),
                      (None, 3): (5.0, 0.0, None)}
+
+
+def test_title_simulations_of_a_long_season_need_little_memory():
+    """10,000 drivers with one race each: memory follows the results, not races times drivers."""
+    n = 10_000
+    rows = pd.DataFrame({"driver_id": range(n), "race_id": range(n), "run": n, "open": 10, "points": 1.0, "win": 1})
+    tracemalloc.start()
+    chances = play_out((2000, 0), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6 and chances["chance"].sum() == pytest.approx(1 / 16)

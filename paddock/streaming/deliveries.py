@@ -25,6 +25,7 @@ from paddock.operators import tables as K
 from paddock.plans import presentation as G
 from paddock.plans import processed as P
 from paddock.plans.layers import BUCKET, Warehouse, with_bucket
+from paddock.session import written
 
 
 def _raw_schema(feed: Feed):
@@ -120,6 +121,7 @@ class LiveStandings:
                       .agg(F.max_by(F.struct(*rest), F.col("file_date")).alias("_r"))
                       .select("race_id", "driver_id", *[F.col("_r").getField(c).alias(c) for c in rest])
                       .select(*G.RACE_RESULTS_COLUMNS))
+        latest = written(latest, "live-results")
         table = self.wh.table("presentation", "race_results")
         K.upsert(with_bucket(latest, G.RACE_BUCKET_WIDTH), table, ["race_id", "driver_id"], BUCKET,
                  check=False, newer_only="file_date", sort_by=G.PRESENTATION_SORT)

@@ -7,6 +7,7 @@ from paddock.plans import presentation as G
 from paddock.plans import processed as P
 from paddock.plans.layers import Warehouse
 from paddock.sources.deliveries import DeliveryReader, delivery_announcements
+from paddock.streaming import deliveries
 from paddock.streaming.continuous import start_continuous_load
 from paddock.streaming.race_tables import pit_lane_rushes, start_race_table, timing_board
 
@@ -86,3 +87,14 @@ def test_rushes_join_stops_within_the_gap(spark):
              (2, 1, "23:59:55"), (2, 2, "00:00:05"), (2, 3, "00:00:05")]
     table = spark.createDataFrame(stops, "race_id long, driver_id long, time string")
     assert rows(pit_lane_rushes(table)) == [(1, "10:00:00", "10:01:00", 3, 2), (2, "00:00:05", "00:00:05", 2, 2)]
+
+
+def test_live_standings_join_a_batch_once(spark, tmp_path, raws, monkeypatch):
+    """The merge and the search for touched seasons start from stored rows, not from the joins again."""
+    land({"results": raws["results"]}, str(tmp_path), [D1, D2])
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    plans, upsert = [], deliveries.K.upsert
+    monkeypatch.setattr(deliveries.K, "upsert", lambda df, *a, **b: (plans.append(df._jdf.queryExecution().toString()), upsert(df, *a, **b)))
+    deliveries.LiveStandings(spark, wh, raws, str(tmp_path / "results")).refresh([D1, D2])
+    assert len(plans) == 1 and "Join" not in plans[0]
+    assert rows(wh.read("presentation", "driver_standings", G.DRIVER_STANDINGS_COLUMNS)) == rows(G.driver_standings(G.race_results_state(raws, D2)))

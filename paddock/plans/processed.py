@@ -334,8 +334,8 @@ def alternative_results_load(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     hist = None if prev is None else _cleaned_deliveries(raw.where(F.col("file_date") <= F.lit(prev)), data_source, now)
     if mode == "append":
         if hist is not None:
-            K.replace_partitioned(with_bucket(hist, 100), table, BUCKET)
-        K.append_table(with_bucket(delivered, 100), table, BUCKET)
+            K.replace_partitioned(hist, table, "file_date")
+        K.append_table(delivered, table, "file_date")
         return
     if mode not in ("partition_overwrite", "drop_and_append"):
         raise ValueError(f"unknown load mode {mode}")

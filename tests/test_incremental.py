@@ -146,3 +146,14 @@ def test_races_are_replaced_without_a_folder_each(spark, mode):
     columns = [c for c in P.COLUMNS["results"] if c not in ("data_source", "ingestion_date")]
     assert _rows(spark.table(table).select(*columns)) == _rows(expected.select(*columns))
     assert len(held_folders(spark, f"{table}_rows")) <= len(dates)
+
+
+def test_appended_results_have_a_partition_per_delivery(spark):
+    """However many races a delivery holds, it adds one partition."""
+    raw = raw_feeds(spark)["results"].where("raceId IS NOT NULL").withColumn("raceId", F.explode(F.array("raceId", F.col("raceId") + 10_000)))
+    wh, dates = Warehouse(spark, new_work_dir(spark, "test-append")), P.all_dates({"results": raw})
+    P.alternative_results_load(spark, wh, raw, dates[-1], dates[-2], "append", "test")
+    table = wh.table("processed", "results_append")
+    assert sorted(held_folders(spark, table)) == [f"file_date={d}" for d in dates]
+    columns = [c for c in P.COLUMNS["results"] if c not in ("data_source", "ingestion_date")]
+    assert _rows(spark.table(table).select(*columns)) == _rows(P.deliveries_deduped(FD.RESULTS, raw).select(*columns))

@@ -426,7 +426,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
                                                F.raise_error(F.lit("load stopped"))).otherwise(F.col("time")))
     try:
         K.upsert(failing, wh.table("processed", "results"), FD.RESULTS.keys, BUCKET, check=False,
-                 newer_only="file_date", sort_by=P.KEYED_SORT)
+                 newer_only="file_date")
     except Exception as e:
         if "load stopped" not in str(e):
             raise

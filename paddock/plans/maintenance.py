@@ -124,7 +124,7 @@ def withdraw_delivery(spark: SparkSession, wh: Warehouse, raws: dict, faulty: st
         buckets = _buckets(raws[feed.name].where(F.col("file_date") == faulty), feed.bucket_width)
         if buckets:
             state = P.stored_state(feed, _in_buckets(rest[feed.name], buckets, feed.bucket_width), data_source)
-            K.replace_parts(state, wh.table("processed", feed.name), BUCKET, buckets, P.KEYED_SORT, together=True)
+            K.replace_parts(state, wh.table("processed", feed.name), BUCKET, buckets, together=True)
     rejects = wh.read_stored("quarantine", "results_rejects")
     if rejects is not None and not rejects.where(F.col("file_date") == faulty).isEmpty():
         K.empty_folders(spark, wh.table("quarantine", "results_rejects"), [K.folder_name("file_date", faulty)])

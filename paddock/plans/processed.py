@@ -158,17 +158,12 @@ def stored_state(feed: Feed, raw: DataFrame, data_source: str, now=None, zone: s
     return stamp(newest_rows(feed, rows, BUCKET), data_source, now).select(*COLUMNS[feed.name], BUCKET)
 
 
-# Keyed tables are sorted by delivery inside each bucket file, so reading one
-# delivery's rows (a presentation refresh) skips the row groups of other deliveries.
-KEYED_SORT = ("file_date", "race_id")
-
-
 def write_state(wh: Warehouse, feed: Feed, raw: DataFrame, upto: str, data_source: str, now=None, zone: str = "UTC") -> None:
     """Replace a whole processed table with its state after every delivery up to `upto`."""
     table = wh.table("processed", feed.name)
     if feed.bucket_width:
         rows = stored_state(feed, raw.where(F.col("file_date") <= F.lit(upto)), data_source, now, zone)
-        K.replace_partitioned(rows, table, BUCKET, KEYED_SORT, together=True)
+        K.replace_partitioned(rows, table, BUCKET, together=True)
         return
     df = feed_state(feed, raw, upto, data_source, now, zone)
     if feed.partition:
@@ -202,8 +197,7 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame,
     staged = stored_state(feed, rows, data_source, now, zone)
     # The staged rows come from an aggregation on the merge key, so the key is
     # unique and non-NULL by construction; no separate check job is needed.
-    K.upsert(staged, table, feed.keys, BUCKET, check=False, newer_only="file_date",
-             sort_by=KEYED_SORT, together=True)
+    K.upsert(staged, table, feed.keys, BUCKET, check=False, newer_only="file_date", together=True)
     return delivered
 
 

@@ -58,7 +58,7 @@ def merge_deliveries(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFr
     if feed is FD.RESULTS:
         P.write_rejects(wh, P.rejected(feed, raw))
     K.upsert(P.stored_state(feed, raw, data_source, now), wh.table("processed", feed.name), feed.keys, BUCKET,
-             check=False, newer_only="file_date", sort_by=P.KEYED_SORT, together=True)
+             check=False, newer_only="file_date", together=True)
 
 
 def start_feed_stream(spark: SparkSession, feed: Feed, landing: str, wh: Warehouse,

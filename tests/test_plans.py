@@ -44,3 +44,25 @@ def test_refresh_reads_one_delivery_through_a_pushed_filter(spark):
     P.catch_up(spark, wh, raws, D3, "test")
     plan = _plan(G._delivered(wh, D3))
     assert f"EqualTo(file_date,{D3})" in plan
+
+
+def test_stored_rows_are_sorted_once(spark):
+    """Rows are written in the order in which the newest of each key was found."""
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+
+    from paddock import feeds as FD
+    from paddock.operators.tables import table_folder
+    from paddock.plans import processed as P
+    from paddock.plans.layers import Warehouse
+    from paddock.session import new_work_dir
+
+    # Made-up laps: the higher the race, the earlier its delivery.
+    laps = spark.range(2000).selectExpr("id % 100 AS raceId", "1L AS driverId", "CAST(id AS int) AS lap", "1 AS position", "'1:30.000' AS time",
+                                        "90000 AS milliseconds", "concat('2026-01-', 28 - id % 100 DIV 5) AS file_date")
+    wh = Warehouse(spark, new_work_dir(spark, "t-order"))
+    P.write_state(wh, FD.LAP_TIMES, laps, "2026-12-31", "test")
+    files = list(Path(table_folder(spark, wh.table("processed", "lap_times")).removeprefix("file:")).rglob("*.parquet"))
+    keys = [[tuple(r.values()) for r in pq.ParquetFile(f).read(["race_id", "driver_id", "lap"]).to_pylist()] for f in files]
+    assert sum(map(len, keys)) == 2000 and all(k == sorted(k) for k in keys)

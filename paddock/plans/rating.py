@@ -8,6 +8,8 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import written
+
 
 def duel_records(head_to_head: DataFrame) -> DataFrame:
     """Wins of every driver over every teammate, all seasons and teams together.
@@ -30,7 +32,8 @@ def driver_skill_rating(head_to_head: DataFrame) -> DataFrame:
     is set so that every rating has a standard normal prior. The fit holds one
     number per driver, never the duels. Drivers without a duel stay at one half.
     """
-    pairs = duel_records(head_to_head)
+    # Read by every step of the fit, so the results behind them are compared only once.
+    pairs = written(duel_records(head_to_head), "duels")
     totals = pairs.groupBy("driver_id").agg(F.sum(F.col("won") + F.col("lost")).alias("duels"), F.sum("won").alias("won"))
     duels = totals.agg(F.sum("duels")).first()[0]
     if not duels:

@@ -7,8 +7,10 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans.car_pace import car_pace_rating
+from paddock.plans.rating import driver_skill_rating
 from paddock.plans.title_odds import play_out, title_odds
 
 
@@ -69,3 +71,17 @@ def test_title_simulations_of_a_long_season_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 500e6 and chances["chance"].sum() == pytest.approx(1 / 16)
+
+
+def test_skill_rating_reads_the_duels_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(wins):
+        read.add(1)
+        return wins
+
+    duels = spark.createDataFrame([(1, 2, 3, 1), (2, 3, 2, 2), (1, 3, 4, 0)], "driver_a long, driver_b long, a_ahead long, b_ahead long")
+    found = {r.driver_id: r.strength for r in driver_skill_rating(duels.withColumn("a_ahead", counted("a_ahead"))).collect()}
+    assert found[1] > found[2] > found[3]
+    assert read.value == 2 * 3  # once from the view of either driver

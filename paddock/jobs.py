@@ -31,7 +31,7 @@ from paddock.plans import strategy as ST
 from paddock.plans.car_pace import car_pace_rating as rate_cars
 from paddock.plans.layers import BUCKET, LAYER_TABLES, Warehouse, with_bucket
 from paddock.plans.load_methods import lost_versions
-from paddock.plans.race_entries import store_race_entries
+from paddock.plans.race_entries import NEEDED, store_race_entries
 from paddock.plans.rating import driver_skill_rating as rate_drivers
 from paddock.plans.season_statistics import driver_season_statistics as season_statistics
 from paddock.plans.title_odds import title_odds as simulate_titles
@@ -629,7 +629,7 @@ def compare_load_methods(spark: SparkSession, folder: str) -> DataFrame:
 def race_entry_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every car in every race in one documented table of the presentation layer."""
     raws = load_feeds(spark, folder)
-    return store_race_entries(Warehouse(spark, new_work_dir(spark, "entries")), {name: state(raws, name) for name in raws})
+    return store_race_entries(Warehouse(spark, new_work_dir(spark, "entries")), {name: state(raws, name, columns=NEEDED.get(name)) for name in raws})
 
 
 # ---------------------------------------------------------------- ratings and odds

@@ -35,6 +35,14 @@ DESCRIPTIONS = {
     "pit_ms": "Time of all pit stops in milliseconds",
 }
 
+# What is read of the four large feeds; texts and stamps of all laps would only be moved about.
+NEEDED = {
+    "results": [*CAR, "constructor_id", "grid", "position", "points", "file_date"],
+    "qualifying": ["qualify_id", *CAR, "constructor_id", "position", "q1", "q2", "q3", "file_date"],
+    "lap_times": [*CAR, "position", "milliseconds"],
+    "pit_stops": [*CAR, "milliseconds"],
+}
+
 
 def race_entries(tables: dict) -> DataFrame:
     """Combine the eight processed tables into one row per car and race.

@@ -46,6 +46,13 @@ def test_refresh_reads_one_delivery_through_a_pushed_filter(spark):
     assert f"EqualTo(file_date,{D3})" in plan
 
 
+def test_race_entries_read_no_lap_texts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "store_race_entries", lambda wh, tables: tables["lap_times"])
+    plan = _plan(jobs.race_entry_table(spark, sf001))
+    schema = [line for line in plan.splitlines() if "FileScan parquet" in line][0].split("ReadSchema")[1]
+    assert "milliseconds" in schema and "time" not in schema
+
+
 def test_stored_rows_are_sorted_once(spark):
     """Rows are written in the order in which the newest of each key was found."""
     from pathlib import Path

@@ -16,16 +16,18 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.session import hadoop_path
+from paddock.session import at_once, hadoop_path
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARTITIONS_PER_STATEMENT = 500
+STATEMENTS_AT_ONCE = 8
 
 
 class DuplicateKeyError(ValueError):
@@ -78,17 +80,30 @@ def held_folders(spark: SparkSession, name: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
 
 
+def _run_all(spark: SparkSession, statements: list[str]) -> None:
+    """Run statements that don't depend on each other, several at a time."""
+    def run(some: list[str]) -> None:
+        for statement in some:
+            spark.sql(statement)
+
+    at_once(*[partial(run, statements[i::STATEMENTS_AT_ONCE]) for i in range(min(STATEMENTS_AT_ONCE, len(statements)))])
+
+
 def _point(spark: SparkSession, name: str, locations: dict) -> None:
-    """Point partitions, named by their folders, to where their rows now are."""
+    """Point partitions, named by their folders, to where their rows now are.
+
+    A partition that exists takes a statement of its own. A large table has thousands, so they don't wait for each other.
+    """
     held = set(held_folders(spark, name))
-    new = []
+    moved, new = [], []
     for folder, spec in zip(locations, _specs(spark, name, locations)):
         if folder in held:
-            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_quoted(locations[folder])}")
+            moved.append(f"ALTER TABLE {name} {spec} SET LOCATION {_quoted(locations[folder])}")
         else:
             new.append(f"{spec} LOCATION {_quoted(locations[folder])}")
-    for low in range(0, len(new), PARTITIONS_PER_STATEMENT):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(new[low:low + PARTITIONS_PER_STATEMENT]))
+    _run_all(spark, moved)
+    _run_all(spark, [f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(new[low:low + PARTITIONS_PER_STATEMENT])
+                     for low in range(0, len(new), PARTITIONS_PER_STATEMENT)])
 
 
 def superseded(spark: SparkSession, name: str) -> list[str]:

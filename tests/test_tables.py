@@ -183,3 +183,18 @@ def test_ensured_table_is_readable_and_typed(spark, table):
     K.ensure_table(spark, table, schema, "b")
     stored = K.read_table(spark, table)
     assert stored.count() == 0 and dict(stored.dtypes) == {f.name: f.dataType.simpleString() for f in schema.fields}
+
+
+def test_many_partitions_are_pointed_side_by_side(spark, table, monkeypatch):
+    K.replace_partitioned(spark.createDataFrame([(i, "old", i) for i in range(12)], SCHEMA), table, "b")
+    run, threads = type(spark).sql, set()
+
+    def noted(self, query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            threads.add(threading.get_ident())
+        return run(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", noted)
+    K.overwrite_partitions(spark.createDataFrame([(i, "new", i) for i in range(1, 12)], SCHEMA), table, "b")
+    assert len(threads) > 1
+    assert {(r[0], r[1]) for r in spark.table(table).collect()} == {(0, "old"), *[(i, "new") for i in range(1, 12)]}

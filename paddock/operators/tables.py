@@ -14,6 +14,7 @@ points to any more are listed by `superseded`.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from functools import partial
@@ -28,6 +29,8 @@ from paddock.session import at_once, hadoop_path
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARTITIONS_PER_STATEMENT = 500
 STATEMENTS_AT_ONCE = 8
+# Rows that a task can sort in about 150 MB of memory.
+ROWS_PER_TASK = 1_000_000
 
 
 class DuplicateKeyError(ValueError):
@@ -150,6 +153,17 @@ def clustered(df: DataFrame, partition: str, sort_by=()) -> DataFrame:
     return out
 
 
+def gathered(df: DataFrame, column: str, count: int) -> DataFrame:
+    """Each value of `column` in one task, and so few of about `count` rows in each that sorting them needs no disk.
+
+    The session's number of shuffle partitions doesn't follow the input, and adaptive execution
+    merges partitions by their compressed size, which rows exceed several times once they are sorted.
+    """
+    if count <= ROWS_PER_TASK:
+        return df.repartition(column)
+    return df.repartition(max(math.ceil(count / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism), column)
+
+
 def overwrite_partitions(df: DataFrame, name: str, partition: str, sort_by=(), together: bool = False) -> list[str]:
     """Replace the partitions present in `df`; create the table if absent.
 
@@ -287,7 +301,7 @@ def upsert(df: DataFrame, name: str, keys, partition: str, check: bool = True,
         both = existing.withColumn("_src", F.lit(0)).unionByName(df.withColumn("_src", F.lit(1)))
         order = F.struct(F.col(newer_only), F.col("_src"))
         rest = [c for c in target.columns if c not in keys and c != partition]
-        merged = (both.repartition(partition).groupBy(partition, *keys)
+        merged = (gathered(both, partition, existing.count()).groupBy(partition, *keys)
                       .agg(F.max_by(F.struct(*rest), order).alias("_r"))
                       .select(partition, *keys, *[F.col("_r").getField(c).alias(c) for c in rest])
                       .select(*target.columns))

@@ -133,20 +133,19 @@ def feed_state(feed: Feed, raw: DataFrame, upto: str | None, data_source: str, n
         out = order(feed, stamp(clean(feed, rows, zone), data_source, now))
         return out if columns is None else out.select(*columns)
     rows = raw if upto is None else raw.where(F.col("file_date") <= F.lit(upto))
-    latest = newest_rows(feed, cleaned(feed, rows, zone, columns), "race_id")
+    latest = newest_rows(feed, cleaned(feed, rows, zone, columns).repartition("race_id"), "race_id")
     if columns is not None:
         return latest.select(*columns)
     return order(feed, stamp(latest, data_source, now))
 
 
 def newest_rows(feed: Feed, rows: DataFrame, together: str) -> DataFrame:
-    """The newest cleaned row per key of a keyed feed, each value of `together` in one task.
+    """The newest cleaned row per key of a keyed feed, whose rows have each value of `together` in one task.
 
-    `together` is the race or its stored partition. Every key includes the race, so rows are
-    moved once, before anything is sorted, and steps by race that follow find them in place.
+    `together` is the race or its stored partition. Every key includes the race, so rows that were
+    moved once, before anything is sorted, stay in place here and in steps by race that follow.
     """
     by = [together] if together not in feed.keys else []
-    rows = rows.repartition(together)
     if feed is FD.RESULTS:
         rows = dedupe_lowest(rows, [*by, "file_date", "race_id", "driver_id"], "result_id")
     return latest_per_key(rows, [*by, *feed.keys])
@@ -154,7 +153,7 @@ def newest_rows(feed: Feed, rows: DataFrame, together: str) -> DataFrame:
 
 def stored_state(feed: Feed, raw: DataFrame, data_source: str, now=None, zone: str = "UTC") -> DataFrame:
     """A keyed feed's rows after all deliveries in `raw`, as stored, each race bucket in one task."""
-    rows = with_bucket(cleaned(feed, raw, zone), feed.bucket_width)
+    rows = K.gathered(with_bucket(cleaned(feed, raw, zone), feed.bucket_width), BUCKET, raw.count())
     return stamp(newest_rows(feed, rows, BUCKET), data_source, now).select(*COLUMNS[feed.name], BUCKET)
 
 

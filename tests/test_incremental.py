@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import feeds as FD
+from paddock.operators import tables as K
 from paddock.operators.tables import held_folders
 from paddock.plans import presentation as G
 from paddock.plans import processed as P
@@ -130,6 +131,16 @@ def test_rows_are_moved_once_and_sorted_only_then(spark, feed):
         assert "Sort" not in before and "Aggregate" not in before
 
 
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    """Few tasks for many rows would sort them on disk, whatever number of shuffle partitions the session has."""
+    monkeypatch.setattr(K, "ROWS_PER_TASK", 2)
+    raw = raw_feeds(spark)["lap_times"]
+    rows = P.stored_state(FD.LAP_TIMES, raw, "test")
+    assert rows.rdd.getNumPartitions() >= raw.count() / 2
+    columns = [c for c in P.COLUMNS["lap_times"] if c not in ("data_source", "ingestion_date")]
+    assert _rows(rows.select(*columns)) == _rows(P.feed_state(FD.LAP_TIMES, raw, None, "test", columns=columns))
+
+
 @pytest.mark.parametrize("mode", ["partition_overwrite", "drop_and_append"])
 def test_races_are_replaced_without_a_folder_each(spark, mode):
     raw = raw_feeds(spark)["results"]
